@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from tillroll.plans import loyalty
 from tillroll.sources import read_table, read_tables, write_table
 from tillroll.sources.sinks import new_location
@@ -65,6 +64,11 @@ def loyalty_member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, new_location(spark, "member_sales"))
 
 
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least 1% of purchases, counted by a mergeable frequent-items summary."""
+    return loyalty.top_products(read_table(spark, data_dir, "purchases"))
+
+
 _JOIN_DATES = """
   j AS (SELECT customer_id, MIN(join_date) AS join_date FROM members
         WHERE join_date IS NOT NULL GROUP BY customer_id)"""

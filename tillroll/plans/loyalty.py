@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators import keep_global_max, keep_group_max
+from tillroll.operators import frequent_items, keep_global_max, keep_group_max
 
 # Points per currency unit and the dish that earns double.
 POINT_RATE = 10
@@ -222,3 +222,15 @@ def member_ranking(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
         F.coalesce(F.col("member"), F.lit("N")).alias("member"),
         F.col("ranking").cast("int").alias("ranking"),
     )
+
+
+def top_products(purchases: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """``product_id, est_cnt`` for every product that may hold ``support`` of purchases.
+
+    Counts come from a mergeable frequent-items summary, so the shuffle carries at
+    most ``1 / error`` rows per partition however many products exist. Every
+    product with a ``support`` share is found, none below ``support - error`` is
+    returned, and each estimate is at most ``error`` of all purchases low.
+    """
+    found = frequent_items(purchases.where(F.col("product_id").isNotNull()), "product_id", support, error)
+    return found.select(F.col("item").cast("int").alias("product_id"), F.col("est_cnt").cast("bigint"))
