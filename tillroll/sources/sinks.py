@@ -12,6 +12,8 @@ Tables are plain Parquet folders on shared storage. Two layouts are used:
 * **Append tables** (``append_batch``) keep one sub-folder per batch id. A replay
   of the same batch overwrites the same sub-folder, so every input row lands
   exactly once.
+* **Change tables** (``append_changes``) are append tables of keyed rows from a
+  streaming aggregation; ``read_latest`` keeps the newest row per key.
 
 Output folders live under the session's ``spark.checkpoint.dir``, the shared
 folder a cluster names for reliable state.
@@ -24,7 +26,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tillroll.operators.ranking import latest_per_key
 
 _VERSION = re.compile(r"^version-(\d{12})$")
 
@@ -135,3 +140,20 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*batches)
+
+
+def append_changes(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append the changed rows of one streaming batch to a change table.
+
+    Rows carry their batch id in ``_batch``; readers keep the newest row per key
+    (``read_latest``). Only changed keys are written, so a batch costs its own
+    size, not the size of the table.
+    """
+    append_batch(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), path, batch_id)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The newest row per key of a change table written by ``append_changes``."""
+    full = StructType(list(schema.fields) + [StructField("_batch", LongType())])
+    changes = read_appended(spark, path, full)
+    return latest_per_key(changes, keys, ["_batch"]).select(*schema.fieldNames())
