@@ -142,7 +142,7 @@ def rating_model(features: DataFrame) -> PipelineModel:
     stages = [
         Imputer(inputCols=RATING_FEATURES, outputCols=filled, strategy="median"),
         VectorAssembler(inputCols=filled, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.5),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.5, maxIter=20),
     ]
     return Pipeline(stages=stages).fit(train)
 
