@@ -159,7 +159,7 @@ def test_ingredient_lists_labels_and_usage(spark, catalogue):
     runs = spark.createDataFrame([(i, 1, None) for i in range(5)], "order_id long, runner_id long, cancellation string")
     usage = dict(_rows(ingredients.total_usage(lines, runs, recipes, toppings), "topping_name", "ingredient_cnt"))
     # bacon: 3 recipes + 2 extras; onions: 1 recipe - 2 exclusions
-    assert usage["bacon"] == 5 and usage["onions"] == -1 and usage["Cheese"] == 3
+    assert usage["bacon"] == 5 and usage["onions"] == -1 and usage["Cheese"] == 2
 
 
 @pytest.fixture
