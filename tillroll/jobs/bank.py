@@ -60,6 +60,11 @@ def nodes_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.stay_percentiles(_nodes(spark, data_dir))
 
 
+def nodes_stay_percentiles_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay percentiles per region with consecutive same-node intervals merged into one stay."""
+    return allocations.stay_percentiles(_nodes(spark, data_dir), merge_runs=True)
+
+
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-region stay percentiles from a quantile sketch (rank error 0.0001)."""
     return allocations.approx_stay_percentiles(_nodes(spark, data_dir))
@@ -168,6 +173,19 @@ SELECT region_id, region_name, CAST(q[1] AS DOUBLE) AS median, CAST(q[2] AS DOUB
        CAST(q[3] AS DOUBLE) AS p_95 FROM q
 """
 
+NODES_STAY_PERCENTILES_MERGED_SQL = f"""
+WITH {_CLOSED},
+m AS (SELECT *, CASE WHEN lag(node_id) OVER w IS NULL OR lag(node_id) OVER w <> node_id THEN 1 ELSE 0 END AS nr
+      FROM closed WINDOW w AS (PARTITION BY customer_id, region_id ORDER BY start_date, end_date, node_id)),
+r AS (SELECT *, SUM(nr) OVER (PARTITION BY customer_id, region_id ORDER BY start_date, end_date, node_id
+                              ROWS UNBOUNDED PRECEDING) AS run FROM m),
+s AS (SELECT customer_id, region_id, run, MAX(region_name) AS region_name, SUM(days) AS days FROM r GROUP BY 1, 2, 3),
+q AS (SELECT region_id, MAX(region_name) AS region_name, quantile_cont(days, [0.5, 0.8, 0.95]) AS q
+      FROM s GROUP BY region_id)
+SELECT region_id, region_name, CAST(q[1] AS DOUBLE) AS median, CAST(q[2] AS DOUBLE) AS p_8,
+       CAST(q[3] AS DOUBLE) AS p_95 FROM q
+"""
+
 LEDGER_TYPE_TOTALS_SQL = """
 SELECT txn_type, COUNT(*) AS unique_cnt, CAST(SUM(txn_amount) AS BIGINT) AS total_amount
 FROM customer_transactions GROUP BY txn_type

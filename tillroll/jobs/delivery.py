@@ -148,6 +148,11 @@ def delivery_avg_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.avg_pickup(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
+def delivery_avg_pickup_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pickup minute field per runner, the per-runner reading of the pickup question."""
+    return delivery.avg_pickup(_lines(spark, data_dir), _deliveries(spark, data_dir), by_runner=True)
+
+
 def delivery_prep_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.prep_by_basket(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
@@ -168,6 +173,11 @@ def delivery_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.success_rate(_deliveries(spark, data_dir))
 
 
+def delivery_success_rate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each runner's orders delivered, as a percentage with two decimals."""
+    return delivery.success_rate(_deliveries(spark, data_dir), exact=True)
+
+
 def ratings_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the rated-order report table and returns it."""
     report = delivery.delivery_report(
@@ -428,6 +438,12 @@ SELECT AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL
 """
 
+DELIVERY_AVG_PICKUP_BY_RUNNER_SQL = f"""
+WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+SELECT d.runner_id, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
+FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
+"""
+
 DELIVERY_PREP_BY_BASKET_SQL = f"""
 WITH {_LINES}, {_DELIVERIES}, {_HEADS}
 SELECT h.pizza_cnt, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pre_time
@@ -461,6 +477,13 @@ SELECT runner_id,
 FROM deliveries GROUP BY runner_id
 """
 
+DELIVERY_SUCCESS_RATE_EXACT_SQL = f"""
+WITH {_DELIVERIES}
+SELECT runner_id,
+       round(100.0 * COUNT(*) FILTER (cancellation IS NULL) / COUNT(*), 2) AS successful_delivery_pct
+FROM deliveries GROUP BY runner_id
+"""
+
 RATINGS_DELIVERY_REPORT_SQL = f"""
 WITH {_LINES}, {_DELIVERIES}, {_RATINGS}, {_HEADS}
 SELECT h.customer_id, h.order_id, d.runner_id, lr.rating, h.order_time, d.pickup_time,

@@ -38,6 +38,11 @@ def loyalty_first_after_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.first_after_join(*read_tables(spark, data_dir, "purchases", "members", "menu"))
 
 
+def loyalty_first_on_or_after_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes each member bought on the first day on or after joining (the join day counts)."""
+    return loyalty.first_after_join(*read_tables(spark, data_dir, "purchases", "members", "menu"), inclusive=True)
+
+
 def loyalty_last_before_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes each member bought on the last day strictly before joining."""
     return loyalty.last_before_join(*read_tables(spark, data_dir, "purchases", "members", "menu"))
@@ -116,6 +121,13 @@ a AS (SELECT p.*, RANK() OVER (PARTITION BY p.customer_id ORDER BY p.order_date)
 SELECT a.customer_id, m.product_name FROM a JOIN menu m ON a.product_id = m.product_id WHERE a.rk = 1
 """
 
+LOYALTY_FIRST_ON_OR_AFTER_JOIN_SQL = f"""
+WITH {_JOIN_DATES},
+a AS (SELECT p.*, RANK() OVER (PARTITION BY p.customer_id ORDER BY p.order_date) AS rk
+      FROM purchases p JOIN j ON p.customer_id = j.customer_id WHERE p.order_date >= j.join_date)
+SELECT a.customer_id, m.product_name FROM a JOIN menu m ON a.product_id = m.product_id WHERE a.rk = 1
+"""
+
 LOYALTY_LAST_BEFORE_JOIN_SQL = f"""
 WITH {_JOIN_DATES},
 a AS (SELECT p.*, RANK() OVER (PARTITION BY p.customer_id ORDER BY p.order_date DESC) AS rk

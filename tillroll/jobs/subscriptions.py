@@ -65,6 +65,11 @@ def subs_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.downgrades(_log(spark, data_dir))
 
 
+def subs_downgrade_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers with a basic monthly start in the year after a pro monthly start."""
+    return subscriptions.downgrades(_log(spark, data_dir), distinct_customers=True)
+
+
 def subscriptions_current_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges each customer's current plan into a customer state table and returns it."""
     state = new_location(spark, "customer_plan")
@@ -274,6 +279,13 @@ FROM log b JOIN log p ON b.customer_id = p.customer_id AND p.start_date < b.star
 WHERE b.plan_name = 'basic monthly' AND year(b.start_date) = 2020 AND p.plan_name = 'pro monthly'
 """
 
+SUBS_DOWNGRADE_CUSTOMERS_SQL = f"""
+WITH {_LOG}
+SELECT COUNT(DISTINCT b.customer_id) AS cus_cnt
+FROM log b JOIN log p ON b.customer_id = p.customer_id AND p.start_date < b.start_date
+WHERE b.plan_name = 'basic monthly' AND year(b.start_date) = 2020 AND p.plan_name = 'pro monthly'
+"""
+
 SUBSCRIPTIONS_CURRENT_PLAN_SQL = f"""
 WITH {_LOG},
 m AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS rn FROM log)

@@ -63,15 +63,32 @@ def avg_stay(customer_nodes: DataFrame, open_end: dt.date = OPEN_END) -> DataFra
     )
 
 
-def stay_percentiles(customer_nodes: DataFrame, open_end: dt.date = OPEN_END) -> DataFrame:
+def _runs(customer_nodes: DataFrame, open_end: dt.date) -> DataFrame:
+    """Closed intervals merged into same-node runs: ``region_id, region_name, days``."""
+    w = Window.partitionBy("customer_id", "region_id").orderBy("start_date", "end_date", "node_id")
+    prev_node = F.lag("node_id").over(w)
+    marked = _closed(customer_nodes, open_end).select(
+        "customer_id", "region_id", "region_name", "start_date", "end_date", "node_id",
+        (prev_node.isNull() | (prev_node != F.col("node_id"))).cast("int").alias("new_run"),
+    )
+    numbered = marked.withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("customer_id", "region_id", "run").agg(
+        F.max("region_name").alias("region_name"), F.sum(_days()).alias("days")
+    )
+
+
+def stay_percentiles(customer_nodes: DataFrame, open_end: dt.date = OPEN_END, merge_runs: bool = False) -> DataFrame:
     """Exact interpolated percentiles of inclusive days per closed interval, per region.
 
     The exact aggregate keeps one counter per distinct day count in a region,
-    which is bounded by the length of the history, not by the row count.
+    which is bounded by the length of the history, not by the row count. With
+    ``merge_runs`` consecutive intervals on the same node count as one stay, as
+    in ``avg_stay``.
     """
     p = list(STAY_PERCENTILES)
-    stats = _closed(customer_nodes, open_end).groupBy("region_id").agg(
-        F.max("region_name").alias("region_name"), F.percentile(_days(), p).alias("q")
+    stays = _runs(customer_nodes, open_end) if merge_runs else _closed(customer_nodes, open_end).withColumn("days", _days())
+    stats = stays.groupBy("region_id").agg(
+        F.max("region_name").alias("region_name"), F.percentile("days", p).alias("q")
     )
     return stats.select(
         "region_id", "region_name", F.col("q")[0].alias("median"), F.col("q")[1].alias("p_8"), F.col("q")[2].alias("p_95")

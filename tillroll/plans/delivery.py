@@ -259,21 +259,29 @@ def _order_heads(lines: DataFrame) -> DataFrame:
     )
 
 
-def _picked(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
-    picked = deliveries_df.where(F.col("pickup_time").isNotNull()).select("order_id", "pickup_time")
-    return _order_heads(lines).join(picked, "order_id").withColumn(
-        "prep", minute_field(F.col("pickup_time"), F.col("order_time"))
+def _picked(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
+    """Picked-up orders with ``prep``: the minute field of pickup minus order time
+    (75 minutes reads as 15), or with ``elapsed`` the whole minutes between them."""
+    picked = deliveries_df.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
+    prep = (
+        F.timestampdiff("MINUTE", F.col("order_time"), F.col("pickup_time"))
+        if elapsed
+        else minute_field(F.col("pickup_time"), F.col("order_time"))
     )
+    return _order_heads(lines).join(picked, "order_id").withColumn("prep", prep)
 
 
-def avg_pickup(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
-    """Mean minute field of pickup minus order time over all picked-up orders."""
-    return _picked(lines, deliveries_df).agg(F.avg("prep").alias("avg_pickup_time"))
+def avg_pickup(lines: DataFrame, deliveries_df: DataFrame, by_runner: bool = False, elapsed: bool = False) -> DataFrame:
+    """Mean minutes from order to pickup over all picked-up orders (or per runner)."""
+    picked = _picked(lines, deliveries_df, elapsed)
+    if by_runner:
+        return picked.groupBy("runner_id").agg(F.avg("prep").alias("avg_pickup_time"))
+    return picked.agg(F.avg("prep").alias("avg_pickup_time"))
 
 
-def prep_by_basket(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
+def prep_by_basket(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
     return (
-        _picked(lines, deliveries_df)
+        _picked(lines, deliveries_df, elapsed)
         .groupBy("pizza_cnt")
         .agg(F.avg("prep").alias("avg_pre_time"))
     )
@@ -300,15 +308,20 @@ def delivery_speed(deliveries_df: DataFrame) -> DataFrame:
     )
 
 
-def success_rate(deliveries_df: DataFrame) -> DataFrame:
-    """``100 - (100 * cancelled div orders)`` per runner, truncating as integers do."""
+def success_rate(deliveries_df: DataFrame, exact: bool = False) -> DataFrame:
+    """``100 - (100 * cancelled div orders)`` per runner, truncating as integers do.
+
+    With ``exact`` the share of delivered orders is a percentage rounded to two
+    decimals instead (one cancellation in three gives 66.67, not 67).
+    """
     counts = deliveries_df.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("cancellation").isNotNull()).alias("c")
     )
-    return counts.select(
-        "runner_id",
-        (F.lit(100) - (F.col("c") * 100 / F.col("n")).cast("bigint")).alias("successful_delivery_pct"),
-    )
+    if exact:
+        pct = F.round((F.col("n") - F.col("c")) * 100.0 / F.col("n"), 2)
+    else:
+        pct = F.lit(100) - (F.col("c") * 100 / F.col("n")).cast("bigint")
+    return counts.select("runner_id", pct.alias("successful_delivery_pct"))
 
 
 def delivery_report(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: DataFrame) -> DataFrame:

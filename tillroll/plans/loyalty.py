@@ -114,18 +114,25 @@ def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def _around_join(purchases: DataFrame, members: DataFrame, after: bool) -> DataFrame:
-    """Member purchases strictly after (or strictly before) the join date, on the
-    nearest such day, one row per purchase row of a known dish."""
+def _around_join(purchases: DataFrame, members: DataFrame, after: bool, inclusive: bool = False) -> DataFrame:
+    """Member purchases after (or before) the join date, on the nearest such day,
+    one row per purchase row of a known dish. ``inclusive`` counts the join day
+    itself on the "after" side."""
     items = daily_items(purchases).join(join_dates(members), "customer_id")
-    side = F.col("order_date") > F.col("join_date") if after else F.col("order_date") < F.col("join_date")
+    d, j = F.col("order_date"), F.col("join_date")
+    side = ((d >= j) if inclusive else (d > j)) if after else (d < j)
     nearest = _edge_day(items.where(side), latest=not after)
     return nearest
 
 
-def first_after_join(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """``customer_id, product_name``: dishes of the first day strictly after joining."""
-    rows = _priced(_around_join(purchases, members, after=True), menu)
+def first_after_join(
+    purchases: DataFrame, members: DataFrame, menu: DataFrame, inclusive: bool = False
+) -> DataFrame:
+    """``customer_id, product_name``: dishes of the first day strictly after joining.
+
+    With ``inclusive`` the join day itself counts, as it does for the member flag.
+    """
+    rows = _priced(_around_join(purchases, members, after=True, inclusive=inclusive), menu)
     return rows.select("customer_id", "product_name", F.explode(_repeat(F.col("cnt")))).drop("col")
 
 

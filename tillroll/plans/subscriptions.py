@@ -97,7 +97,7 @@ def churn_rate(log: DataFrame) -> DataFrame:
     return counts.select("churn_cnt", pct(F.col("churn_cnt"), F.col("_all"), 1).alias("churn_pct"))
 
 
-def churn_after_trial(log: DataFrame, trial_days: int = TRIAL_DAYS) -> DataFrame:
+def churn_after_trial(log: DataFrame, trial_days: int = TRIAL_DAYS, digits: int = 1) -> DataFrame:
     """Churn rows whose previous row is a trial begun exactly ``trial_days`` earlier."""
     w = customer_order()
     marked = log.select(
@@ -116,8 +116,8 @@ def churn_after_trial(log: DataFrame, trial_days: int = TRIAL_DAYS) -> DataFrame
     )
     return counts.select(
         "churn_cnt",
-        pct(F.col("churn_cnt"), F.col("_all"), 1).alias("churn_pct_to_all_cus"),
-        pct(F.col("churn_cnt"), F.col("_churned"), 1).alias("churn_pct_to_all_churn"),
+        pct(F.col("churn_cnt"), F.col("_all"), digits).alias("churn_pct_to_all_cus"),
+        pct(F.col("churn_cnt"), F.col("_churned"), digits).alias("churn_pct_to_all_churn"),
     )
 
 
@@ -179,12 +179,13 @@ def days_to_annual_buckets(log: DataFrame, width: int = BUCKET_DAYS) -> DataFram
     )
 
 
-def downgrades(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+def downgrades(log: DataFrame, year: int = REPORT_YEAR, distinct_customers: bool = False) -> DataFrame:
     """Pairs of a basic monthly start in ``year`` and an earlier pro monthly start.
 
     Each basic row counts the customer's pro monthly rows with a strictly
     earlier date through a running sum over a date range, so pairs are counted
-    without being produced.
+    without being produced. With ``distinct_customers`` the result counts
+    customers with at least one such pair instead.
     """
     earlier = (
         Window.partitionBy("customer_id")
@@ -193,8 +194,13 @@ def downgrades(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
     pro_before = F.sum(is_plan(PRO_MONTHLY).cast("int")).over(earlier)
     marked = log.select(
-        (is_plan(BASIC_MONTHLY) & _year_range(year)).alias("is_basic"), pro_before.alias("pro_before")
+        "customer_id",
+        (is_plan(BASIC_MONTHLY) & _year_range(year)).alias("is_basic"),
+        pro_before.alias("pro_before"),
     )
+    if distinct_customers:
+        hit = F.col("is_basic") & (F.col("pro_before") > 0)
+        return marked.agg(F.count_distinct(F.when(hit, F.col("customer_id"))).alias("cus_cnt"))
     return marked.agg(
         F.coalesce(F.sum(F.when(F.col("is_basic"), F.col("pro_before"))), F.lit(0)).cast("bigint").alias("cus_cnt")
     )
