@@ -218,3 +218,12 @@ def test_avg_stay_merges_same_node_runs_and_drops_open(spark):
             (1, 1, "R", 2, D(2020, 1, 21), D(2020, 1, 30))]
     nodes = spark.createDataFrame(rows, "customer_id long, region_id int, region_name string, node_id int, start_date date, end_date date")
     assert allocations.avg_stay(nodes).first().days_avg == 15.0
+
+
+def test_payment_options_anchor_and_credit_every_upgrade(spark, plans):
+    rows = [(1, 0, D(2020, 1, 24)), (1, 1, D(2020, 1, 31)), (1, 2, D(2020, 4, 10))]
+    log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
+    anchored = _rows(billing.year_payments(log, anchored=True), "payment_date", "amount")
+    assert [d for d, _ in anchored][:4] == [D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 10)]
+    every = _rows(billing.year_payments(log, credited_upgrades=("pro monthly", "pro annual")), "payment_date", "amount")
+    assert (D(2020, 4, 10), Decimal("10.00")) in every

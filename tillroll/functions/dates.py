@@ -41,15 +41,21 @@ def drifting_step(start: Column, i: Column, step_months: int | Column) -> Column
     return F.make_date(F.year(anchor), F.month(anchor), day)
 
 
-def drifting_series(start: Column, stop: Column, step_months: int | Column) -> Column:
+def drifting_series(
+    start: Column, stop: Column, step_months: int | Column, anchored: bool = False
+) -> Column:
     """ARRAY<DATE> of the drifting series from ``start`` while on or before ``stop``.
 
     NULL or earlier ``stop`` gives an empty array. The series is generated by
     month count and cut at ``stop`` after drifting, since drifted dates fall on
-    or before the anchored ones.
+    or before the anchored ones. With ``anchored`` every date is ``start`` plus
+    a whole number of steps instead (31 January, 29 February, 31 March).
     """
     step = step_months if isinstance(step_months, Column) else F.lit(step_months)
     last_i = F.floor((month_index(stop) - month_index(start)) / step).cast("int")
     idx = F.when(stop >= start, F.sequence(F.lit(0), last_i)).otherwise(F.array().cast("array<int>"))
-    dates = F.transform(idx, lambda i: drifting_step(start, i, step))
+    if anchored:
+        dates = F.transform(idx, lambda i: F.add_months(start, i * step))
+    else:
+        dates = F.transform(idx, lambda i: drifting_step(start, i, step))
     return F.filter(dates, lambda d: d <= stop)

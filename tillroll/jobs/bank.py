@@ -25,38 +25,47 @@ def quality_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_allocation_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest allocation start and end dates, open-interval marker included."""
     return allocations.allocation_ranges(_nodes(spark, data_dir))
 
 
 def quality_interval_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation intervals whose successor does not start the next day."""
     return allocations.interval_breaks(_nodes(spark, data_dir))
 
 
 def quality_transaction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest transaction amount and date."""
     return ledger.transaction_ranges(_txns(spark, data_dir))
 
 
 def quality_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transaction type values with row counts."""
     return ledger.transaction_types(_txns(spark, data_dir))
 
 
 def nodes_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct nodes over all allocations."""
     return allocations.unique_nodes(_nodes(spark, data_dir))
 
 
 def nodes_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct nodes per region."""
     return allocations.nodes_per_region(_nodes(spark, data_dir))
 
 
 def nodes_customers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per region."""
     return allocations.customers_per_region(_nodes(spark, data_dir))
 
 
 def nodes_avg_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days a customer stays on one node before moving to another."""
     return allocations.avg_stay(_nodes(spark, data_dir))
 
 
 def nodes_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 80th and 95th percentile of days per closed allocation, per region."""
     return allocations.stay_percentiles(_nodes(spark, data_dir))
 
 
@@ -71,14 +80,17 @@ def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction count and total amount per type."""
     return ledger.type_totals(_txns(spark, data_dir))
 
 
 def ledger_avg_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits per customer, count and amount, truncated to whole numbers."""
     return ledger.avg_deposits(_txns(spark, data_dir))
 
 
 def ledger_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per month with 2+ deposits and a purchase or withdrawal."""
     return ledger.monthly_active(_txns(spark, data_dir))
 
 
@@ -88,6 +100,7 @@ def ledger_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers whose month-end balance ever rose by more than 5%."""
     return ledger.balance_growth(ledger.closing_balances(_txns(spark, data_dir)))
 
 

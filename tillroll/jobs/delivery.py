@@ -96,44 +96,54 @@ def quality_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas ordered, cancelled orders included; identical lines count separately."""
     return delivery.item_count(_lines(spark, data_dir))
 
 
 def orders_unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders among the cleaned lines."""
     return delivery.unique_order_count(_lines(spark, data_dir))
 
 
 def orders_delivered_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered (not cancelled) orders per runner."""
     return delivery.delivered_by_runner(_deliveries(spark, data_dir))
 
 
 def orders_delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered pizzas per known product."""
     return delivery.delivered_by_product(
         _lines(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "pizza_recipes")
     )
 
 
 def orders_customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas ordered per customer for Meatlovers and Vegetarian, cancelled orders included."""
     return delivery.customer_product_mix(_lines(spark, data_dir), read_table(spark, data_dir, "pizza_recipes"))
 
 
 def orders_largest_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most pizzas in a single delivered order."""
     return delivery.largest_basket(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def orders_changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered pizzas per customer with at least one modifier and with none."""
     return delivery.changed_items(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def orders_both_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered pizzas that had both exclusions and extras."""
     return delivery.both_modifiers(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pizzas ordered per hour of the day."""
     return delivery.by_hour(_lines(spark, data_dir))
 
 
 def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per weekday name."""
     return delivery.by_weekday(_lines(spark, data_dir))
 
 
@@ -141,10 +151,12 @@ def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runner sign-ups per seven-day block counted from 1 January 2021."""
     return delivery.weekly_signups(read_table(spark, data_dir, "runners"))
 
 
 def delivery_avg_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minute field of the order-to-pickup time over all picked-up orders."""
     return delivery.avg_pickup(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
@@ -154,22 +166,27 @@ def delivery_avg_pickup_by_runner(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def delivery_prep_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order-to-pickup minute field by pizzas per order."""
     return delivery.prep_by_basket(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def delivery_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delivery distance over each customer's distinct orders."""
     return delivery.avg_distance(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
 def delivery_duration_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest minus shortest delivery duration in minutes."""
     return delivery.duration_spread(_deliveries(spark, data_dir))
 
 
 def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed in km/h of every delivered order."""
     return delivery.delivery_speed(_deliveries(spark, data_dir))
 
 
 def delivery_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner, 100 minus the truncated percentage of cancelled orders."""
     return delivery.success_rate(_deliveries(spark, data_dir))
 
 
@@ -187,6 +204,7 @@ def ratings_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per runner: delivered and cancelled counts, mean speed and mean latest rating."""
     return delivery.runner_scorecard(
         read_table(spark, data_dir, "runners"), _deliveries(spark, data_dir), _valid_ratings(spark, data_dir)
     )
@@ -196,22 +214,26 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredients_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recipe's ingredient names in byte order, as one text."""
     return ingredients.standard_recipes(
         read_table(spark, data_dir, "pizza_recipes"), read_table(spark, data_dir, "pizza_toppings")
     )
 
 
 def ingredients_top_extra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most often added extra topping(s), ties kept."""
     return ingredients.top_modifier(_lines(spark, data_dir), read_table(spark, data_dir, "pizza_toppings"), "extras")
 
 
 def ingredients_top_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most often excluded topping(s), ties kept."""
     return ingredients.top_modifier(
         _lines(spark, data_dir), read_table(spark, data_dir, "pizza_toppings"), "exclusions"
     )
 
 
 def ingredients_item_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable label naming each ordered pizza's exclusions and extras."""
     return ingredients.item_labels(
         _lines(spark, data_dir),
         read_table(spark, data_dir, "pizza_recipes"),
@@ -220,6 +242,7 @@ def ingredients_item_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredients_item_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient list per ordered pizza, doubled ingredients marked 2x, sorted ignoring case."""
     return ingredients.item_ingredients(
         _lines(spark, data_dir),
         read_table(spark, data_dir, "pizza_recipes"),
@@ -228,6 +251,7 @@ def ingredients_item_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingredients_total_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total quantity of each ingredient over delivered pizzas: recipe minus exclusions plus extras."""
     return ingredients.total_usage(
         _lines(spark, data_dir),
         _deliveries(spark, data_dir),
@@ -237,18 +261,21 @@ def ingredients_total_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pricing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue from delivered pizzas at fixed product prices."""
     return pricing.revenue(
         _lines(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "pizza_recipes")
     )
 
 
 def pricing_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue plus a fee per extra topping."""
     return pricing.revenue_with_extras(
         _lines(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "pizza_recipes")
     )
 
 
 def pricing_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue less courier pay per kilometre, paid once per order."""
     return pricing.net_revenue(
         _lines(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "pizza_recipes")
     )

@@ -22,46 +22,57 @@ def subs_journey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subs_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers ever seen in the change log."""
     return subscriptions.customer_count(read_table(spark, data_dir, "subscriptions"))
 
 
 def subs_monthly_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial starts per calendar month."""
     return subscriptions.monthly_trials(_log(spark, data_dir))
 
 
 def subs_events_after_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan changes per plan dated after the report year."""
     return subscriptions.events_after_year(_log(spark, data_dir))
 
 
 def subs_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who ever churned and their share of all customers."""
     return subscriptions.churn_rate(_log(spark, data_dir))
 
 
 def subs_churn_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who churned right after a seven-day trial, with shares."""
     return subscriptions.churn_after_trial(_log(spark, data_dir))
 
 
 def subs_post_trial_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plan follows a trial, with each plan's share."""
     return subscriptions.post_trial_plans(_log(spark, data_dir))
 
 
 def subs_plan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per plan as of 31 December 2020, with shares."""
     return subscriptions.plan_snapshot(_log(spark, data_dir))
 
 
 def subs_annual_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers starting an annual plan during the report year."""
     return subscriptions.annual_upgrades(_log(spark, data_dir))
 
 
 def subs_days_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from the trial to the first pro annual plan."""
     return subscriptions.days_to_annual(_log(spark, data_dir))
 
 
 def subs_days_to_annual_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the trial to the first pro annual plan in 30-day buckets."""
     return subscriptions.days_to_annual_buckets(_log(spark, data_dir))
 
 
 def subs_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a basic monthly start in the year and an earlier pro monthly start."""
     return subscriptions.downgrades(_log(spark, data_dir))
 
 
@@ -92,26 +103,32 @@ def payments_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly subscription revenue over all history with the change from the previous paying month."""
     return billing.revenue_growth(_log(spark, data_dir))
 
 
 def kpi_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, paying and new customers per month."""
     return kpis.customer_base(_log(spark, data_dir))
 
 
 def kpi_churn_and_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly churn rate and net growth relative to the previous month's active customers."""
     return kpis.churn_and_growth(_log(spark, data_dir))
 
 
 def kpi_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort still active 7 and 30 days after sign-up."""
     return kpis.cohort_retention(_log(spark, data_dir))
 
 
 def kpi_revenue_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per active and per paying customer."""
     return kpis.revenue_per_customer(_log(spark, data_dir))
 
 
 def kpi_tenure_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from sign-up to churn by the plan held just before churning."""
     return kpis.tenure_before_churn(_log(spark, data_dir))
 
 

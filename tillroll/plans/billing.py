@@ -31,14 +31,19 @@ def _period_months() -> Column:
     return F.when(name.contains("annual"), F.lit(12)).when(name.contains("monthly"), F.lit(1))
 
 
-def _credited(payments: DataFrame) -> DataFrame:
+# Plans whose first payment is credited the last basic monthly payment when it
+# comes less than a month after it.
+CREDITED_UPGRADES = (PRO_ANNUAL,)
+
+
+def _credited(payments: DataFrame, credited_upgrades: tuple[str, ...] = CREDITED_UPGRADES) -> DataFrame:
     """Apply the upgrade credit and number each customer's payments by date."""
     w = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
     prev_name = F.lag("plan_name").over(w)
     prev_date = F.lag("payment_date").over(w)
     prev_amount = F.lag("price").over(w)
     credit = (
-        is_plan(PRO_ANNUAL)
+        F.col("plan_name").isin(*credited_upgrades)
         & (prev_name == F.lit(BASIC_MONTHLY))
         & (F.col("payment_date") < F.add_months(prev_date, 1))
     )
@@ -53,12 +58,21 @@ def _credited(payments: DataFrame) -> DataFrame:
     )
 
 
-def year_payments(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+def year_payments(
+    log: DataFrame,
+    year: int = REPORT_YEAR,
+    credited_upgrades: tuple[str, ...] = CREDITED_UPGRADES,
+    anchored: bool = False,
+) -> DataFrame:
     """One row per payment in ``year`` from non-trial changes starting in it.
 
     Columns ``customer_id, plan_id, plan_name, payment_date, amount, payment_order``.
     Churn ends the previous plan and pays nothing; an annual plan pays once; a
     monthly plan pays until the day before the next change, else 31 December.
+    ``credited_upgrades`` names the plans whose payment is credited a recent
+    basic monthly payment (pass both pro plans to credit every upgrade from
+    basic); ``anchored`` keeps renewal days on the start day instead of letting
+    them drift after a short month.
     """
     start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
     rows = log.where(
@@ -71,13 +85,13 @@ def year_payments(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     dates = (
         F.when(is_plan(CHURN), F.array().cast("array<date>"))
         .when(F.col("plan_name").contains("annual"), F.array(F.col("start_date")))
-        .when(F.col("plan_name").contains("monthly"), drifting_series(F.col("start_date"), stop, 1))
+        .when(F.col("plan_name").contains("monthly"), drifting_series(F.col("start_date"), stop, 1, anchored))
         .otherwise(F.array().cast("array<date>"))
     )
     paid = rows.select(
         "customer_id", "plan_id", "plan_name", "price", F.explode(dates).alias("payment_date")
     )
-    return _credited(paid)
+    return _credited(paid, credited_upgrades)
 
 
 def all_payments(log: DataFrame) -> DataFrame:
