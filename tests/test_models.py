@@ -4,21 +4,24 @@ import datetime as dt
 import os
 import random
 
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tillroll.jobs import models as model_jobs
+from tillroll.jobs.delivery import _deliveries, _lines, _valid_ratings
+from tillroll.jobs.subscriptions import _log
 from tillroll.plans import models
 
+SF = "sf0.01"
+
 
 def _rmse(df, prediction):
     return df.agg(F.sqrt(F.avg((prediction - F.col("label")) ** 2))).first()[0]
 
 
 def test_churn_model_ranks_held_out_customers(spark):
-    scores = model_jobs.churn_after_trial_model(spark, os.path.join(data_root(), "sf0.01")).cache()
+    scores = models.churn_scores(_log(spark, os.path.join(data_root(), SF)), holdout_share=0.2).cache()
     test = scores.where("holdout AND label IS NOT NULL")
     assert test.count() > 50
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(test)
@@ -46,7 +49,8 @@ def test_churn_label_needs_the_full_horizon(spark):
 
 
 def test_rating_model_not_worse_than_mean_on_real_tables(spark):
-    pred = model_jobs.rating_model(spark, os.path.join(data_root(), "sf0.01")).cache()
+    d = os.path.join(data_root(), SF)
+    pred = models.rating_predictions(_lines(spark, d), _deliveries(spark, d), _valid_ratings(spark, d), 0.2).cache()
     test = pred.where("holdout AND label IS NOT NULL")
     mean = pred.where("NOT holdout AND label IS NOT NULL").agg(F.avg("label")).first()[0]
     assert _rmse(test, F.col("predicted_rating")) <= 1.01 * _rmse(test, F.lit(mean))
@@ -66,6 +70,14 @@ def test_rating_model_learns_a_planted_relation(spark):
         "order_id long, runner_id long, wait_minutes double, distance double, duration double, "
         "pizza_cnt double, hour double, label double",
     )
-    scored = models.rating_model(features).transform(features).where(models.holdout(F.col("order_id")))
+    scored = models.rating_model(features, 0.2).transform(features).where(models.holdout(F.col("order_id"), 0.2))
     mean = features.agg(F.avg("label")).first()[0]
     assert _rmse(scored, F.col("prediction")) < 0.6 * _rmse(scored, F.lit(mean))
+
+
+def test_registered_models_score_whole_tables(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    churn = model_jobs.churn_after_trial_model(spark, d)
+    assert churn.where("holdout").count() == 0 and churn.count() > 0
+    ratings = model_jobs.rating_model(spark, d)
+    assert ratings.where("holdout").count() == 0 and ratings.count() > 0

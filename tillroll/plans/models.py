@@ -2,8 +2,9 @@
 
 Both models build one feature row per entity with DataFrame aggregates, fit a
 Spark ML estimator (fitting is distributed over the partitions), and score
-every entity in the same pass. A fixed, hash-based split on the entity id holds
-out a share of the labelled rows so the fit can be judged on rows it never saw.
+every entity in the same pass. By default every labelled row trains the model;
+``holdout_share`` sets aside a fixed, hash-chosen share of the labelled rows
+(flagged in ``holdout``) so the fit can be judged on rows it never saw.
 """
 
 from __future__ import annotations
@@ -21,11 +22,9 @@ from tillroll.plans.subscriptions import CHURN, TRIAL, customer_order, is_plan
 
 CHURN_HORIZON_DAYS = 60
 OBSERVE_DAYS = 7
-HOLDOUT_SHARE = 0.2
-SEED = 7
 
 
-def holdout(key: Column, share: float = HOLDOUT_SHARE) -> Column:
+def holdout(key: Column, share: float) -> Column:
     """Deterministic split: True for about ``share`` of keys, the same on every run."""
     return (F.abs(F.xxhash64(key)) % 1000) < int(share * 1000)
 
@@ -76,9 +75,9 @@ def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: in
     )
 
 
-def churn_model(features: DataFrame) -> PipelineModel:
+def churn_model(features: DataFrame, holdout_share: float = 0.0) -> PipelineModel:
     """Fit a logistic regression on labelled, non-held-out customers."""
-    train = features.where(F.col("label").isNotNull() & ~holdout(F.col("customer_id")))
+    train = features.where(F.col("label").isNotNull() & ~holdout(F.col("customer_id"), holdout_share))
     stages = [
         OneHotEncoder(inputCols=["plan_at_cutoff"], outputCols=["plan_vec"], handleInvalid="keep"),
         VectorAssembler(
@@ -90,17 +89,17 @@ def churn_model(features: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
-def churn_scores(log: DataFrame) -> DataFrame:
+def churn_scores(log: DataFrame, holdout_share: float = 0.0) -> DataFrame:
     """``customer_id, signup, churn_probability, label, holdout`` for every customer with a trial."""
     features = churn_features(log)
-    model = churn_model(features)
+    model = churn_model(features, holdout_share)
     scored = model.transform(features)
     return scored.select(
         "customer_id",
         "signup",
         vector_to_array("probability")[1].alias("churn_probability"),
         "label",
-        holdout(F.col("customer_id")).alias("holdout"),
+        holdout(F.col("customer_id"), holdout_share).alias("holdout"),
     )
 
 
@@ -130,14 +129,14 @@ def rating_features(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: D
     )
 
 
-def rating_model(features: DataFrame) -> PipelineModel:
+def rating_model(features: DataFrame, holdout_share: float = 0.0) -> PipelineModel:
     """Fit a regularised linear model on rated, non-held-out orders; missing facts imputed.
 
     The penalty pulls weak slopes to zero, so where the facts say little about
     the rating the prediction falls back towards the mean instead of fitting
     noise.
     """
-    train = features.where(F.col("label").isNotNull() & ~holdout(F.col("order_id")))
+    train = features.where(F.col("label").isNotNull() & ~holdout(F.col("order_id"), holdout_share))
     filled = [f"{c}_f" for c in RATING_FEATURES]
     stages = [
         Imputer(inputCols=RATING_FEATURES, outputCols=filled, strategy="median"),
@@ -147,16 +146,22 @@ def rating_model(features: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
-def rating_predictions(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: DataFrame) -> DataFrame:
+def rating_predictions(
+    lines: DataFrame, deliveries_df: DataFrame, valid_ratings: DataFrame, holdout_share: float = 0.0
+) -> DataFrame:
     """``order_id, runner_id, predicted_rating, label, holdout`` for every delivered order.
 
     Unrated orders (``label`` NULL) are the ones the model is for; rated ones
     keep their label so the fit can be checked on the held-out share.
     """
     features = rating_features(lines, deliveries_df, valid_ratings)
-    model = rating_model(features)
+    model = rating_model(features, holdout_share)
     scored = model.transform(features)
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))
     return scored.select(
-        "order_id", "runner_id", clipped.alias("predicted_rating"), "label", holdout(F.col("order_id")).alias("holdout")
+        "order_id",
+        "runner_id",
+        clipped.alias("predicted_rating"),
+        "label",
+        holdout(F.col("order_id"), holdout_share).alias("holdout"),
     )
