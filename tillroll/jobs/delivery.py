@@ -165,6 +165,11 @@ def delivery_avg_pickup_by_runner(spark: SparkSession, data_dir: str) -> DataFra
     return delivery.avg_pickup(_lines(spark, data_dir), _deliveries(spark, data_dir), by_runner=True)
 
 
+def delivery_avg_wait_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean whole minutes from order to pickup per runner; a 75-minute wait counts as 75."""
+    return delivery.avg_pickup(_lines(spark, data_dir), _deliveries(spark, data_dir), by_runner=True, elapsed=True)
+
+
 def delivery_prep_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean order-to-pickup minute field by pizzas per order."""
     return delivery.prep_by_basket(_lines(spark, data_dir), _deliveries(spark, data_dir))
@@ -471,6 +476,12 @@ SELECT d.runner_id, AVG(date_part('minute', d.pickup_time - h.order_time)) AS av
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
 """
 
+DELIVERY_AVG_WAIT_MINUTES_SQL = f"""
+WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+SELECT d.runner_id, AVG(date_sub('minute', h.order_time, d.pickup_time)) AS avg_pickup_time
+FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
+"""
+
 DELIVERY_PREP_BY_BASKET_SQL = f"""
 WITH {_LINES}, {_DELIVERIES}, {_HEADS}
 SELECT h.pizza_cnt, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pre_time

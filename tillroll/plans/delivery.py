@@ -29,9 +29,6 @@ VALID_RATINGS = (1, 2, 3, 4, 5)
 # Sign-up weeks count from this anchor in blocks of seven days.
 SIGNUP_ANCHOR = "2021-01-01"
 
-LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
-DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
-
 
 # ---------------------------------------------------------------- cleaning
 
