@@ -261,7 +261,7 @@ def _picked(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -
     (75 minutes reads as 15), or with ``elapsed`` the whole minutes between them."""
     picked = deliveries_df.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
     prep = (
-        F.timestampdiff("MINUTE", F.col("order_time"), F.col("pickup_time"))
+        F.timestamp_diff("MINUTE", F.col("order_time"), F.col("pickup_time")).cast("int")
         if elapsed
         else minute_field(F.col("pickup_time"), F.col("order_time"))
     )
