@@ -46,3 +46,21 @@ def test_merge_by_key_replaces_adds_and_is_idempotent(spark, scratch):
 def test_read_current_of_missing_table_is_empty(spark, scratch):
     schema = spark.createDataFrame([(1,)], "k int").schema
     assert read_current(spark, os.path.join(scratch, "none"), schema).count() == 0
+
+
+def test_rewriting_a_table_replaces_it(spark, scratch):
+    import datetime as dt
+
+    from tillroll.jobs.bank import store_balances
+
+    # Made-up transactions for two customers.
+    txns = spark.createDataFrame(
+        [(1, dt.date(2020, 1, 3), "deposit", 50), (1, dt.date(2020, 3, 9), "purchase", 20), (2, dt.date(2020, 2, 1), None, 5)],
+        "customer_id long, txn_date date, txn_type string, txn_amount int",
+    )
+    path = os.path.join(scratch, "balances")
+    first = sorted(tuple(r) for r in store_balances(txns, path).collect())
+    second = sorted(tuple(r) for r in store_balances(txns, path).collect())
+    assert first == second and len(first) == 4
+    assert [f.name for f in spark.read.parquet(path).schema.fields][-1] == "end_of_mth"
+    assert os.path.isdir(os.path.join(path, "end_of_mth=2020-02-29"))

@@ -95,8 +95,13 @@ def ledger_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the month-end balance table and returns it; a rerun writes a fresh table."""
-    return write_table(ledger.closing_balances(_txns(spark, data_dir)), new_location(spark, "balances"))
+    """Writes the month-end balance table, one folder per month, and returns it."""
+    return store_balances(_txns(spark, data_dir), new_location(spark, "balances"))
+
+
+def store_balances(customer_transactions: DataFrame, path: str) -> DataFrame:
+    """Replace the balance table at ``path``; queries on one month read one folder."""
+    return write_table(ledger.closing_balances(customer_transactions), path, partition_by=["end_of_mth"])
 
 
 def ledger_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:

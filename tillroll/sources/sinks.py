@@ -74,10 +74,19 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df`` and return the stored rows.
+
+    With ``partition_by`` the table is laid out in one folder per value, so
+    readers filtering on those columns skip the other folders. Rows are sorted
+    by the partition columns inside each task first, so a task keeps one file
+    open at a time instead of one per value.
+    """
+    if partition_by:
+        df.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
