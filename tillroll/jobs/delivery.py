@@ -317,13 +317,13 @@ _DIGITS = "regexp_replace(duration, '[^0-9]', '', 'g')"
 _PICKUP_OK = f"regexp_full_match({_ws('pickup_time')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
 _DIST_OK = f"regexp_full_match({_DIST}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
 
-_LINES = f"""
+LINES_CTE = f"""
 lines AS (
   SELECT order_id, customer_id, pizza_id, {_list('exclusions')} AS exclusions,
          {_list('extras')} AS extras, order_time
   FROM customer_orders WHERE {_list_ok('exclusions')} AND {_list_ok('extras')})"""
 
-_DELIVERIES = f"""
+DELIVERIES_CTE = f"""
 ro AS (SELECT DISTINCT ON (order_id) * FROM runner_orders),
 deliveries AS (
   SELECT order_id, runner_id,
@@ -335,7 +335,7 @@ deliveries AS (
   FROM ro),
 done AS (SELECT order_id FROM deliveries WHERE cancellation IS NULL)"""
 
-_RATINGS = f"""
+RATINGS_CTE = f"""
 vr AS (
   SELECT rating_id, order_id, rating,
          CASE WHEN {_ws('review')} <> '' THEN {_ws('review')} END AS review, rating_time
@@ -346,23 +346,23 @@ lr AS (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY rating_time DESC, rating_id DESC) AS rn
     FROM vr) WHERE rn = 1)"""
 
-_HEADS = """
+HEADS_CTE = """
 heads AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time,
                  COUNT(*) AS pizza_cnt FROM lines GROUP BY order_id)"""
 
-_NAMES = """
+RECIPE_ITEMS_CTE = """
 recipe_items AS (
   SELECT pizza_id, CAST(trim(t) AS INTEGER) AS topping_id
   FROM (SELECT pizza_id, unnest(string_split(toppings, ',')) AS t FROM pizza_recipes
         WHERE toppings IS NOT NULL AND trim(toppings) <> ''))"""
 
-INGEST_ORDER_LINES_SQL = f"WITH {_LINES} SELECT * FROM lines"
+INGEST_ORDER_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"
 
-INGEST_DELIVERIES_SQL = f"WITH {_DELIVERIES} SELECT * FROM deliveries"
+INGEST_DELIVERIES_SQL = f"WITH {DELIVERIES_CTE} SELECT * FROM deliveries"
 
-INGEST_RECIPE_ITEMS_SQL = f"WITH {_NAMES} SELECT pizza_id, topping_id AS toppings FROM recipe_items"
+INGEST_RECIPE_ITEMS_SQL = f"WITH {RECIPE_ITEMS_CTE} SELECT pizza_id, topping_id AS toppings FROM recipe_items"
 
-INGEST_RATINGS_SQL = f"WITH {_RATINGS} SELECT * FROM vr"
+INGEST_RATINGS_SQL = f"WITH {RATINGS_CTE} SELECT * FROM vr"
 
 CATALOG_UPSERT_PRODUCT_SQL = """
 SELECT pizza_id, pizza_name, toppings FROM pizza_recipes WHERE pizza_id <> 3
@@ -404,24 +404,24 @@ SELECT 'rating_order', COUNT(*) FROM runner_rating r
 WHERE NOT EXISTS (SELECT 1 FROM customer_orders o WHERE o.order_id = r.order_id)
 """
 
-ORDERS_ITEM_COUNT_SQL = f"WITH {_LINES} SELECT COUNT(*) AS pizza_ordered_cnt FROM lines"
+ORDERS_ITEM_COUNT_SQL = f"WITH {LINES_CTE} SELECT COUNT(*) AS pizza_ordered_cnt FROM lines"
 
-ORDERS_UNIQUE_COUNT_SQL = f"WITH {_LINES} SELECT COUNT(DISTINCT order_id) AS order_cnt FROM lines"
+ORDERS_UNIQUE_COUNT_SQL = f"WITH {LINES_CTE} SELECT COUNT(DISTINCT order_id) AS order_cnt FROM lines"
 
 ORDERS_DELIVERED_BY_RUNNER_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT runner_id, COUNT(*) AS order_cnt FROM deliveries WHERE cancellation IS NULL GROUP BY runner_id
 """
 
 ORDERS_DELIVERED_BY_PRODUCT_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT l.pizza_id, r.pizza_name, COUNT(*) AS order_cnt
 FROM lines l JOIN done USING (order_id) JOIN pizza_recipes r ON l.pizza_id = r.pizza_id
 GROUP BY l.pizza_id, r.pizza_name
 """
 
 ORDERS_CUSTOMER_PRODUCT_MIX_SQL = f"""
-WITH {_LINES}
+WITH {LINES_CTE}
 SELECT l.customer_id, r.pizza_name, COUNT(*) AS order_cnt
 FROM lines l JOIN pizza_recipes r ON l.pizza_id = r.pizza_id
 WHERE r.pizza_name IN ('Meatlovers', 'Vegetarian')
@@ -429,13 +429,13 @@ GROUP BY l.customer_id, r.pizza_name
 """
 
 ORDERS_LARGEST_BASKET_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT MAX(n) AS max_pizza_in_order
 FROM (SELECT order_id, COUNT(*) AS n FROM lines JOIN done USING (order_id) GROUP BY order_id)
 """
 
 ORDERS_CHANGED_ITEMS_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT customer_id,
        COUNT(*) FILTER (exclusions IS NOT NULL OR extras IS NOT NULL) AS changed_pizza_cnt,
        COUNT(*) FILTER (exclusions IS NULL AND extras IS NULL) AS not_changed_pizza_cnt
@@ -443,18 +443,18 @@ FROM lines JOIN done USING (order_id) GROUP BY customer_id
 """
 
 ORDERS_BOTH_MODIFIERS_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT COUNT(*) FILTER (exclusions IS NOT NULL AND extras IS NOT NULL) AS exclusions_and_extras_pizza_cnt
 FROM lines JOIN done USING (order_id)
 """
 
 ORDERS_BY_HOUR_SQL = f"""
-WITH {_LINES}
+WITH {LINES_CTE}
 SELECT CAST(hour(order_time) AS INTEGER) AS hour_of_day, COUNT(*) AS pizza_cnt FROM lines GROUP BY 1
 """
 
 ORDERS_BY_WEEKDAY_SQL = f"""
-WITH {_LINES}
+WITH {LINES_CTE}
 SELECT dayname(order_time) AS day_of_week, COUNT(DISTINCT order_id) AS order_cnt FROM lines GROUP BY 1
 """
 
@@ -465,50 +465,50 @@ FROM runners WHERE registration_date IS NOT NULL GROUP BY 1
 """
 
 DELIVERY_AVG_PICKUP_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL
 """
 
 DELIVERY_AVG_PICKUP_BY_RUNNER_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT d.runner_id, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
 """
 
 DELIVERY_AVG_WAIT_MINUTES_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT d.runner_id, AVG(date_sub('minute', h.order_time, d.pickup_time)) AS avg_pickup_time
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
 """
 
 DELIVERY_PREP_BY_BASKET_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_HEADS}
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT h.pizza_cnt, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pre_time
 FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY h.pizza_cnt
 """
 
 DELIVERY_AVG_DISTANCE_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT o.customer_id, AVG(d.distance) AS avg_distance
 FROM (SELECT DISTINCT customer_id, order_id FROM lines) o JOIN deliveries d USING (order_id)
 GROUP BY o.customer_id
 """
 
 DELIVERY_DURATION_SPREAD_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT CAST(MAX(duration) - MIN(duration) AS INTEGER) AS delivery_time_diff FROM deliveries
 """
 
 DELIVERY_SPEED_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT order_id, runner_id, distance,
        CASE WHEN duration <> 0 THEN distance / duration * 60 END AS avg_speed
 FROM deliveries WHERE cancellation IS NULL
 """
 
 DELIVERY_SUCCESS_RATE_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT runner_id,
        CAST(100 - trunc(100.0 * COUNT(*) FILTER (cancellation IS NOT NULL) / COUNT(*)) AS BIGINT)
          AS successful_delivery_pct
@@ -516,14 +516,14 @@ FROM deliveries GROUP BY runner_id
 """
 
 DELIVERY_SUCCESS_RATE_EXACT_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT runner_id,
        round(100.0 * COUNT(*) FILTER (cancellation IS NULL) / COUNT(*), 2) AS successful_delivery_pct
 FROM deliveries GROUP BY runner_id
 """
 
 RATINGS_DELIVERY_REPORT_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_RATINGS}, {_HEADS}
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {RATINGS_CTE}, {HEADS_CTE}
 SELECT h.customer_id, h.order_id, d.runner_id, lr.rating, h.order_time, d.pickup_time,
        CAST(date_part('minute', d.pickup_time - h.order_time) AS INTEGER) AS prepare_time,
        d.duration, CASE WHEN d.duration <> 0 THEN d.distance / d.duration * 60 END AS avg_speed,
@@ -532,7 +532,7 @@ FROM heads h JOIN deliveries d USING (order_id) JOIN lr USING (order_id)
 """
 
 RUNNER_SCORECARD_SQL = f"""
-WITH {_DELIVERIES}, {_RATINGS},
+WITH {DELIVERIES_CTE}, {RATINGS_CTE},
 per AS (
   SELECT d.runner_id,
          COUNT(*) FILTER (d.cancellation IS NULL) AS delivered_cnt,
@@ -548,7 +548,7 @@ FROM runners r FULL JOIN per p ON r.runner_id = p.runner_id
 """
 
 INGREDIENTS_STANDARD_SQL = f"""
-WITH {_NAMES}
+WITH {RECIPE_ITEMS_CTE}
 SELECT r.pizza_id, r.pizza_name,
        string_agg(t.topping_name, ', ' ORDER BY t.topping_name COLLATE "C") AS toppings
 FROM recipe_items i JOIN pizza_toppings t ON i.topping_id = t.topping_id
@@ -559,7 +559,7 @@ GROUP BY r.pizza_id, r.pizza_name
 
 def _top_modifier_sql(column: str) -> str:
     return f"""
-WITH {_LINES},
+WITH {LINES_CTE},
 c AS (SELECT topping_id, COUNT(*) AS fre FROM (SELECT unnest({column}) AS topping_id FROM lines) GROUP BY 1)
 SELECT t.topping_name, c.fre FROM c JOIN pizza_toppings t ON c.topping_id = t.topping_id
 WHERE c.fre = (SELECT MAX(fre) FROM c)
@@ -578,7 +578,7 @@ def _label_part(label: str, column: str) -> str:
 
 
 INGREDIENTS_ITEM_LABEL_SQL = f"""
-WITH {_LINES}
+WITH {LINES_CTE}
 SELECT l.order_id,
        r.pizza_name || {_label_part(' - Exclude ', 'exclusions')} || {_label_part(' - Extra ', 'extras')}
          AS order_item
@@ -586,7 +586,7 @@ FROM lines l JOIN pizza_recipes r ON l.pizza_id = r.pizza_id
 """
 
 INGREDIENTS_ITEM_LIST_SQL = f"""
-WITH {_LINES},
+WITH {LINES_CTE},
 numbered AS (SELECT row_number() OVER () AS line_no, l.*, r.pizza_name,
                     COALESCE(list_transform(string_split(r.toppings, ','), lambda x: CAST(trim(x) AS INTEGER)),
                              []::INTEGER[]) AS recipe
@@ -604,7 +604,7 @@ FROM cand WHERE qty > 0 GROUP BY line_no, order_id, pizza_name
 """
 
 INGREDIENTS_TOTAL_USAGE_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}, {_NAMES},
+WITH {LINES_CTE}, {DELIVERIES_CTE}, {RECIPE_ITEMS_CTE},
 dl AS (SELECT l.* FROM lines l JOIN done USING (order_id)),
 uses AS (
   SELECT i.topping_id, 1 AS s FROM dl JOIN recipe_items i ON dl.pizza_id = i.pizza_id
@@ -617,19 +617,19 @@ FROM uses u JOIN pizza_toppings t ON u.topping_id = t.topping_id GROUP BY t.topp
 _PRICE = "CASE r.pizza_name WHEN 'Meatlovers' THEN 12 WHEN 'Vegetarian' THEN 10 END"
 
 PRICING_REVENUE_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT CAST(SUM({_PRICE}) AS BIGINT) AS total_sales
 FROM lines l JOIN done USING (order_id) JOIN pizza_recipes r ON l.pizza_id = r.pizza_id
 """
 
 PRICING_WITH_EXTRAS_SQL = f"""
-WITH {_LINES}, {_DELIVERIES}
+WITH {LINES_CTE}, {DELIVERIES_CTE}
 SELECT CAST(SUM({_PRICE} + 1 * COALESCE(len(l.extras), 0)) AS BIGINT) AS total_sales
 FROM lines l JOIN done USING (order_id) JOIN pizza_recipes r ON l.pizza_id = r.pizza_id
 """
 
 PRICING_NET_REVENUE_SQL = f"""
-WITH {_LINES}, {_DELIVERIES},
+WITH {LINES_CTE}, {DELIVERIES_CTE},
 sales AS (SELECT l.order_id, SUM({_PRICE}) AS sales
           FROM lines l JOIN pizza_recipes r ON l.pizza_id = r.pizza_id GROUP BY l.order_id)
 SELECT CAST(SUM(s.sales - d.distance * 0.30) AS DOUBLE) AS total_revenue

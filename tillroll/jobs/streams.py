@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.delivery import (
     INGEST_ORDER_LINES_SQL,
-    _DELIVERIES,
-    _RATINGS,
+    DELIVERIES_CTE,
+    RATINGS_CTE,
 )
 from tillroll.sources import stream_table
 from tillroll.sources.sinks import new_location
@@ -73,12 +73,12 @@ FROM customer_transactions GROUP BY customer_id
 STREAM_ORDER_LINES_SQL = INGEST_ORDER_LINES_SQL
 
 STREAM_LATEST_RATING_SQL = f"""
-WITH {_RATINGS.replace("SELECT order_id, rating FROM (", "SELECT order_id, rating_id, rating, rating_time FROM (")}
+WITH {RATINGS_CTE.replace("SELECT order_id, rating FROM (", "SELECT order_id, rating_id, rating, rating_time FROM (")}
 SELECT * FROM lr
 """
 
 STREAM_DELIVERY_STATUS_SQL = f"""
-WITH {_DELIVERIES}
+WITH {DELIVERIES_CTE}
 SELECT runner_id, COUNT(*) FILTER (cancellation IS NULL) AS delivered_cnt,
        COUNT(*) FILTER (cancellation IS NOT NULL) AS cancelled_cnt
 FROM deliveries GROUP BY runner_id
