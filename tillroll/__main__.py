@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; use --list")
-    spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tillroll-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
