@@ -64,3 +64,20 @@ def test_rewriting_a_table_replaces_it(spark, scratch):
     assert first == second and len(first) == 4
     assert [f.name for f in spark.read.parquet(path).schema.fields][-1] == "end_of_mth"
     assert os.path.isdir(os.path.join(path, "end_of_mth=2020-02-29"))
+
+
+def test_ingest_jobs_store_table_and_quarantine(spark):
+    from tests.conftest import data_root
+    from tillroll.jobs import delivery as jobs
+    from tillroll.plans.delivery import ROUTE
+    from tillroll.sources import read_table
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    deliveries = jobs.ingest_deliveries(spark, data_dir)
+    location = deliveries.inputFiles()[0].split(f"/{ROUTE}=")[0]
+    quarantine = spark.read.parquet(f"{location}/{ROUTE}=quarantine")
+    raw = read_table(spark, data_dir, "runner_orders")
+    assert deliveries.count() == raw.select("order_id").distinct().count()
+    assert quarantine.where("column_name = 'duration'").count() > 0
+    lines = jobs.ingest_order_lines(spark, data_dir)
+    assert lines.count() == read_table(spark, data_dir, "customer_orders").count()

@@ -4,10 +4,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillroll.plans import delivery, ingredients, pricing
 from tillroll.sources import SCHEMAS, merge_by_key, read_table, write_table
-from tillroll.sources.sinks import new_location
+from tillroll.sources.sinks import new_location, read_routed, write_routed
+
+LINES_SCHEMA = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("pizza_id", IntegerType()),
+        StructField("exclusions", ArrayType(IntegerType())),
+        StructField("extras", ArrayType(IntegerType())),
+        StructField("order_time", TimestampNTZType()),
+    ]
+)
+DELIVERIES_SCHEMA = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("runner_id", LongType()),
+        StructField("pickup_time", TimestampNTZType()),
+        StructField("distance", DoubleType()),
+        StructField("duration", IntegerType()),
+        StructField("cancellation", StringType()),
+    ]
+)
 
 # The product added to the catalogue by ``catalog_upsert_product``.
 NEW_PRODUCT = (3, "Supreme", "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12")
@@ -29,19 +60,19 @@ def _valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the cleaned lines table and its quarantine; returns the lines."""
-    lines, quarantine = delivery.order_lines(read_table(spark, data_dir, "customer_orders"))
+    """Writes the cleaned lines table and its quarantine in one pass; returns the lines."""
+    routed = delivery.route_order_lines(read_table(spark, data_dir, "customer_orders"))
     location = new_location(spark, "order_lines")
-    write_table(quarantine, f"{location}/quarantine")
-    return write_table(lines, f"{location}/lines")
+    write_routed(routed, location, delivery.ROUTE)
+    return read_routed(spark, location, delivery.ROUTE, "lines", LINES_SCHEMA)
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the typed deliveries table and its quarantine; returns the deliveries."""
-    out, quarantine = delivery.deliveries(read_table(spark, data_dir, "runner_orders"))
+    """Writes the typed deliveries table and its quarantine in one pass; returns the deliveries."""
+    routed = delivery.route_deliveries(read_table(spark, data_dir, "runner_orders"))
     location = new_location(spark, "deliveries")
-    write_table(quarantine, f"{location}/quarantine")
-    return write_table(out, f"{location}/deliveries")
+    write_routed(routed, location, delivery.ROUTE)
+    return read_routed(spark, location, delivery.ROUTE, "deliveries", DELIVERIES_SCHEMA)
 
 
 def ingest_recipe_items(spark: SparkSession, data_dir: str) -> DataFrame:

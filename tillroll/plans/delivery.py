@@ -33,63 +33,99 @@ SIGNUP_ANCHOR = "2021-01-01"
 # ---------------------------------------------------------------- cleaning
 
 
-def order_lines(customer_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw ordered pizzas into (lines, quarantine).
+ROUTE = "table"
+
+
+def route_order_lines(customer_orders: DataFrame) -> DataFrame:
+    """Every raw ordered pizza once, tagged for the lines table or the quarantine.
 
-    ``exclusions`` and ``extras`` become ARRAY<INT> (NULL when missing), keeping
-    written order and repeats. A row whose list holds an element that is empty
-    or not a whole number goes to the quarantine with ``reason`` naming the
-    column; lines plus quarantine always equal the input row count.
+    Rows with ``table = 'lines'`` carry ``exclusions`` and ``extras`` parsed to
+    ARRAY<INT> (NULL when missing), keeping written order and repeats. A row whose
+    list holds an element that is empty or not a whole number is tagged
+    ``'quarantine'`` and keeps its raw texts in ``raw_exclusions`` and
+    ``raw_extras`` with ``reason`` naming the column. Writing this one DataFrame
+    partitioned by ``table`` stores both tables in a single pass over the input.
     """
     ex_ok = text.id_list_readable(F.col("exclusions"))
     xt_ok = text.id_list_readable(F.col("extras"))
-    lines = customer_orders.where(ex_ok & xt_ok).select(
+    ok = ex_ok & xt_ok
+    return customer_orders.select(
         "order_id",
         "customer_id",
         "pizza_id",
-        text.id_list(F.col("exclusions")).alias("exclusions"),
-        text.id_list(F.col("extras")).alias("extras"),
+        F.when(ok, text.id_list(F.col("exclusions"))).alias("exclusions"),
+        F.when(ok, text.id_list(F.col("extras"))).alias("extras"),
         "order_time",
+        F.when(~ok, F.col("exclusions")).alias("raw_exclusions"),
+        F.when(~ok, F.col("extras")).alias("raw_extras"),
+        F.when(~ex_ok, F.lit("exclusions")).when(~xt_ok, F.lit("extras")).alias("reason"),
+        F.when(ok, F.lit("lines")).otherwise(F.lit("quarantine")).alias(ROUTE),
+    )
+
+
+def order_lines(customer_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw ordered pizzas into (lines, quarantine); see ``route_order_lines``.
+
+    Lines plus quarantine always equal the input row count.
+    """
+    routed = route_order_lines(customer_orders)
+    lines = routed.where(F.col(ROUTE) == "lines").select(
+        "order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"
     )
-    quarantine = customer_orders.where(~(ex_ok & xt_ok)).select(
-        *customer_orders.columns,
-        F.when(~ex_ok, F.lit("exclusions")).otherwise(F.lit("extras")).alias("reason"),
+    quarantine = routed.where(F.col(ROUTE) == "quarantine").select(
+        "order_id",
+        "customer_id",
+        "pizza_id",
+        F.col("raw_exclusions").alias("exclusions"),
+        F.col("raw_extras").alias("extras"),
+        "order_time",
+        "reason",
     )
     return lines, quarantine
 
 
-def deliveries(runner_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the courier export into (deliveries, quarantine).
+def route_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """One typed row per order tagged ``'deliveries'``, plus one row tagged
+    ``'quarantine'`` per present but unreadable value (``column_name``, ``raw_value``).
 
     Rows repeated for one ``order_id`` are copies and collapse to one. Missing
-    values (NULL, '' or 'null') become NULL. A value that is present but cannot
-    be read becomes NULL too, and ``order_id, column_name, raw_value`` goes to
-    the quarantine.
+    values (NULL, '' or 'null') become NULL; unreadable ones become NULL too.
     """
     orders = runner_orders.dropDuplicates(["order_id"])
-    out = orders.select(
+    none = F.lit(None).cast("string")
+
+    def issue(name: str, readable: Column) -> Column:
+        bad = ~text.is_missing(F.col(name)) & ~readable
+        return F.when(
+            bad, F.struct(F.lit("quarantine").alias(ROUTE), F.lit(name).alias("column_name"), F.col(name).alias("raw_value"))
+        )
+
+    targets = F.array_compact(
+        F.array(
+            F.struct(F.lit("deliveries").alias(ROUTE), none.alias("column_name"), none.alias("raw_value")),
+            issue("pickup_time", text.pickup_readable(F.col("pickup_time"))),
+            issue("distance", text.distance_readable(F.col("distance"))),
+            issue("duration", text.duration_readable(F.col("duration"))),
+        )
+    )
+    return orders.select(
         "order_id",
         "runner_id",
         text.parse_pickup(F.col("pickup_time")).alias("pickup_time"),
         text.parse_distance(F.col("distance")).alias("distance"),
         text.parse_duration(F.col("duration")).alias("duration"),
         text.clean_text(F.col("cancellation")).alias("cancellation"),
+        F.explode(targets).alias("t"),
+    ).select("*", F.col(f"t.{ROUTE}").alias(ROUTE), "t.column_name", "t.raw_value").drop("t")
+
+
+def deliveries(runner_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the courier export into (deliveries, quarantine); see ``route_deliveries``."""
+    routed = route_deliveries(runner_orders)
+    out = routed.where(F.col(ROUTE) == "deliveries").select(
+        "order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"
     )
-    checks = F.array(
-        *[
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), ok.alias("ok"))
-            for name, ok in [
-                ("pickup_time", text.pickup_readable(F.col("pickup_time"))),
-                ("distance", text.distance_readable(F.col("distance"))),
-                ("duration", text.duration_readable(F.col("duration"))),
-            ]
-        ]
-    )
-    quarantine = (
-        orders.select("order_id", F.explode(checks).alias("c"))
-        .where(~text.is_missing(F.col("c.raw_value")) & ~F.col("c.ok"))
-        .select("order_id", "c.column_name", "c.raw_value")
-    )
+    quarantine = routed.where(F.col(ROUTE) == "quarantine").select("order_id", "column_name", "raw_value")
     return out, quarantine
 
 

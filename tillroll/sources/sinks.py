@@ -89,6 +89,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_routed(df: DataFrame, path: str, route: str) -> None:
+    """Write rows bound for several tables in one pass: one sub-folder per ``route`` value."""
+    df.write.mode("overwrite").partitionBy(route).parquet(path)
+
+
+def read_routed(spark: SparkSession, path: str, route: str, value: str, schema: StructType) -> DataFrame:
+    """The table that ``write_routed`` stored for ``route = value`` (empty if no row went there)."""
+    folder = f"{path}/{route}={value}"
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
     """Newest complete version number of a snapshot table, 0 when there is none."""
     versions = [
