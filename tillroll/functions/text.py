@@ -38,20 +38,28 @@ def id_list_elements(c: Column) -> Column:
     return F.transform(F.split(c, ","), strip_ws)
 
 
+# A list of short whole numbers (at most nine digits, so each fits an INT),
+# separated by commas with optional white space around every element.
+SHORT_ID_LIST = r"^\s*[+-]?[0-9]{1,9}\s*(,\s*[+-]?[0-9]{1,9}\s*)*$"
+
+
 def id_list_readable(c: Column) -> Column:
-    """True when the list is missing or every element is a whole number that fits an INT."""
-    return is_missing(c) | F.forall(
-        id_list_elements(c), lambda x: x.rlike(WHOLE_NUMBER) & x.try_cast("int").isNotNull()
-    )
+    """True when the list is missing or every element is a whole number that fits an INT.
+
+    Almost every list matches one regular expression; only the rest are split
+    and checked element by element.
+    """
+    exact = F.forall(id_list_elements(c), lambda x: x.rlike(WHOLE_NUMBER) & x.try_cast("int").isNotNull())
+    return is_missing(c) | F.when(c.rlike(SHORT_ID_LIST), F.lit(True)).otherwise(exact)
 
 
 def id_list(c: Column) -> Column:
     """Parse a modifier or recipe list to ARRAY<INT>; missing lists become NULL.
 
-    Written order and repeats are kept. Elements that cannot be read become NULL
-    inside the array; callers check ``id_list_readable`` first.
+    Written order and repeats are kept. Callers check ``id_list_readable`` first;
+    an unreadable element becomes NULL inside the array.
     """
-    return F.when(~is_missing(c), F.transform(id_list_elements(c), lambda x: x.try_cast("int")))
+    return F.when(~is_missing(c), F.split(strip_ws(c), r"\s*,\s*").try_cast("array<int>"))
 
 
 def distance_text(c: Column) -> Column:

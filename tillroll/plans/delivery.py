@@ -84,6 +84,17 @@ def order_lines(customer_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, quarantine
 
 
+def _typed_deliveries(orders: DataFrame) -> list[Column]:
+    return [
+        F.col("order_id"),
+        F.col("runner_id"),
+        text.parse_pickup(F.col("pickup_time")).alias("pickup_time"),
+        text.parse_distance(F.col("distance")).alias("distance"),
+        text.parse_duration(F.col("duration")).alias("duration"),
+        text.clean_text(F.col("cancellation")).alias("cancellation"),
+    ]
+
+
 def route_deliveries(runner_orders: DataFrame) -> DataFrame:
     """One typed row per order tagged ``'deliveries'``, plus one row tagged
     ``'quarantine'`` per present but unreadable value (``column_name``, ``raw_value``).
@@ -108,24 +119,21 @@ def route_deliveries(runner_orders: DataFrame) -> DataFrame:
             issue("duration", text.duration_readable(F.col("duration"))),
         )
     )
-    return orders.select(
-        "order_id",
-        "runner_id",
-        text.parse_pickup(F.col("pickup_time")).alias("pickup_time"),
-        text.parse_distance(F.col("distance")).alias("distance"),
-        text.parse_duration(F.col("duration")).alias("duration"),
-        text.clean_text(F.col("cancellation")).alias("cancellation"),
-        F.explode(targets).alias("t"),
-    ).select("*", F.col(f"t.{ROUTE}").alias(ROUTE), "t.column_name", "t.raw_value").drop("t")
+    return orders.select(*_typed_deliveries(orders), F.explode(targets).alias("t")).select(
+        "*", F.col(f"t.{ROUTE}").alias(ROUTE), "t.column_name", "t.raw_value"
+    ).drop("t")
 
 
 def deliveries(runner_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the courier export into (deliveries, quarantine); see ``route_deliveries``."""
-    routed = route_deliveries(runner_orders)
-    out = routed.where(F.col(ROUTE) == "deliveries").select(
-        "order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"
+    """Split the courier export into (deliveries, quarantine); see ``route_deliveries``.
+
+    The deliveries are a plain projection of the de-duplicated export, so
+    analyses that only read them never evaluate the quarantine checks.
+    """
+    out = runner_orders.dropDuplicates(["order_id"]).select(*_typed_deliveries(runner_orders))
+    quarantine = route_deliveries(runner_orders).where(F.col(ROUTE) == "quarantine").select(
+        "order_id", "column_name", "raw_value"
     )
-    quarantine = routed.where(F.col(ROUTE) == "quarantine").select("order_id", "column_name", "raw_value")
     return out, quarantine
 
 

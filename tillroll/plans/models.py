@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import delivery
 from tillroll.plans.subscriptions import CHURN, TRIAL, customer_order, is_plan
+from tillroll.sources.sinks import storage_root
 
 CHURN_HORIZON_DAYS = 60
 OBSERVE_DAYS = 7
@@ -91,7 +92,10 @@ def churn_model(features: DataFrame, holdout_share: float = 0.0) -> PipelineMode
 
 def churn_scores(log: DataFrame, holdout_share: float = 0.0) -> DataFrame:
     """``customer_id, signup, churn_probability, label, holdout`` for every customer with a trial."""
-    features = churn_features(log)
+    # Fitting passes over the features several times; a reliable checkpoint
+    # computes them once and cuts the lineage back to the raw log.
+    storage_root(log.sparkSession)
+    features = churn_features(log).checkpoint()
     model = churn_model(features, holdout_share)
     scored = model.transform(features)
     return scored.select(
@@ -154,7 +158,8 @@ def rating_predictions(
     Unrated orders (``label`` NULL) are the ones the model is for; rated ones
     keep their label so the fit can be checked on the held-out share.
     """
-    features = rating_features(lines, deliveries_df, valid_ratings)
+    storage_root(lines.sparkSession)
+    features = rating_features(lines, deliveries_df, valid_ratings).checkpoint()
     model = rating_model(features, holdout_share)
     scored = model.transform(features)
     clipped = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))
