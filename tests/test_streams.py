@@ -17,9 +17,6 @@ from tillroll.jobs import streams as stream_jobs
 from tillroll.sources import append_changes, read_table, stream_table
 from tillroll.streaming import streams
 
-ONE_FILE = {"availableNow": True}
-
-
 def _two_waves(spark, scratch, name, late_column):
     """Split a table into a recent first wave and an older second wave of part files."""
     src = read_table(spark, os.path.join(data_root(), "sf0.01"), name)

@@ -84,7 +84,8 @@ def order_lines(customer_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, quarantine
 
 
-def _typed_deliveries(orders: DataFrame) -> list[Column]:
+def _typed_deliveries() -> list[Column]:
+    """Typed courier columns: timestamp, kilometres, whole minutes, cancellation text."""
     return [
         F.col("order_id"),
         F.col("runner_id"),
@@ -119,7 +120,7 @@ def route_deliveries(runner_orders: DataFrame) -> DataFrame:
             issue("duration", text.duration_readable(F.col("duration"))),
         )
     )
-    return orders.select(*_typed_deliveries(orders), F.explode(targets).alias("t")).select(
+    return orders.select(*_typed_deliveries(), F.explode(targets).alias("t")).select(
         "*", F.col(f"t.{ROUTE}").alias(ROUTE), "t.column_name", "t.raw_value"
     ).drop("t")
 
@@ -130,7 +131,7 @@ def deliveries(runner_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     The deliveries are a plain projection of the de-duplicated export, so
     analyses that only read them never evaluate the quarantine checks.
     """
-    out = runner_orders.dropDuplicates(["order_id"]).select(*_typed_deliveries(runner_orders))
+    out = runner_orders.dropDuplicates(["order_id"]).select(*_typed_deliveries())
     quarantine = route_deliveries(runner_orders).where(F.col(ROUTE) == "quarantine").select(
         "order_id", "column_name", "raw_value"
     )
