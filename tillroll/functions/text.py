@@ -68,6 +68,7 @@ def distance_text(c: Column) -> Column:
 
 
 def distance_readable(c: Column) -> Column:
+    """True when the distance text reads as a decimal number."""
     return distance_text(c).rlike(DECIMAL_NUMBER)
 
 
@@ -77,6 +78,7 @@ def parse_distance(c: Column) -> Column:
 
 
 def duration_digits(c: Column) -> Column:
+    """Every digit of the duration text, in order."""
     return F.regexp_replace(c, "[^0-9]", "")
 
 
@@ -87,6 +89,7 @@ def parse_duration(c: Column) -> Column:
 
 
 def duration_readable(c: Column) -> Column:
+    """True when the duration text holds a digit and fits an INT."""
     return parse_duration(c).isNotNull()
 
 
@@ -97,6 +100,7 @@ def parse_pickup(c: Column) -> Column:
 
 
 def pickup_readable(c: Column) -> Column:
+    """True when the pickup text is a valid 'YYYY-MM-DD HH:MM:SS' timestamp."""
     return parse_pickup(c).isNotNull()
 
 

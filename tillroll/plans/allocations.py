@@ -32,16 +32,19 @@ def _days():
 
 
 def unique_nodes(customer_nodes: DataFrame) -> DataFrame:
+    """``unique_node_cnt``: distinct node ids over all rows, open intervals included."""
     return customer_nodes.agg(F.count_distinct("node_id").alias("unique_node_cnt"))
 
 
 def nodes_per_region(customer_nodes: DataFrame) -> DataFrame:
+    """``region_id, region_name, unique_node_cnt`` (the name as on the region's rows)."""
     return customer_nodes.groupBy("region_id").agg(
         F.max("region_name").alias("region_name"), F.count_distinct("node_id").alias("unique_node_cnt")
     )
 
 
 def customers_per_region(customer_nodes: DataFrame) -> DataFrame:
+    """``region_id, region_name, unique_cus_cnt``: distinct customers per region."""
     return customer_nodes.groupBy("region_id").agg(
         F.max("region_name").alias("region_name"), F.count_distinct("customer_id").alias("unique_cus_cnt")
     )
@@ -113,6 +116,7 @@ def approx_stay_percentiles(
 
 
 def allocation_ranges(customer_nodes: DataFrame) -> DataFrame:
+    """Earliest and latest start and end dates; the open-interval marker shows as the latest end."""
     return customer_nodes.agg(
         F.min("start_date").alias("min_start_date"),
         F.max("start_date").alias("max_start_date"),

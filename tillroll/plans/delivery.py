@@ -208,14 +208,17 @@ def speed(distance: Column, duration: Column) -> Column:
 
 
 def item_count(lines: DataFrame) -> DataFrame:
+    """``pizza_ordered_cnt``: all lines, identical ones counted separately."""
     return lines.agg(F.count(F.lit(1)).alias("pizza_ordered_cnt"))
 
 
 def unique_order_count(lines: DataFrame) -> DataFrame:
+    """``order_cnt``: distinct order ids among the lines."""
     return lines.agg(F.count_distinct("order_id").alias("order_cnt"))
 
 
 def delivered_by_runner(deliveries_df: DataFrame) -> DataFrame:
+    """``runner_id, order_cnt``: delivered orders per runner."""
     return (
         deliveries_df.where(F.col("cancellation").isNull())
         .groupBy("runner_id")
@@ -224,6 +227,7 @@ def delivered_by_runner(deliveries_df: DataFrame) -> DataFrame:
 
 
 def delivered_by_product(lines: DataFrame, deliveries_df: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
+    """``pizza_id, pizza_name, order_cnt``: delivered lines per known product."""
     per_order = lines.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("cnt"))
     done = per_order.join(delivered(deliveries_df), "order_id", "left_semi")
     named = done.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
@@ -233,6 +237,7 @@ def delivered_by_product(lines: DataFrame, deliveries_df: DataFrame, pizza_recip
 def customer_product_mix(
     lines: DataFrame, pizza_recipes: DataFrame, names: tuple[str, ...] = ("Meatlovers", "Vegetarian")
 ) -> DataFrame:
+    """``customer_id, pizza_name, order_cnt``: lines per customer for the named products."""
     per_customer = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("cnt"))
     products = pizza_recipes.where(F.col("pizza_name").isin(*names)).select("pizza_id", "pizza_name")
     return (
@@ -243,12 +248,14 @@ def customer_product_mix(
 
 
 def largest_basket(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
+    """``max_pizza_in_order``: most lines in one delivered order (NULL if none)."""
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("cnt"))
     done = per_order.join(delivered(deliveries_df), "order_id", "left_semi")
     return done.agg(F.max("cnt").cast("bigint").alias("max_pizza_in_order"))
 
 
 def changed_items(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
+    """``customer_id, changed_pizza_cnt, not_changed_pizza_cnt`` over delivered lines."""
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     per_order = lines.groupBy("order_id", "customer_id").agg(
         F.count_if(changed).alias("chg"), F.count_if(~changed).alias("same")
@@ -261,6 +268,7 @@ def changed_items(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
 
 
 def both_modifiers(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
+    """``exclusions_and_extras_pizza_cnt``: delivered lines with both lists present."""
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
     per_order = lines.groupBy("order_id").agg(F.count_if(both).alias("cnt"))
     done = per_order.join(delivered(deliveries_df), "order_id", "left_semi")
@@ -268,12 +276,14 @@ def both_modifiers(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
 
 
 def by_hour(lines: DataFrame) -> DataFrame:
+    """``hour_of_day, pizza_cnt``: lines per hour of order time; empty hours omitted."""
     return lines.groupBy(F.hour("order_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("pizza_cnt")
     )
 
 
 def by_weekday(lines: DataFrame) -> DataFrame:
+    """``day_of_week, order_cnt``: distinct orders per English weekday name."""
     return lines.groupBy(F.date_format("order_time", "EEEE").alias("day_of_week")).agg(
         F.count_distinct("order_id").alias("order_cnt")
     )
@@ -322,6 +332,7 @@ def avg_pickup(lines: DataFrame, deliveries_df: DataFrame, by_runner: bool = Fal
 
 
 def prep_by_basket(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
+    """``pizza_cnt, avg_pre_time``: mean order-to-pickup minute field by order size."""
     return (
         _picked(lines, deliveries_df, elapsed)
         .groupBy("pizza_cnt")
@@ -330,6 +341,7 @@ def prep_by_basket(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = F
 
 
 def avg_distance(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
+    """``customer_id, avg_distance`` over each customer's distinct orders with a delivery row."""
     orders = lines.select("customer_id", "order_id").distinct()
     return (
         orders.join(deliveries_df.select("order_id", "distance"), "order_id")
@@ -339,12 +351,14 @@ def avg_distance(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
 
 
 def duration_spread(deliveries_df: DataFrame) -> DataFrame:
+    """``delivery_time_diff``: longest minus shortest duration."""
     return deliveries_df.agg(
         (F.max("duration") - F.min("duration")).cast("int").alias("delivery_time_diff")
     )
 
 
 def delivery_speed(deliveries_df: DataFrame) -> DataFrame:
+    """``order_id, runner_id, distance, avg_speed`` for delivered orders."""
     return deliveries_df.where(F.col("cancellation").isNull()).select(
         "order_id", "runner_id", "distance", speed(F.col("distance"), F.col("duration")).alias("avg_speed")
     )

@@ -20,11 +20,13 @@ GROWTH_THRESHOLD_PCT = 5
 
 
 def signed_amount() -> Column:
+    """Deposits add, every other type (NULL included) subtracts; a NULL amount adds 0."""
     amount = F.coalesce(F.col("txn_amount"), F.lit(0)).cast("bigint")
     return F.when(F.col("txn_type").eqNullSafe(F.lit("deposit")), amount).otherwise(-amount)
 
 
 def type_totals(txns: DataFrame) -> DataFrame:
+    """``txn_type, unique_cnt, total_amount`` per type value, NULL as its own group."""
     return txns.groupBy("txn_type").agg(
         F.count(F.lit(1)).alias("unique_cnt"), F.sum("txn_amount").cast("bigint").alias("total_amount")
     )
@@ -110,6 +112,7 @@ def approx_monthly_active(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def transaction_ranges(txns: DataFrame) -> DataFrame:
+    """Smallest and largest amount and date, NULLs skipped."""
     return txns.agg(
         F.min("txn_amount").alias("min_txn_amount"),
         F.max("txn_amount").alias("max_txn_amount"),
@@ -119,4 +122,5 @@ def transaction_ranges(txns: DataFrame) -> DataFrame:
 
 
 def transaction_types(txns: DataFrame) -> DataFrame:
+    """``txn_type, row_cnt`` per exact type value, NULL as its own row."""
     return txns.groupBy("txn_type").agg(F.count(F.lit(1)).alias("row_cnt"))

@@ -28,6 +28,7 @@ def _delivered_products(lines: DataFrame, deliveries_df: DataFrame, pizza_recipe
 def revenue(
     lines: DataFrame, deliveries_df: DataFrame, pizza_recipes: DataFrame, prices: dict[str, int] = PRICES
 ) -> DataFrame:
+    """``total_sales``: fixed prices summed over delivered lines of priced products."""
     rows = _delivered_products(lines, deliveries_df, pizza_recipes)
     return rows.agg(F.sum(_price(prices) * F.col("n")).cast("bigint").alias("total_sales"))
 

@@ -46,6 +46,7 @@ def change_log(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def customer_order() -> Window:
+    """A customer's changes by start date, then plan id."""
     return Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
 
 
@@ -74,6 +75,7 @@ def customer_count(subscriptions: DataFrame) -> DataFrame:
 
 
 def monthly_trials(log: DataFrame) -> DataFrame:
+    """``start_month, distribution``: trial starts (plan 0) per calendar month."""
     return (
         log.where(F.col("plan_id") == 0)
         .groupBy(F.trunc("start_date", "month").alias("start_month"))
@@ -82,6 +84,7 @@ def monthly_trials(log: DataFrame) -> DataFrame:
 
 
 def events_after_year(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """``plan_id, plan_name, no_events`` dated on or after 1 January of ``year + 1``."""
     return (
         log.where(F.col("start_date") >= F.lit(dt.date(year + 1, 1, 1)))
         .groupBy("plan_id", "plan_name")
@@ -90,6 +93,7 @@ def events_after_year(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 
 def churn_rate(log: DataFrame) -> DataFrame:
+    """``churn_cnt, churn_pct``: customers with a churn row and their share."""
     counts = log.agg(
         F.count_distinct(F.when(is_plan(CHURN), F.col("customer_id"))).alias("churn_cnt"),
         F.count_distinct("customer_id").alias("_all"),
@@ -127,6 +131,7 @@ def _with_totals(counts: DataFrame, count: str, out: str) -> DataFrame:
 
 
 def post_trial_plans(log: DataFrame) -> DataFrame:
+    """``plan_id, plan_name, cus_plan_cnt, cus_plan_pct`` of rows that follow a trial."""
     marked = log.withColumn("_prev", F.lag("plan_name").over(customer_order()))
     after = marked.where(F.col("_prev") == F.lit(TRIAL))
     counts = after.groupBy("plan_id", "plan_name").agg(F.count(F.lit(1)).alias("cus_plan_cnt"))
@@ -142,6 +147,7 @@ def plan_snapshot(log: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
 
 
 def annual_upgrades(log: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """``plan_id, plan_name, cus_cnt``: distinct customers starting an annual plan in ``year``."""
     return (
         log.where(F.col("plan_name").contains("annual") & _year_range(year))
         .groupBy("plan_id", "plan_name")
@@ -163,6 +169,7 @@ def days_to_annual_per_customer(log: DataFrame) -> DataFrame:
 
 
 def days_to_annual(log: DataFrame) -> DataFrame:
+    """``day_avg``: mean days from trial to first pro annual start, rounded."""
     days = days_to_annual_per_customer(log)
     return days.agg(F.round(F.avg("days")).cast("bigint").alias("day_avg"))
 

@@ -104,6 +104,7 @@ def ledger_balances(txns: DataFrame, table: str, checkpoint: str, trigger: dict
 
 
 def read_ledger_balances(spark: SparkSession, table: str) -> DataFrame:
+    """The newest balance row per customer."""
     return read_latest(spark, table, ["customer_id"], BALANCE_SCHEMA)
 
 
@@ -124,6 +125,7 @@ def order_lines(orders: DataFrame, table: str, checkpoint: str, trigger: dict |
 
 
 def read_order_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Every committed batch of cleaned lines."""
     return read_appended(spark, f"{table}/lines", LINE_SCHEMA)
 
 
@@ -163,6 +165,7 @@ def latest_rating(ratings: DataFrame, table: str, checkpoint: str, trigger: dict
 
 
 def read_latest_rating(spark: SparkSession, table: str) -> DataFrame:
+    """The newest rating row per order."""
     return read_latest(spark, table, ["order_id"], LATEST_RATING_SCHEMA)
 
 
@@ -178,4 +181,5 @@ def delivery_status(runner_orders: DataFrame, table: str, checkpoint: str, trigg
 
 
 def read_delivery_status(spark: SparkSession, table: str) -> DataFrame:
+    """The newest counts per runner."""
     return read_latest(spark, table, ["runner_id"], RUNNER_STATUS_SCHEMA)
