@@ -120,7 +120,7 @@ def rating_features(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: D
     done = deliveries_df.where(F.col("cancellation").isNull())
     rated = delivery.latest_ratings(valid_ratings).select("order_id", F.col("rating").cast("double").alias("label"))
     facts = done.join(heads, "order_id").join(rated, "order_id", "left")
-    wait = (F.unix_micros(F.col("pickup_time").cast("timestamp")) - F.unix_micros(F.col("order_time").cast("timestamp"))) / 6e7
+    wait = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time")) / 60.0
     return facts.select(
         "order_id",
         "runner_id",
