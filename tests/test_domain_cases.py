@@ -227,3 +227,46 @@ def test_payment_options_anchor_and_credit_every_upgrade(spark, plans):
     assert [d for d, _ in anchored][:4] == [D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 10)]
     every = _rows(billing.year_payments(log, credited_upgrades=("pro monthly", "pro annual")), "payment_date", "amount")
     assert (D(2020, 4, 10), Decimal("10.00")) in every
+
+
+def test_exact_success_rate_reading(spark):
+    runs = spark.createDataFrame(
+        [(1, 7, None), (2, 7, "Customer Cancellation"), (3, 7, None)],
+        "order_id long, runner_id long, cancellation string",
+    )
+    assert delivery.success_rate(runs, exact=True).first().successful_delivery_pct == 66.67
+
+
+def test_annual_buckets_are_right_closed(spark, plans):
+    d0 = D(2020, 1, 1)
+    rows = []
+    for cid, days in enumerate([0, 30, 31, 60, 61], start=1):
+        rows += [(cid, 0, d0), (cid, 3, d0 + dt.timedelta(days=days))]
+    log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
+    got = _rows(subscriptions.days_to_annual_buckets(log), "day_period", "cus_cnt", "day_avg")
+    assert got == [("0-30 days", 2, 15), ("31-60 days", 2, 46), ("61-90 days", 1, 61)]
+
+
+def test_plan_started_before_the_year_is_not_billed(spark, plans):
+    rows = [(1, 0, D(2019, 12, 1)), (1, 1, D(2019, 12, 8)), (1, 2, D(2020, 3, 8))]
+    log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
+    pay = _rows(billing.year_payments(log), "payment_date", "plan_id")
+    assert pay[0] == (D(2020, 3, 8), 2) and all(p[1] == 2 for p in pay)
+
+
+def test_empty_inputs_give_empty_or_null_results(spark, plans):
+    lines = _lines(spark, [])
+    runs = spark.createDataFrame([], "order_id long, runner_id long, cancellation string, distance double, duration int, pickup_time timestamp_ntz")
+    recipes = spark.createDataFrame([], "pizza_id int, pizza_name string, toppings string")
+    assert delivery.item_count(lines).first().pizza_ordered_cnt == 0
+    assert delivery.largest_basket(lines, runs).first().max_pizza_in_order is None
+    assert delivery.both_modifiers(lines, runs).first().exclusions_and_extras_pizza_cnt == 0
+    assert ingredients.total_usage(lines, runs, recipes, spark.createDataFrame([], "topping_id int, topping_name string")).count() == 0
+    txns = spark.createDataFrame([], "customer_id long, txn_date date, txn_type string, txn_amount int")
+    assert ledger.closing_balances(txns).count() == 0
+    avg = ledger.avg_deposits(txns).first()
+    assert (avg.unique_cnt_avg, avg.total_amount_avg) == (None, None)
+    nodes = spark.createDataFrame([], "customer_id long, region_id int, region_name string, node_id int, start_date date, end_date date")
+    assert allocations.avg_stay(nodes).first().days_avg is None
+    log = subscriptions.change_log(spark.createDataFrame([], "customer_id long, plan_id int, start_date date"), plans)
+    assert billing.revenue_growth(log).count() == 0
