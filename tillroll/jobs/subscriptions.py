@@ -81,6 +81,11 @@ def subs_downgrade_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.downgrades(_log(spark, data_dir), distinct_customers=True)
 
 
+def subs_plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of moves from each plan to each next plan, with mean days on the earlier plan."""
+    return subscriptions.plan_transitions(_log(spark, data_dir))
+
+
 def subscriptions_current_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges each customer's current plan into a customer state table and returns it."""
     state = new_location(spark, "customer_plan")
@@ -303,6 +308,15 @@ FROM log b JOIN log p ON b.customer_id = p.customer_id AND p.start_date < b.star
 WHERE b.plan_name = 'basic monthly' AND year(b.start_date) = 2020 AND p.plan_name = 'pro monthly'
 """
 
+SUBS_PLAN_TRANSITIONS_SQL = f"""
+WITH {_LOG},
+s AS (SELECT plan_id AS from_plan_id, plan_name AS from_plan_name,
+             lead(plan_id) OVER {_W} AS to_plan_id, lead(plan_name) OVER {_W} AS to_plan_name,
+             CAST(lead(start_date) OVER {_W} - start_date AS INTEGER) AS days FROM log)
+SELECT from_plan_id, from_plan_name, to_plan_id, to_plan_name, COUNT(*) AS transitions, AVG(days) AS avg_days
+FROM s WHERE to_plan_id IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 SUBSCRIPTIONS_CURRENT_PLAN_SQL = f"""
 WITH {_LOG},
 m AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS rn FROM log)

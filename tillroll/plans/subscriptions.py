@@ -213,6 +213,26 @@ def downgrades(log: DataFrame, year: int = REPORT_YEAR, distinct_customers: bool
     )
 
 
+def plan_transitions(log: DataFrame) -> DataFrame:
+    """How customers move between plans, for retention analysis.
+
+    ``from_plan_id, from_plan_name, to_plan_id, to_plan_name, transitions,
+    avg_days``: every pair of consecutive changes of one customer, counted,
+    with the mean days spent on the earlier plan.
+    """
+    w = customer_order()
+    steps = log.select(
+        F.col("plan_id").alias("from_plan_id"),
+        F.col("plan_name").alias("from_plan_name"),
+        F.lead("plan_id").over(w).alias("to_plan_id"),
+        F.lead("plan_name").over(w).alias("to_plan_name"),
+        F.datediff(F.lead("start_date").over(w), F.col("start_date")).alias("days"),
+    ).where(F.col("to_plan_id").isNotNull())
+    return steps.groupBy("from_plan_id", "from_plan_name", "to_plan_id", "to_plan_name").agg(
+        F.count(F.lit(1)).alias("transitions"), F.avg("days").alias("avg_days")
+    )
+
+
 def current_plan(log: DataFrame) -> DataFrame:
     """``customer_id, plan_id, plan_name, start_date``: the latest row per customer."""
     latest = latest_per_key(
