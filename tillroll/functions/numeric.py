@@ -1,0 +1,29 @@
+"""Aggregates whose double results do not depend on how rows are partitioned.
+
+Summing doubles in a different order can change the last bits of the result, so
+the same query could answer differently on a different cluster layout. These
+helpers sum exact decimals and convert to double once at the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Decimal places kept when a parsed double (such as a distance) is summed exactly.
+SUM_SCALE = 6
+
+
+def as_exact(c: Column, scale: int = SUM_SCALE) -> Column:
+    """The value as DECIMAL(18, scale): exact for inputs written with at most ``scale`` decimals."""
+    return c.cast(f"decimal(18,{scale})")
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of a decimal expression, converted to DOUBLE once."""
+    return F.sum(c).cast("double")
+
+
+def exact_mean(c: Column, scale: int = SUM_SCALE) -> Column:
+    """Mean of non-NULL values summed as decimals; NULL when there are none."""
+    return F.try_divide(exact_sum(as_exact(c, scale)), F.count(c).cast("double"))

@@ -521,7 +521,10 @@ FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL
 
 DELIVERY_AVG_DISTANCE_SQL = f"""
 WITH {LINES_CTE}, {DELIVERIES_CTE}
-SELECT o.customer_id, AVG(d.distance) AS avg_distance
+SELECT o.customer_id,
+       CASE WHEN COUNT(d.distance) > 0
+            THEN CAST(CAST(SUM(CAST(d.distance AS DECIMAL(18,6))) AS DECIMAL(18,6)) AS DOUBLE) / COUNT(d.distance)
+       END AS avg_distance
 FROM (SELECT DISTINCT customer_id, order_id FROM lines) o JOIN deliveries d USING (order_id)
 GROUP BY o.customer_id
 """
@@ -568,7 +571,7 @@ per AS (
   SELECT d.runner_id,
          COUNT(*) FILTER (d.cancellation IS NULL) AS delivered_cnt,
          COUNT(*) FILTER (d.cancellation IS NOT NULL) AS cancelled_cnt,
-         AVG(CASE WHEN d.cancellation IS NULL AND d.duration <> 0 THEN d.distance / d.duration * 60 END)
+         round(AVG(CASE WHEN d.cancellation IS NULL AND d.duration <> 0 THEN d.distance / d.duration * 60 END), 10)
            AS avg_speed,
          AVG(lr.rating) AS avg_rating
   FROM deliveries d LEFT JOIN lr USING (order_id) GROUP BY d.runner_id)
@@ -663,6 +666,7 @@ PRICING_NET_REVENUE_SQL = f"""
 WITH {LINES_CTE}, {DELIVERIES_CTE},
 sales AS (SELECT l.order_id, SUM({_PRICE}) AS sales
           FROM lines l JOIN pizza_recipes r ON l.pizza_id = r.pizza_id GROUP BY l.order_id)
-SELECT CAST(SUM(s.sales - d.distance * 0.30) AS DOUBLE) AS total_revenue
+SELECT CAST(CAST(SUM(s.sales - CAST(d.distance AS DECIMAL(18,6)) * 0.30) AS DECIMAL(18,8)) AS DOUBLE)
+         AS total_revenue
 FROM sales s JOIN deliveries d USING (order_id) WHERE d.cancellation IS NULL
 """

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import text
 from tillroll.functions.dates import minute_field
+from tillroll.functions.numeric import exact_mean
 from tillroll.operators import latest_per_key
 
 # Longest accepted review, in Unicode code points.
 MAX_REVIEW_CHARS = 100
 VALID_RATINGS = (1, 2, 3, 4, 5)
+# A mean of per-order speeds is rounded to this many decimals so that it does
+# not depend on the order in which partitions are summed.
+SPEED_DECIMALS = 10
 # Sign-up weeks count from this anchor in blocks of seven days.
 SIGNUP_ANCHOR = "2021-01-01"
 
@@ -346,7 +350,7 @@ def avg_distance(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
     return (
         orders.join(deliveries_df.select("order_id", "distance"), "order_id")
         .groupBy("customer_id")
-        .agg(F.avg("distance").alias("avg_distance"))
+        .agg(exact_mean(F.col("distance")).alias("avg_distance"))
     )
 
 
@@ -408,7 +412,7 @@ def runner_scorecard(runners: DataFrame, deliveries_df: DataFrame, valid_ratings
         .agg(
             F.count_if(done).alias("delivered_cnt"),
             F.count_if(~done).alias("cancelled_cnt"),
-            F.avg(F.when(done, speed(F.col("distance"), F.col("duration")))).alias("avg_speed"),
+            F.round(F.avg(F.when(done, speed(F.col("distance"), F.col("duration")))), SPEED_DECIMALS).alias("avg_speed"),
             F.avg("rating").alias("avg_rating"),
         )
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numeric import as_exact, exact_sum
 from tillroll.plans.delivery import delivered
 
 # Price per product name; other products are unpriced.
@@ -54,12 +57,14 @@ def net_revenue(
     prices: dict[str, int] = PRICES,
     per_km: float = PAY_PER_KM,
 ) -> DataFrame:
-    """Sum over delivered orders of sales less ``distance * per_km``, paid once per order."""
+    """Sum over delivered orders of sales less ``distance * per_km``, paid once per order.
+
+    Summed as exact decimals, so the total does not depend on partitioning.
+    """
     per_product = lines.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
     named = per_product.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
     sales = named.groupBy("order_id").agg(F.sum(_price(prices) * F.col("n")).alias("sales"))
     done = deliveries_df.where(F.col("cancellation").isNull()).select("order_id", "distance")
-    net = sales.join(done, "order_id").select(
-        (F.col("sales") - F.col("distance") * F.lit(per_km)).alias("net")
-    )
-    return net.agg(F.sum("net").cast("double").alias("total_revenue"))
+    pay = as_exact(F.col("distance")) * F.lit(Decimal(str(per_km)))
+    net = sales.join(done, "order_id").select((F.col("sales") - pay).alias("net"))
+    return net.agg(exact_sum(F.col("net")).alias("total_revenue"))
