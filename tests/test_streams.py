@@ -83,3 +83,23 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
 def test_stream_reads_single_table_file(spark, name):
     data_dir = os.path.join(data_root(), "sf0.001")
     assert stream_table(spark, data_dir, name).isStreaming
+
+
+@pytest.mark.parametrize(
+    "name,start,read,sql,late",
+    [
+        ("customer_transactions", streams.ledger_balances, streams.read_ledger_balances, "STREAM_LEDGER_BALANCES_SQL", "txn_amount"),
+        ("customer_orders", streams.hourly_orders, streams.read_hourly_orders, "STREAM_HOURLY_ORDERS_SQL", "order_time"),
+        ("customer_orders", streams.order_lines, streams.read_order_lines, "STREAM_ORDER_LINES_SQL", "order_time"),
+        ("runner_rating", streams.latest_rating, streams.read_latest_rating, "STREAM_LATEST_RATING_SQL", "rating_time"),
+    ],
+    ids=["balances", "hourly", "lines", "rating"],
+)
+def test_compaction_keeps_answers(spark, scratch, name, start, read, sql, late):
+    def every_two(src, table, ckpt):
+        return start(src, table, ckpt, compact_every=2)
+
+    table = _run_waves(spark, scratch, name, every_two, late)
+    folder = os.path.join(table, "lines") if start is streams.order_lines else table
+    assert any(n.startswith("snapshot-") for n in os.listdir(folder))
+    assert_same(read(spark, table), _src_dir(scratch), getattr(stream_jobs, sql))

@@ -15,6 +15,10 @@ Tables are plain Parquet folders on shared storage. Two layouts are used:
 * **Change tables** (``append_changes``) are append tables of keyed rows from a
   streaming aggregation; ``read_latest`` keeps the newest row per key.
 
+A long-running stream leaves one folder per batch; ``compact`` folds them into
+a snapshot folder that readers start from, so reads stay proportional to the
+data rather than to the number of batches.
+
 Output folders live under the session's ``spark.checkpoint.dir``, the shared
 folder a cluster names for reliable state.
 """
@@ -24,6 +28,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,16 +160,45 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
 
 
+_BATCH = re.compile(r"^(batch|snapshot)-(\d{12})$")
+
+
+def _committed(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """Newest complete snapshot id (-1 if none) and the complete batch ids after it."""
+    found = [(m.group(1), int(m.group(2)), n) for n in _children(spark, path) if (m := _BATCH.match(n))]
+    done = [(kind, bid) for kind, bid, n in found if _complete(spark, f"{path}/{n}")]
+    snapshot = max((bid for kind, bid in done if kind == "snapshot"), default=-1)
+    return snapshot, sorted(bid for kind, bid in done if kind == "batch" and bid > snapshot)
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches of an append table as one DataFrame."""
-    batches = [
-        f"{path}/{name}"
-        for name in sorted(_children(spark, path))
-        if name.startswith("batch-") and _complete(spark, f"{path}/{name}")
+    """All committed rows of an append table: the newest snapshot plus later batches."""
+    snapshot, batches = _committed(spark, path)
+    folders = ([f"{path}/snapshot-{snapshot:012d}"] if snapshot >= 0 else []) + [
+        f"{path}/batch-{bid:012d}" for bid in batches
     ]
-    if not batches:
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*batches)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def compact(
+    spark: SparkSession, path: str, schema: StructType, fold: Callable[[DataFrame], DataFrame] | None = None
+) -> int:
+    """Fold an append table into ``snapshot-<last batch id>`` so later reads skip the old batches.
+
+    ``fold`` reduces the rows (newest row per key, sums per key, ...) and must
+    return them in ``schema``; without it the rows are copied into fewer files.
+    Nothing is deleted: old batch folders stay until the owner removes them.
+    Returns the snapshot's batch id, or -1 when there was nothing to fold.
+    """
+    snapshot, batches = _committed(spark, path)
+    if not batches:
+        return snapshot
+    rows = read_appended(spark, path, schema)
+    folded = fold(rows) if fold else rows
+    folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{path}/snapshot-{batches[-1]:012d}")
+    return batches[-1]
 
 
 def append_changes(df: DataFrame, path: str, batch_id: int) -> None:
@@ -177,8 +211,17 @@ def append_changes(df: DataFrame, path: str, batch_id: int) -> None:
     append_batch(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), path, batch_id)
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("_batch", LongType())])
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """The newest row per key of a change table written by ``append_changes``."""
-    full = StructType(list(schema.fields) + [StructField("_batch", LongType())])
-    changes = read_appended(spark, path, full)
+    changes = read_appended(spark, path, _with_batch(schema))
     return latest_per_key(changes, keys, ["_batch"]).select(*schema.fieldNames())
+
+
+def compact_changes(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> int:
+    """Fold a change table to its newest row per key (see ``compact``)."""
+    full = _with_batch(schema)
+    return compact(spark, path, full, lambda rows: latest_per_key(rows, keys, ["_batch"]))

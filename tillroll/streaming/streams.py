@@ -30,6 +30,7 @@ from tillroll.functions import text
 from tillroll.plans import delivery
 from tillroll.plans.ledger import signed_amount
 from tillroll.sources import append_batch, append_changes, read_appended, read_latest
+from tillroll.sources.sinks import compact, compact_changes
 
 BALANCE_SCHEMA = StructType(
     [
@@ -73,6 +74,11 @@ LINE_SCHEMA = StructType(
 )
 
 
+def _due(batch_id: int, compact_every: int | None) -> bool:
+    """True after every ``compact_every``-th batch."""
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+
+
 def _start(
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -93,14 +99,30 @@ def _start(
 # ---------------------------------------------------------------- ledger
 
 
-def ledger_balances(txns: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running balance, transaction count and last date per customer."""
+def _changes_writer(table: str, keys: list[str], schema: StructType, compact_every: int | None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, table, batch_id)
+        if _due(batch_id, compact_every):
+            compact_changes(batch.sparkSession, table, keys, schema)
+
+    return write
+
+
+def ledger_balances(
+    txns: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = None
+) -> StreamingQuery:
+    """Running balance, transaction count and last date per customer.
+
+    With ``compact_every`` the change table is folded to one row per customer
+    after every that many batches.
+    """
     state = txns.groupBy("customer_id").agg(
         F.sum(signed_amount()).cast("bigint").alias("balance"),
         F.count(F.lit(1)).alias("txn_cnt"),
         F.max("txn_date").alias("last_txn_date"),
     )
-    return _start(state, lambda df, bid: append_changes(df, table, bid), checkpoint, "update", trigger)
+    write = _changes_writer(table, ["customer_id"], BALANCE_SCHEMA, compact_every)
+    return _start(state, write, checkpoint, "update", trigger)
 
 
 def read_ledger_balances(spark: SparkSession, table: str) -> DataFrame:
@@ -111,8 +133,14 @@ def read_ledger_balances(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- ordered pizzas
 
 
-def order_lines(orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Clean arriving pizzas and append them to ``table/lines`` (bad rows to ``table/quarantine``)."""
+def order_lines(
+    orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = None
+) -> StreamingQuery:
+    """Clean arriving pizzas and append them to ``table/lines`` (bad rows to ``table/quarantine``).
+
+    With ``compact_every`` the small per-batch files of the lines table are
+    copied into one snapshot after every that many batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -120,6 +148,8 @@ def order_lines(orders: DataFrame, table: str, checkpoint: str, trigger: dict |
         append_batch(lines, f"{table}/lines", batch_id)
         append_batch(quarantine, f"{table}/quarantine", batch_id)
         batch.unpersist()
+        if _due(batch_id, compact_every):
+            compact(batch.sparkSession, f"{table}/lines", LINE_SCHEMA)
 
     return _start(orders, write, checkpoint, "append", trigger)
 
@@ -129,25 +159,33 @@ def read_order_lines(spark: SparkSession, table: str) -> DataFrame:
     return read_appended(spark, f"{table}/lines", LINE_SCHEMA)
 
 
-def hourly_orders(orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append per-batch pizza counts per (hour of order_time, order)."""
+def _fold_hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "order_id").agg(F.sum("cnt").alias("cnt"))
+
+
+def hourly_orders(
+    orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = None
+) -> StreamingQuery:
+    """Append per-batch pizza counts per (hour of order_time, order).
+
+    With ``compact_every`` the partial counts are summed into one snapshot
+    after every that many batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(
             F.date_trunc("hour", "order_time").alias("window_start"), "order_id"
         ).agg(F.count(F.lit(1)).alias("cnt"))
         append_batch(partial, table, batch_id)
+        if _due(batch_id, compact_every):
+            compact(batch.sparkSession, table, HOURLY_PARTIAL_SCHEMA, _fold_hourly)
 
     return _start(orders, write, checkpoint, "append", trigger)
 
 
 def read_hourly_orders(spark: SparkSession, table: str) -> DataFrame:
     """``window_start, pizza_cnt, order_cnt`` folded from all committed batches."""
-    per_order = (
-        read_appended(spark, table, HOURLY_PARTIAL_SCHEMA)
-        .groupBy("window_start", "order_id")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
+    per_order = _fold_hourly(read_appended(spark, table, HOURLY_PARTIAL_SCHEMA))
     return per_order.groupBy("window_start").agg(
         F.sum("cnt").cast("bigint").alias("pizza_cnt"), F.count(F.lit(1)).alias("order_cnt")
     )
@@ -156,12 +194,15 @@ def read_hourly_orders(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings and couriers
 
 
-def latest_rating(ratings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def latest_rating(
+    ratings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, compact_every: int | None = None
+) -> StreamingQuery:
     """The newest valid rating per order; an older rating arriving late never wins."""
     valid, _ = delivery.ratings(ratings)
     best = valid.groupBy("order_id").agg(F.max(F.struct("rating_time", "rating_id", "rating")).alias("b"))
     state = best.select("order_id", "b.rating_id", "b.rating", "b.rating_time")
-    return _start(state, lambda df, bid: append_changes(df, table, bid), checkpoint, "update", trigger)
+    write = _changes_writer(table, ["order_id"], LATEST_RATING_SCHEMA, compact_every)
+    return _start(state, write, checkpoint, "update", trigger)
 
 
 def read_latest_rating(spark: SparkSession, table: str) -> DataFrame:
@@ -169,7 +210,13 @@ def read_latest_rating(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, ["order_id"], LATEST_RATING_SCHEMA)
 
 
-def delivery_status(runner_orders: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def delivery_status(
+    runner_orders: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
     """Delivered and cancelled order counts per runner; a re-exported order counts once."""
     cancelled = text.clean_text(F.col("cancellation")).isNotNull()
     state = (
@@ -177,7 +224,8 @@ def delivery_status(runner_orders: DataFrame, table: str, checkpoint: str, trigg
         .groupBy("runner_id")
         .agg(F.count_if(~cancelled).alias("delivered_cnt"), F.count_if(cancelled).alias("cancelled_cnt"))
     )
-    return _start(state, lambda df, bid: append_changes(df, table, bid), checkpoint, "update", trigger)
+    write = _changes_writer(table, ["runner_id"], RUNNER_STATUS_SCHEMA, compact_every)
+    return _start(state, write, checkpoint, "update", trigger)
 
 
 def read_delivery_status(spark: SparkSession, table: str) -> DataFrame:
