@@ -270,3 +270,10 @@ def test_empty_inputs_give_empty_or_null_results(spark, plans):
     assert allocations.avg_stay(nodes).first().days_avg is None
     log = subscriptions.change_log(spark.createDataFrame([], "customer_id long, plan_id int, start_date date"), plans)
     assert billing.revenue_growth(log).count() == 0
+
+
+def test_journey_for_a_sample_of_customers(spark, plans):
+    rows = [(1, 0, D(2020, 1, 1)), (1, 4, D(2020, 1, 8)), (2, 0, D(2020, 2, 1)), (3, 0, D(2020, 3, 1))]
+    log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
+    got = _rows(subscriptions.journey(log, customer_ids=[1, 3]), "customer_id", "plan_name", "date_diff")
+    assert got == [(1, "churn", 7), (1, "trial", None), (3, "trial", None)]

@@ -61,8 +61,14 @@ def _year_range(year: int) -> Column:
     return (d >= F.lit(dt.date(year, 1, 1))) & (d < F.lit(dt.date(year + 1, 1, 1)))
 
 
-def journey(log: DataFrame) -> DataFrame:
-    """Every row with ``date_diff``, days since the customer's previous row."""
+def journey(log: DataFrame, customer_ids: list[int] | None = None) -> DataFrame:
+    """Every row with ``date_diff``, days since the customer's previous row.
+
+    ``customer_ids`` restricts the history to a sample of customers; the filter
+    reaches the scan, so only their rows are read.
+    """
+    if customer_ids is not None:
+        log = log.where(F.col("customer_id").isin(*customer_ids))
     prev = F.lag("start_date").over(customer_order())
     return log.select(
         "customer_id", "plan_id", "plan_name", "start_date", F.datediff("start_date", prev).alias("date_diff")
