@@ -97,6 +97,11 @@ def billing_payments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(billing.year_payments(_log(spark, data_dir)), new_location(spark, "payments"))
 
 
+def billing_payments_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report year's payments with renewals anchored to the start day (31 Jan, 29 Feb, 31 Mar)."""
+    return billing.year_payments(_log(spark, data_dir), anchored=True)
+
+
 def payments_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers the report year's payments 1, 2, ... by date, customer and order."""
     keyed = gap_free_key(
@@ -178,6 +183,21 @@ raw_paid AS (
   FROM k WHERE plan_name LIKE '%monthly%'),
 {_credit('raw_paid')}"""
 
+_YEAR_PAYMENTS_ANCHORED = f"""
+{_LOG},
+k AS (SELECT *, lead(start_date) OVER {_W} AS nxt FROM log
+      WHERE plan_name IS DISTINCT FROM 'trial' AND start_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'),
+raw_paid AS (
+  SELECT customer_id, plan_id, plan_name, price, start_date AS payment_date FROM k WHERE plan_name LIKE '%annual%'
+  UNION ALL
+  SELECT customer_id, plan_id, plan_name, price, payment_date FROM (
+    SELECT customer_id, plan_id, plan_name, price,
+           CAST(start_date + to_months(CAST(unnest(range(0, 13)) AS INTEGER)) AS DATE) AS payment_date,
+           COALESCE(nxt - 1, DATE '2020-12-31') AS stop
+    FROM k WHERE plan_name LIKE '%monthly%') x
+  WHERE payment_date <= stop),
+{_credit('raw_paid')}"""
+
 _ALL_PAYMENTS = f"""
 {_LOG},
 mx AS (SELECT MAX(start_date) AS m FROM log),
@@ -325,6 +345,8 @@ SELECT customer_id, plan_id, plan_name, start_date FROM m WHERE rn = 1
 
 BILLING_PAYMENTS_TABLE_SQL = f"WITH {_YEAR_PAYMENTS} SELECT * FROM paid"
 
+BILLING_PAYMENTS_ANCHORED_SQL = f"WITH {_YEAR_PAYMENTS_ANCHORED} SELECT * FROM paid"
+
 PAYMENTS_SURROGATE_KEY_SQL = f"""
 WITH {_YEAR_PAYMENTS}
 SELECT row_number() OVER (ORDER BY payment_date, customer_id, payment_order) AS payment_id,
