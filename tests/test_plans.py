@@ -1,4 +1,4 @@
-"""Physical plans stay JVM-side, avoid Cartesian products, prune and push down."""
+"""Physical plans stay JVM-side, avoid Cartesian products and nested-loop joins, prune and push down."""
 
 import importlib
 import inspect
@@ -39,7 +39,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", list(_jobs()))
 def test_no_python_and_no_cartesian(spark, job):
     plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct", "NestedLoopJoin"):
         assert bad not in plan
 
 

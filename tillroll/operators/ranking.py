@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 def keep_global_max(df: DataFrame, value: str) -> DataFrame:
     """Rows whose ``value`` equals the maximum over all rows; ties are all kept.
 
-    The maximum is a one-row aggregate joined back by broadcast, so no window
-    funnels the rows through a single partition.
+    The maximum is a scalar subquery computed once with a partial aggregate, so
+    no window funnels the rows through a single partition.
     """
-    top = df.agg(F.max(value).alias("_top"))
-    return df.join(F.broadcast(top), F.col(value) == F.col("_top")).drop("_top")
+    return df.where(F.col(value) == df.agg(F.max(value)).scalar())
 
 
 def keep_group_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -57,6 +57,6 @@ def frequent_items(df: DataFrame, item: str, support: float, error: float) -> Da
     schema = StructType([StructField("item", LongType()), StructField("cnt", LongType())])
     parts = df.select(F.col(item).cast("bigint").alias(item)).mapInPandas(_summaries(k, item), schema)
     summed = parts.groupBy("item").agg(F.sum("cnt").alias("est_cnt"))
-    total = summed.where(F.col("item").isNull()).select(F.col("est_cnt").alias("_n"))
-    found = summed.where(F.col("item").isNotNull()).crossJoin(F.broadcast(total))
-    return found.where(F.col("est_cnt") >= F.lit(support - error) * F.col("_n")).select("item", "est_cnt")
+    total = summed.where(F.col("item").isNull()).agg(F.sum("est_cnt")).scalar()
+    found = summed.where(F.col("item").isNotNull())
+    return found.where(F.col("est_cnt") >= F.lit(support - error) * total).select("item", "est_cnt")

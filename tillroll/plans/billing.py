@@ -100,10 +100,10 @@ def all_payments(log: DataFrame) -> DataFrame:
     Churn rows stay visible to ``lead`` so they end the plan before them; annual
     plans renew every twelve months.
     """
-    last_day = log.agg(F.max("start_date").alias("_last"))
-    rows = log.where(~is_plan(TRIAL)).crossJoin(F.broadcast(last_day))
+    last_day = log.agg(F.max("start_date")).scalar()
+    rows = log.where(~is_plan(TRIAL))
     rows = rows.withColumn(
-        "stop", F.coalesce(F.date_sub(F.lead("start_date").over(customer_order()), 1), F.col("_last"))
+        "stop", F.coalesce(F.date_sub(F.lead("start_date").over(customer_order()), 1), last_day)
     )
     stop = F.col("stop")
     dates = F.when(

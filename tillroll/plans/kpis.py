@@ -119,21 +119,19 @@ def cohort_retention(log: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) ->
     """
     w = customer_order()
     whole = Window.partitionBy("customer_id")
-    last_day = log.agg(F.max("start_date").alias("_last"))
+    last_day = log.agg(F.max("start_date")).scalar()
     rows = log.select(
         "plan_name",
         "start_date",
         F.lead("start_date").over(w).alias("next_start"),
         F.min(F.when(is_plan(TRIAL), F.col("start_date"))).over(whole).alias("signup"),
     ).where(F.col("signup").isNotNull())
-    probes = rows.crossJoin(F.broadcast(last_day)).select(
-        "*", F.explode(F.array(*[F.lit(d) for d in days])).alias("day")
-    )
+    probes = rows.select("*", F.explode(F.array(*[F.lit(d) for d in days])).alias("day"))
     target = F.date_add("signup", F.col("day"))
     holding = probes.where(
         (F.col("start_date") <= target)
         & (F.col("next_start").isNull() | (target < F.col("next_start")))
-        & (target <= F.col("_last"))
+        & (target <= last_day)
     )
     return holding.groupBy(_month(F.col("signup")).alias("cohort"), F.col("day").cast("int").alias("day")).agg(
         F.count(F.lit(1)).alias("eligible"),

@@ -52,7 +52,7 @@ def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: in
     ).where(F.col("signup").isNotNull())
     cutoff = F.date_add("signup", observe_days)
     early = F.col("start_date") <= cutoff
-    last_day = log.agg(F.max("start_date").alias("_last"))
+    last_day = log.agg(F.max("start_date")).scalar()
     per = rows.groupBy("customer_id", "signup").agg(
         F.count_if(early).alias("changes_early"),
         F.max(F.when(early, F.struct("pos", "plan_id")))["plan_id"].alias("plan_at_cutoff"),
@@ -61,8 +61,8 @@ def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: in
         F.min(F.when(is_plan(CHURN) & (F.col("start_date") >= F.col("signup")),
                      F.datediff("start_date", "signup"))).alias("days_to_churn"),
     )
-    scored = per.crossJoin(F.broadcast(last_day))
-    known = F.date_add("signup", horizon) <= F.col("_last")
+    scored = per
+    known = F.date_add("signup", horizon) <= last_day
     churned = F.col("days_to_churn").isNotNull() & (F.col("days_to_churn") <= horizon)
     return scored.select(
         "customer_id",

@@ -132,8 +132,9 @@ def churn_after_trial(log: DataFrame, trial_days: int = TRIAL_DAYS, digits: int
 
 
 def _with_totals(counts: DataFrame, count: str, out: str) -> DataFrame:
-    total = counts.agg(F.sum(count).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(out, pct(F.col(count), F.col("_total"), 1)).drop("_total")
+    """Add ``out``, each row's share of the column total, as a scalar subquery."""
+    total = counts.agg(F.sum(count)).scalar()
+    return counts.withColumn(out, pct(F.col(count), total, 1))
 
 
 def post_trial_plans(log: DataFrame) -> DataFrame:
