@@ -19,26 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def _reduce(summary: pd.Series, k: int) -> pd.Series:
-    if len(summary) <= k:
-        return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
+def _summaries(k: int, item: str):
+    """The per-partition summary function.
+
+    Everything it uses is defined inside it, so Spark ships it to the Python
+    workers by value; they need pandas, not this package.
+    """
 
+    def reduce_to_k(summary: pd.Series) -> pd.Series:
+        if len(summary) <= k:
+            return summary
+        cut = summary.nlargest(k + 1).iloc[-1]
+        summary = summary - cut
+        return summary[summary > 0]
 
-def _summaries(k: int, item: str):
     def run(batches):
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
             values = batch[item].dropna()
-            rows += len(values)
-            summary = _reduce(summary.add(values.value_counts(), fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"item": summary.index.astype("int64"), "cnt": summary.values.astype("int64")})
-        # One extra row per partition carries its row count, marked by a NULL item.
-        total = pd.DataFrame({"item": pd.array([None], dtype="Int64"), "cnt": [rows]})
-        yield pd.concat([out.astype({"item": "Int64"}), total], ignore_index=True)
+            summary = reduce_to_k(summary.add(values.value_counts(), fill_value=0).astype("int64"))
+        yield pd.DataFrame({"item": summary.index.astype("int64"), "cnt": summary.values.astype("int64")})
 
     return run
 
@@ -55,8 +55,8 @@ def frequent_items(df: DataFrame, item: str, support: float, error: float) -> Da
         raise ValueError("need 0 < error < support <= 1")
     k = math.ceil(1 / error)
     schema = StructType([StructField("item", LongType()), StructField("cnt", LongType())])
-    parts = df.select(F.col(item).cast("bigint").alias(item)).mapInPandas(_summaries(k, item), schema)
-    summed = parts.groupBy("item").agg(F.sum("cnt").alias("est_cnt"))
-    total = summed.where(F.col("item").isNull()).agg(F.sum("est_cnt")).scalar()
-    found = summed.where(F.col("item").isNotNull())
-    return found.where(F.col("est_cnt") >= F.lit(support - error) * total).select("item", "est_cnt")
+    values = df.select(F.col(item).cast("bigint").alias(item))
+    summed = values.mapInPandas(_summaries(k, item), schema).groupBy("item").agg(F.sum("cnt").alias("est_cnt"))
+    # The non-NULL row count comes from a plain count, not from the summaries.
+    total = values.agg(F.count(item)).scalar()
+    return summed.where(F.col("est_cnt") >= F.lit(support - error) * total).select("item", "est_cnt")
