@@ -94,6 +94,11 @@ def ledger_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.monthly_active(_txns(spark, data_dir))
 
 
+def ledger_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, amount and distinct customers per month and transaction type."""
+    return ledger.monthly_flows(_txns(spark, data_dir))
+
+
 def ledger_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the month-end balance table, one folder per month, and returns it."""
     return store_balances(_txns(spark, data_dir), new_location(spark, "balances"))
@@ -224,6 +229,12 @@ WITH m AS (SELECT strftime(txn_date, '%Y-%m') AS mth, customer_id,
 SELECT mth, COUNT(*) AS cus_cnt FROM m WHERE dep > 1 AND (pur >= 1 OR wd >= 1) GROUP BY mth
 """
 
+LEDGER_MONTHLY_FLOWS_SQL = """
+SELECT strftime(txn_date, '%Y-%m') AS mth, txn_type, COUNT(*) AS txn_cnt,
+       CAST(SUM(txn_amount) AS BIGINT) AS total_amount, COUNT(DISTINCT customer_id) AS cus_cnt
+FROM customer_transactions GROUP BY 1, 2
+"""
+
 LEDGER_BALANCE_TABLE_SQL = f"WITH {_BALANCES} SELECT * FROM balances"
 
 LEDGER_BALANCE_GROWTH_SQL = f"""

@@ -46,6 +46,19 @@ def avg_deposits(txns: DataFrame) -> DataFrame:
     )
 
 
+def monthly_flows(txns: DataFrame) -> DataFrame:
+    """``mth, txn_type, txn_cnt, total_amount, cus_cnt``: money moved per month and type.
+
+    Every row counts, repeats included; NULL types form their own group and
+    NULL amounts are skipped in the total.
+    """
+    return txns.groupBy(F.date_format("txn_date", "yyyy-MM").alias("mth"), "txn_type").agg(
+        F.count(F.lit(1)).alias("txn_cnt"),
+        F.sum("txn_amount").cast("bigint").alias("total_amount"),
+        F.count_distinct("customer_id").alias("cus_cnt"),
+    )
+
+
 def monthly_active(txns: DataFrame) -> DataFrame:
     """Customers per month with 2+ deposits and at least one purchase or withdrawal."""
     t = F.col("txn_type")
