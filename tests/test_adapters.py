@@ -11,23 +11,23 @@ from tillroll.sources.adapters import conform, nodes_with_region_names, purchase
 
 def test_sales_and_menu_in_classic_shape(spark):
     sales = spark.createDataFrame(
-        [("A", dt.date(2021, 1, 1), 1), ("A", dt.date(2021, 1, 1), 2), ("B", dt.date(2021, 1, 2), 3)],
+        [("K1", dt.date(2022, 5, 3), 21), ("K1", dt.date(2022, 5, 9), 22), ("K2", dt.date(2022, 5, 4), 22)],
         "customer_id string, order_date date, product_id int",
     )
-    menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)], "product_id int, product_name string, price int")
+    menu = spark.createDataFrame([(21, "pho", 13), (22, "tofu", 6)], "product_id int, product_name string, price int")
     spend = dict(tuple(r) for r in loyalty.total_spend(purchases_from_sales(sales), conform(menu, "menu")).collect())
-    assert spend == {"A": 25, "B": 12}
+    assert spend == {"K1": 19, "K2": 6}
 
 
 def test_recipe_names_and_region_names_are_joined_in(spark):
-    names = spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")], "pizza_id int, pizza_name string")
+    names = spark.createDataFrame([(1, "Rossa"), (2, "Orto")], "pizza_id int, pizza_name string")
     recipes = spark.createDataFrame([(1, "1, 2"), (2, "2")], "pizza_id int, toppings string")
-    toppings = spark.createDataFrame([(1, "Bacon"), (2, "BBQ Sauce")], "topping_id int, topping_name string")
+    toppings = spark.createDataFrame([(1, "Leeks"), (2, "Fennel")], "topping_id int, topping_name string")
     text = dict(
         (r.pizza_name, r.toppings)
         for r in ingredients.standard_recipes(recipes_with_names(names, recipes), toppings).collect()
     )
-    assert text == {"Meatlovers": "BBQ Sauce, Bacon", "Vegetarian": "BBQ Sauce"}
+    assert text == {"Rossa": "Fennel, Leeks", "Orto": "Fennel"}
 
     nodes = spark.createDataFrame(
         [(1, 1, 4, dt.date(2020, 1, 1), dt.date(2020, 1, 5)), (2, 9, 2, dt.date(2020, 1, 1), dt.date(2020, 1, 3))],

@@ -7,8 +7,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.plans import allocations, billing, delivery, ingredients, ledger, loyalty, subscriptions
+from tillroll.plans import allocations, billing, delivery, ingredients, ledger, loyalty, pricing, subscriptions
 
 D = dt.date
 TS = dt.datetime
@@ -17,7 +18,7 @@ TS = dt.datetime
 @pytest.fixture
 def menu(spark):
     return spark.createDataFrame(
-        [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12), (4, "mystery", None)],
+        [(11, "sushi", 8), (12, "gyoza", 5), (13, "mochi", 9), (14, "special", None)],
         "product_id int, product_name string, price int",
     )
 
@@ -25,15 +26,15 @@ def menu(spark):
 @pytest.fixture
 def purchases(spark):
     rows = [
-        ("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2),  # two items on the first day
-        ("A", D(2021, 1, 7), 2),  # on the join date
-        ("A", D(2021, 1, 10), 3), ("A", D(2021, 1, 10), 3),  # identical rows, both count
-        ("A", D(2021, 1, 13), 1),  # day 6 after joining: promo
-        ("A", D(2021, 1, 14), 2),  # day 7: no promo
-        ("B", D(2021, 1, 2), 1), ("B", D(2021, 1, 3), 2), ("B", D(2021, 1, 4), 3),  # three-way favourite
-        ("C", D(2021, 1, 5), 3), ("C", D(2021, 1, 5), 99), ("C", D(2021, 1, 6), 4),  # never joins
-        (None, D(2021, 1, 1), 1),  # walk-in sale
-        ("D", D(2021, 1, 20), 2), ("D", D(2021, 2, 5), 2),  # joins after the cutoff
+        ("K1", D(2021, 1, 4), 13), ("K1", D(2021, 1, 4), 11),  # two items on the first day
+        ("K1", D(2021, 1, 12), 13),  # on the join date
+        ("K1", D(2021, 1, 16), 12), ("K1", D(2021, 1, 16), 12),  # identical rows, both count
+        ("K1", D(2021, 1, 18), 11),  # day 6 after joining: promo
+        ("K1", D(2021, 1, 19), 13),  # day 7: no promo
+        ("K2", D(2021, 1, 3), 12), ("K2", D(2021, 1, 5), 13), ("K2", D(2021, 1, 8), 11),  # three-way favourite
+        ("K3", D(2021, 1, 9), 12), ("K3", D(2021, 1, 9), 99), ("K3", D(2021, 1, 10), 14),  # never joins
+        (None, D(2021, 1, 2), 11),  # walk-in sale
+        ("K4", D(2021, 1, 22), 13), ("K4", D(2021, 2, 10), 13),  # joins after the cutoff
     ]
     return spark.createDataFrame(rows, "customer_id string, order_date date, product_id int")
 
@@ -41,7 +42,7 @@ def purchases(spark):
 @pytest.fixture
 def members(spark):
     return spark.createDataFrame(
-        [("A", D(2021, 1, 7)), ("A", D(2021, 1, 9)), ("A", None), ("B", D(2021, 1, 3)), ("D", D(2021, 2, 2))],
+        [("K1", D(2021, 1, 12)), ("K1", D(2021, 1, 15)), ("K1", None), ("K2", D(2021, 1, 5)), ("K4", D(2021, 2, 6))],
         "customer_id string, join_date date",
     )
 
@@ -52,36 +53,38 @@ def _rows(df, *cols):
 
 def test_first_items_and_favourites(purchases, menu):
     assert _rows(loyalty.first_items(purchases, menu), "customer_id", "product_name") == [
-        ("A", "curry"), ("A", "sushi"), ("B", "sushi"), ("C", "ramen"), ("D", "curry")
+        ("K1", "mochi"), ("K1", "sushi"), ("K2", "gyoza"), ("K3", "gyoza"), ("K4", "mochi")
     ]
     fav = _rows(loyalty.favourite_items(purchases, menu), "customer_id", "product_name", "cnt_ord")
-    assert [r for r in fav if r[0] == "B"] == [("B", "curry", 1), ("B", "ramen", 1), ("B", "sushi", 1)]
-    assert [r for r in fav if r[0] == "A"] == [("A", "curry", 3)]
+    assert [r for r in fav if r[0] == "K2"] == [("K2", "gyoza", 1), ("K2", "mochi", 1), ("K2", "sushi", 1)]
+    assert [r for r in fav if r[0] == "K1"] == [("K1", "mochi", 3)]
+    # K1: mochi 3 x 9, gyoza 2 x 5, sushi 2 x 8
+    assert dict(_rows(loyalty.total_spend(purchases, menu), "customer_id", "total_spend"))["K1"] == 53
 
 
 def test_join_day_is_skipped_after_join_and_repeats_kept(purchases, members, menu):
     after = _rows(loyalty.first_after_join(purchases, members, menu), "customer_id", "product_name")
-    assert after == [("A", "ramen"), ("A", "ramen"), ("B", "ramen"), ("D", "curry")]
+    assert after == [("K1", "gyoza"), ("K1", "gyoza"), ("K2", "sushi"), ("K4", "mochi")]
     before = _rows(loyalty.last_before_join(purchases, members, menu), "customer_id", "product_name")
-    assert before == [("A", "curry"), ("A", "sushi"), ("B", "sushi"), ("D", "curry")]
+    assert before == [("K1", "mochi"), ("K1", "sushi"), ("K2", "gyoza"), ("K4", "mochi")]
 
 
 def test_member_flag_and_ranking(purchases, members, menu):
     got = _rows(loyalty.member_ranking(purchases, members, menu), "customer_id", "order_date", "member", "ranking")
-    a = [r for r in got if r[0] == "A"]
-    assert a[0][2:] == ("N", None) and a[2][2:] == ("Y", 1)  # join date itself is a member day
-    assert [r[3] for r in a if r[1] == D(2021, 1, 10)] == [2, 2]
-    assert all(r[2:] == ("N", None) for r in got if r[0] == "C")
+    own = [r for r in got if r[0] == "K1"]
+    assert own[0][2:] == ("N", None) and own[2][2:] == ("Y", 1)  # join date itself is a member day
+    assert [r[3] for r in own if r[1] == D(2021, 1, 16)] == [2, 2]
+    assert all(r[2:] == ("N", None) for r in got if r[0] == "K3")
 
 
 def test_points_skip_unpriced_and_promo_window(purchases, members, menu):
     pts = dict(_rows(loyalty.points(purchases, menu), "customer_id", "total_point"))
-    assert pts["C"] == 120  # ramen only; the unpriced dish adds nothing, the unknown one is ignored
+    assert pts["K3"] == 50  # gyoza only; the unpriced dish adds nothing, the unknown one is ignored
     promo = dict(_rows(loyalty.promo_points(purchases, members, menu), "customer_id", "total_point"))
-    # A: before joining sushi 200 + curry 150; days 0-6 all doubled: 300 + 480 + 200; day 7 curry 150
-    assert promo["A"] == 200 + 150 + 300 + 480 + 200 + 150
-    # D joins after the cutoff: only purchases before joining count
-    assert promo["D"] == 150
+    # K1: before joining mochi 90 + sushi 160; days 0-6 all doubled: 180 + 200 + 160; day 7 mochi 90
+    assert promo["K1"] == 90 + 160 + 180 + 200 + 160 + 90
+    # K4 joins after the cutoff: only purchases before joining count
+    assert promo["K4"] == 90
 
 
 def test_success_rate_truncates_like_integer_division(spark):
@@ -120,11 +123,11 @@ def test_lines_law_and_recipe_error(spark):
 @pytest.fixture
 def catalogue(spark):
     recipes = spark.createDataFrame(
-        [(1, "Meatlovers", "1, 2, 3"), (2, "Veggie", "3,4"), (3, "Secret", None)],
+        [(1, "Campagna", "1, 2, 3"), (2, "Orto", "3,4"), (3, "Secret", None)],
         "pizza_id int, pizza_name string, toppings string",
     )
     toppings = spark.createDataFrame(
-        [(1, "bacon"), (2, "BBQ Sauce"), (3, "Cheese"), (4, "onions"), (5, "Anchovies")],
+        [(1, "fennel"), (2, "Gouda"), (3, "Leeks"), (4, "rocket"), (5, "Dates")],
         "topping_id int, topping_name string",
     )
     return recipes, toppings
@@ -148,25 +151,25 @@ def test_ingredient_lists_labels_and_usage(spark, catalogue):
     ])
     lists = dict(_rows(ingredients.item_ingredients(lines, recipes, toppings), "order_id", "order_ingredients"))
     assert lists == {
-        0: "Meatlovers: 2xbacon, BBQ Sauce, Cheese",
-        1: "Meatlovers: Anchovies, bacon, BBQ Sauce, Cheese",
-        4: "Meatlovers: bacon, 2xBBQ Sauce",
+        0: "Campagna: 2xfennel, Gouda, Leeks",
+        1: "Campagna: Dates, fennel, Gouda, Leeks",
+        4: "Campagna: fennel, 2xGouda",
     }
     labels = dict(_rows(ingredients.item_labels(lines, recipes, toppings), "order_id", "order_item"))
-    assert labels[4] == "Meatlovers - Exclude Cheese - Extra BBQ Sauce"
+    assert labels[4] == "Campagna - Exclude Leeks - Extra Gouda"
     assert labels[3] == "Secret"
-    assert labels[0] == "Meatlovers - Extra bacon, bacon"
+    assert labels[0] == "Campagna - Extra fennel, fennel"
     runs = spark.createDataFrame([(i, 1, None) for i in range(5)], "order_id long, runner_id long, cancellation string")
     usage = dict(_rows(ingredients.total_usage(lines, runs, recipes, toppings), "topping_name", "ingredient_cnt"))
-    # bacon: 3 recipes + 2 extras; onions: 1 recipe - 2 exclusions
-    assert usage["bacon"] == 5 and usage["onions"] == -1 and usage["Cheese"] == 2
+    # fennel: 3 recipes + 2 extras; rocket: 1 recipe - 2 exclusions
+    assert usage["fennel"] == 5 and usage["rocket"] == -1 and usage["Leeks"] == 2
 
 
 @pytest.fixture
 def plans(spark):
     return spark.createDataFrame(
-        [(0, "trial", Decimal("0.00")), (1, "basic monthly", Decimal("9.90")), (2, "pro monthly", Decimal("19.90")),
-         (3, "pro annual", Decimal("199.00")), (4, "churn", None)],
+        [(0, "trial", Decimal("0.00")), (1, "basic monthly", Decimal("8.50")), (2, "pro monthly", Decimal("16.00")),
+         (3, "pro annual", Decimal("150.00")), (4, "churn", None)],
         "plan_id int, plan_name string, price decimal(5,2)",
     )
 
@@ -182,10 +185,10 @@ def test_payments_credit_churn_and_same_day_changes(spark, plans):
     log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
     pay = _rows(billing.year_payments(log), "customer_id", "payment_order", "payment_date", "amount", "plan_id")
     by = {c: [(p[2], p[3]) for p in pay if p[0] == c] for c in (1, 2, 3, 4)}
-    assert by[1] == [(D(2020, 1, 8), Decimal("9.90")), (D(2020, 2, 8), Decimal("9.90")), (D(2020, 3, 1), Decimal("189.10"))]
-    assert by[2] == [(D(2020, 1, 8), Decimal("19.90")), (D(2020, 2, 8), Decimal("199.00"))]
-    assert by[3] == [(D(2020, 1, 8), Decimal("9.90")), (D(2020, 2, 8), Decimal("9.90"))]
-    assert by[4] == [(D(2020, 1, 31), Decimal("19.90")), (D(2020, 2, 29), Decimal("19.90")), (D(2020, 3, 29), Decimal("19.90"))]
+    assert by[1] == [(D(2020, 1, 8), Decimal("8.50")), (D(2020, 2, 8), Decimal("8.50")), (D(2020, 3, 1), Decimal("141.50"))]
+    assert by[2] == [(D(2020, 1, 8), Decimal("16.00")), (D(2020, 2, 8), Decimal("150.00"))]
+    assert by[3] == [(D(2020, 1, 8), Decimal("8.50")), (D(2020, 2, 8), Decimal("8.50"))]
+    assert by[4] == [(D(2020, 1, 31), Decimal("16.00")), (D(2020, 2, 29), Decimal("16.00")), (D(2020, 3, 29), Decimal("16.00"))]
 
 
 def test_downgrade_pairs_counted_without_pairs(spark, plans):
@@ -206,10 +209,10 @@ def test_balance_growth_counts_rise_from_zero_and_negative(spark):
 
 
 def test_balances_carry_idle_months_and_reach_last_month(spark):
-    rows = [(1, D(2020, 1, 27), "deposit", 312), (1, D(2020, 3, 5), "purchase", 952), (1, D(2020, 4, 12), None, None)]
+    rows = [(1, D(2020, 2, 10), "deposit", 450), (1, D(2020, 4, 3), "purchase", 700), (1, D(2020, 5, 20), None, None)]
     txns = spark.createDataFrame(rows, "customer_id long, txn_date date, txn_type string, txn_amount int")
     got = _rows(ledger.closing_balances(txns), "end_of_mth", "closing_balance")
-    assert got == [(D(2020, 1, 31), 312), (D(2020, 2, 29), 312), (D(2020, 3, 31), -640), (D(2020, 4, 30), -640)]
+    assert got == [(D(2020, 2, 29), 450), (D(2020, 3, 31), 450), (D(2020, 4, 30), -250), (D(2020, 5, 31), -250)]
 
 
 def test_avg_stay_merges_same_node_runs_and_drops_open(spark):
@@ -226,7 +229,7 @@ def test_payment_options_anchor_and_credit_every_upgrade(spark, plans):
     anchored = _rows(billing.year_payments(log, anchored=True), "payment_date", "amount")
     assert [d for d, _ in anchored][:4] == [D(2020, 1, 31), D(2020, 2, 29), D(2020, 3, 31), D(2020, 4, 10)]
     every = _rows(billing.year_payments(log, credited_upgrades=("pro monthly", "pro annual")), "payment_date", "amount")
-    assert (D(2020, 4, 10), Decimal("10.00")) in every
+    assert (D(2020, 4, 10), Decimal("7.50")) in every
 
 
 def test_exact_success_rate_reading(spark):
@@ -277,3 +280,77 @@ def test_journey_for_a_sample_of_customers(spark, plans):
     log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
     got = _rows(subscriptions.journey(log, customer_ids=[1, 3]), "customer_id", "plan_name", "date_diff")
     assert got == [(1, "churn", 7), (1, "trial", None), (3, "trial", None)]
+
+
+@pytest.fixture
+def deliveries(spark):
+    rows = [
+        (1, 7, TS(2021, 1, 1, 10, 20), 4.0, 10, None),
+        (2, 7, TS(2021, 1, 1, 12, 5), 9999999999999.5, 20, None),
+        (3, 7, None, None, None, "  Kitchen closed"),
+        (4, 8, None, None, None, "KITCHEN fire"),
+        (5, 8, None, None, None, "Customer\tleft"),
+    ]
+    return spark.createDataFrame(
+        rows, "order_id long, runner_id long, pickup_time timestamp_ntz, distance double, duration int, cancellation string"
+    )
+
+
+def test_pickup_counts_each_order_time_once(spark, deliveries):
+    # Order 1 has two order times, 20 and 10 minutes before pickup, and two pizzas at the first one.
+    rows = [(1, TS(2021, 1, 1, 10, 0)), (1, TS(2021, 1, 1, 10, 0)), (1, TS(2021, 1, 1, 10, 10)), (2, TS(2021, 1, 1, 12, 2))]
+    lines = spark.createDataFrame(rows, "order_id long, order_time timestamp_ntz")
+    assert delivery.avg_pickup(lines, deliveries).first().avg_pickup_time == (20 + 10 + 3) / 3
+
+
+def test_long_distances_neither_fail_nor_lose_digits(spark, deliveries):
+    lines = _lines(spark, [(1, None, None)] * 3).withColumn("order_id", F.col("order_id") + 1)
+    assert delivery.avg_distance(lines, deliveries).first().avg_distance == (4.0 + 9999999999999.5) / 2
+
+
+def test_revenue_counts_extras_in_either_sql_mode(spark, deliveries):
+    recipes = spark.createDataFrame([(1, "Rossa", "1"), (2, "Orto", "2")], "pizza_id int, pizza_name string, toppings string")
+    lines = _lines(spark, [(2, None, [1]), (1, None, None), (1, [1], [2, 2]), (1, None, None)])  # orders 0 to 3; 0 has no delivery, 3 was cancelled
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            got = pricing.revenue_with_extras(lines, deliveries, recipes, prices={"Rossa": 7}, fee=2).first().total_sales
+            assert got == 7 + 7 + 2 * 2
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert pricing.revenue(lines, deliveries, recipes, prices={"Rossa": 7}).first().total_sales == 14
+    near = deliveries.where("order_id = 1")
+    assert pricing.net_revenue(lines, near, recipes, prices={"Rossa": 7}, per_km=0.5).first().total_revenue == 7 - 4 * 0.5
+
+
+def test_cancellations_by_first_word(deliveries):
+    got = _rows(delivery.cancellations(deliveries), "runner_id", "cancelled_by", "cancelled_cnt")
+    assert got == [(7, "kitchen", 1), (8, "customer", 1), (8, "kitchen", 1)]
+
+
+def test_topping_swaps_pair_by_position(spark, catalogue):
+    lines = _lines(spark, [(1, [1, 2, 1], [4, 4]), (1, [1], [4, 9]), (1, [1], None), (2, None, [2])])
+    got = _rows(ingredients.topping_swaps(lines, catalogue[1]), "removed_id", "added_id", "removed_name", "added_name", "swap_cnt")
+    assert got == [(1, 4, "fennel", "rocket", 2), (2, 4, "Gouda", "rocket", 1)]
+
+
+def test_order_sources_flag_each_system(spark):
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "order_id long")
+    got = _rows(delivery.order_sources(ids(1, 1, 2), ids(2, 3), ids(3, 4)), "order_id", "in_orders", "in_deliveries", "in_ratings")
+    assert got == [(1, True, False, False), (2, True, True, False), (3, False, True, True), (4, False, False, True)]
+
+
+def test_parse_report_has_four_rows_for_an_empty_table(spark):
+    raw = spark.createDataFrame([], "order_id long, runner_id long, pickup_time string, distance string, duration string, cancellation string")
+    got = _rows(delivery.parse_report(raw), "column_name", "missing_cnt", "ok_cnt", "bad_cnt")
+    assert got == [(name, 0, 0, 0) for name in ("cancellation", "distance", "duration", "pickup_time")]
+
+
+def test_revenue_growth_compares_with_the_previous_month_present(spark, plans):
+    # One monthly payer at 8.50 in January and February, another at 16.00 from February on; both stop.
+    rows = [(1, 1, D(2020, 1, 10)), (1, 4, D(2020, 3, 1)), (2, 2, D(2020, 2, 5)), (2, 4, D(2020, 2, 20))]
+    log = subscriptions.change_log(spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date"), plans)
+    got = [tuple(r)[1:] for r in sorted(billing.revenue_growth(log).collect())]
+    assert got[0][0] == Decimal("8.50") and got[1][0] == Decimal("24.50") and len(got) == 2
+    assert float(got[1][-1]) == pytest.approx(188.24, abs=0.01)

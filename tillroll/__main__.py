@@ -30,7 +30,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 inspect.isfunction(fn)
                 and fn.__module__ == module.__name__
                 and not name.startswith("_")
-                and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+                and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
             ):
                 found[name] = fn
     return found

@@ -99,9 +99,9 @@ def ledger_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.monthly_flows(_txns(spark, data_dir))
 
 
-def ledger_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the month-end balance table, one folder per month, and returns it."""
-    return store_balances(_txns(spark, data_dir), new_location(spark, "balances"))
+def ledger_balance_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the month-end balance table at ``table`` (a new one by default), one folder per month, and returns it."""
+    return store_balances(_txns(spark, data_dir), table or new_location(spark, "balances"))
 
 
 def store_balances(customer_transactions: DataFrame, path: str) -> DataFrame:

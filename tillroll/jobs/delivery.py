@@ -89,9 +89,9 @@ def load_ratings(runner_rating: DataFrame, table: str) -> DataFrame:
     return merge_by_key(valid, f"{table}/ratings", ["rating_id"])
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validates ratings and upserts the valid ones into a ratings table by rating id."""
-    return load_ratings(read_table(spark, data_dir, "runner_rating"), new_location(spark, "ratings"))
+def ingest_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Validates ratings and upserts the valid ones by rating id into ``table``, a new one by default."""
+    return load_ratings(read_table(spark, data_dir, "runner_rating"), table or new_location(spark, "ratings"))
 
 
 def upsert_product(
@@ -117,6 +117,21 @@ def quality_delivery_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.parse_report(read_table(spark, data_dir, "runner_orders"))
 
 
+def quality_order_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order known to any system, with a flag for each of orders, courier records and ratings."""
+    return delivery.order_sources(*[read_table(spark, data_dir, n) for n in ("customer_orders", "runner_orders", "runner_rating")])
+
+
+def delivery_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled orders per runner by who cancelled, the first word of the cancellation text."""
+    return delivery.cancellations(_deliveries(spark, data_dir))
+
+
+def ingredients_topping_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers take one topping in place of another, over all ordered pizzas."""
+    return ingredients.topping_swaps(_lines(spark, data_dir), read_table(spark, data_dir, "pizza_toppings"))
+
+
 def quality_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose ids do not resolve, per reference between delivery tables."""
     names = ["customer_orders", "runner_orders", "runner_rating", "pizza_recipes", "runners"]
@@ -498,19 +513,19 @@ FROM runners WHERE registration_date IS NOT NULL GROUP BY 1
 DELIVERY_AVG_PICKUP_SQL = f"""
 WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
-FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL
+FROM (SELECT DISTINCT order_id, order_time FROM lines) h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL
 """
 
 DELIVERY_AVG_PICKUP_BY_RUNNER_SQL = f"""
 WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT d.runner_id, AVG(date_part('minute', d.pickup_time - h.order_time)) AS avg_pickup_time
-FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
+FROM (SELECT DISTINCT order_id, order_time FROM lines) h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
 """
 
 DELIVERY_AVG_WAIT_MINUTES_SQL = f"""
 WITH {LINES_CTE}, {DELIVERIES_CTE}, {HEADS_CTE}
 SELECT d.runner_id, AVG(date_sub('minute', h.order_time, d.pickup_time)) AS avg_pickup_time
-FROM heads h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
+FROM (SELECT DISTINCT order_id, order_time FROM lines) h JOIN deliveries d USING (order_id) WHERE d.pickup_time IS NOT NULL GROUP BY d.runner_id
 """
 
 DELIVERY_PREP_BY_BASKET_SQL = f"""
@@ -670,3 +685,25 @@ SELECT CAST(CAST(SUM(s.sales - CAST(d.distance AS DECIMAL(18,6)) * 0.30) AS DECI
          AS total_revenue
 FROM sales s JOIN deliveries d USING (order_id) WHERE d.cancellation IS NULL
 """
+
+QUALITY_ORDER_SOURCES_SQL = """
+WITH known AS (SELECT order_id FROM customer_orders UNION SELECT order_id FROM runner_orders UNION SELECT order_id FROM runner_rating)
+SELECT order_id, order_id IN (SELECT order_id FROM customer_orders) AS in_orders,
+       order_id IN (SELECT order_id FROM runner_orders) AS in_deliveries,
+       order_id IN (SELECT order_id FROM runner_rating) AS in_ratings
+FROM known
+"""
+
+DELIVERY_CANCELLATIONS_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id, lower(regexp_extract(cancellation, '\\S+')) AS cancelled_by, COUNT(*) AS cancelled_cnt
+FROM deliveries WHERE cancellation IS NOT NULL GROUP BY ALL
+"""
+
+INGREDIENTS_TOPPING_SWAPS_SQL = f"""
+WITH {LINES_CTE},
+pairs AS (SELECT exclusions, extras, unnest(range(1, least(len(exclusions), len(extras)) + 1)) AS i FROM lines),
+counts AS (SELECT exclusions[i] AS removed_id, extras[i] AS added_id, COUNT(*) AS swap_cnt FROM pairs GROUP BY ALL)
+SELECT removed_id, added_id, r.topping_name AS removed_name, a.topping_name AS added_name, swap_cnt
+FROM counts LEFT JOIN pizza_toppings r ON r.topping_id = removed_id LEFT JOIN pizza_toppings a ON a.topping_id = added_id
+"""

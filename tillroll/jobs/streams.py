@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over a data folder.
 
-Each job starts its stream with a fresh checkpoint and output folder under the
-session's checkpoint folder, processes every file available, stops, and
-returns the final table. Pointing the same job at the same checkpoint again
-after new files arrive resumes where it stopped.
+Each job processes every file available, stops, and returns the final table.
+``table`` names the folder that holds the job's output and progress: a job run
+again with the same folder resumes where it stopped and reads only new files.
+Without it the job starts afresh under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -24,37 +24,37 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def stream_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_balances(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Running balance per customer kept by a stateful stream over transactions."""
-    where = new_location(spark, "ledger_stream")
+    where = table or new_location(spark, "ledger_stream")
     _run(streams.ledger_balances(stream_table(spark, data_dir, "customer_transactions"), f"{where}/state", f"{where}/checkpoint"))
     return streams.read_ledger_balances(spark, f"{where}/state")
 
 
-def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Ordered pizzas cleaned as they arrive and appended to the lines table."""
-    where = new_location(spark, "lines_stream")
+    where = table or new_location(spark, "lines_stream")
     _run(streams.order_lines(stream_table(spark, data_dir, "customer_orders"), f"{where}/table", f"{where}/checkpoint"))
     return streams.read_order_lines(spark, f"{where}/table")
 
 
-def stream_latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_rating(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Latest valid rating per order from the ratings stream."""
-    where = new_location(spark, "rating_stream")
+    where = table or new_location(spark, "rating_stream")
     _run(streams.latest_rating(stream_table(spark, data_dir, "runner_rating"), f"{where}/state", f"{where}/checkpoint"))
     return streams.read_latest_rating(spark, f"{where}/state")
 
 
-def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_status(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Delivered and cancelled orders per runner from the courier record stream."""
-    where = new_location(spark, "courier_stream")
+    where = table or new_location(spark, "courier_stream")
     _run(streams.delivery_status(stream_table(spark, data_dir, "runner_orders"), f"{where}/state", f"{where}/checkpoint"))
     return streams.read_delivery_status(spark, f"{where}/state")
 
 
-def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_orders(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Pizzas and distinct orders per hour of order time, late rows included."""
-    where = new_location(spark, "hourly_stream")
+    where = table or new_location(spark, "hourly_stream")
     _run(streams.hourly_orders(stream_table(spark, data_dir, "customer_orders"), f"{where}/table", f"{where}/checkpoint"))
     return streams.read_hourly_orders(spark, f"{where}/table")
 

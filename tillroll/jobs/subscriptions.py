@@ -86,9 +86,9 @@ def subs_plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.plan_transitions(_log(spark, data_dir))
 
 
-def subscriptions_current_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges each customer's current plan into a customer state table and returns it."""
-    state = new_location(spark, "customer_plan")
+def subscriptions_current_plan(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merges each customer's current plan into the state table at ``table`` (a new one by default) and returns it."""
+    state = table or new_location(spark, "customer_plan")
     return merge_by_key(subscriptions.current_plan(_log(spark, data_dir)), state, ["customer_id"])
 
 

@@ -21,15 +21,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import text
 from tillroll.functions.dates import minute_field
-from tillroll.functions.numeric import exact_mean
 from tillroll.operators import latest_per_key
 
 # Longest accepted review, in Unicode code points.
 MAX_REVIEW_CHARS = 100
 VALID_RATINGS = (1, 2, 3, 4, 5)
-# A mean of per-order speeds is rounded to this many decimals so that it does
-# not depend on the order in which partitions are summed.
-SPEED_DECIMALS = 10
 # Sign-up weeks count from this anchor in blocks of seven days.
 SIGNUP_ANCHOR = "2021-01-01"
 
@@ -232,10 +228,9 @@ def delivered_by_runner(deliveries_df: DataFrame) -> DataFrame:
 
 def delivered_by_product(lines: DataFrame, deliveries_df: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """``pizza_id, pizza_name, order_cnt``: delivered lines per known product."""
-    per_order = lines.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("cnt"))
-    done = per_order.join(delivered(deliveries_df), "order_id", "left_semi")
-    named = done.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
-    return named.groupBy("pizza_id", "pizza_name").agg(F.sum("cnt").cast("bigint").alias("order_cnt"))
+    done = lines.select("order_id", "pizza_id").join(delivered(deliveries_df), "order_id", "left_semi")
+    counts = done.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("order_cnt"))
+    return counts.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id").select("pizza_id", "pizza_name", "order_cnt")
 
 
 def customer_product_mix(
@@ -315,8 +310,8 @@ def _order_heads(lines: DataFrame) -> DataFrame:
     )
 
 
-def _picked(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
-    """Picked-up orders with ``prep``: the minute field of pickup minus order time
+def _picked(orders: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
+    """Picked-up orders among ``orders`` (order_id, order_time) with ``prep``: the minute field of pickup minus order time
     (75 minutes reads as 15), or with ``elapsed`` the whole minutes between them."""
     picked = deliveries_df.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
     prep = (
@@ -324,12 +319,15 @@ def _picked(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -
         if elapsed
         else minute_field(F.col("pickup_time"), F.col("order_time"))
     )
-    return _order_heads(lines).join(picked, "order_id").withColumn("prep", prep)
+    return orders.join(picked, "order_id").withColumn("prep", prep)
 
 
 def avg_pickup(lines: DataFrame, deliveries_df: DataFrame, by_runner: bool = False, elapsed: bool = False) -> DataFrame:
-    """Mean minutes from order to pickup over all picked-up orders (or per runner)."""
-    picked = _picked(lines, deliveries_df, elapsed)
+    """Mean minutes from order to pickup over all picked-up orders (or per runner).
+
+    An order whose lines carry two order times counts once for each.
+    """
+    picked = _picked(lines.select("order_id", "order_time").distinct(), deliveries_df, elapsed)
     if by_runner:
         return picked.groupBy("runner_id").agg(F.avg("prep").alias("avg_pickup_time"))
     return picked.agg(F.avg("prep").alias("avg_pickup_time"))
@@ -338,7 +336,7 @@ def avg_pickup(lines: DataFrame, deliveries_df: DataFrame, by_runner: bool = Fal
 def prep_by_basket(lines: DataFrame, deliveries_df: DataFrame, elapsed: bool = False) -> DataFrame:
     """``pizza_cnt, avg_pre_time``: mean order-to-pickup minute field by order size."""
     return (
-        _picked(lines, deliveries_df, elapsed)
+        _picked(_order_heads(lines), deliveries_df, elapsed)
         .groupBy("pizza_cnt")
         .agg(F.avg("prep").alias("avg_pre_time"))
     )
@@ -350,7 +348,7 @@ def avg_distance(lines: DataFrame, deliveries_df: DataFrame) -> DataFrame:
     return (
         orders.join(deliveries_df.select("order_id", "distance"), "order_id")
         .groupBy("customer_id")
-        .agg(exact_mean(F.col("distance")).alias("avg_distance"))
+        .agg(F.avg("distance").alias("avg_distance"))
     )
 
 
@@ -380,7 +378,7 @@ def success_rate(deliveries_df: DataFrame, exact: bool = False) -> DataFrame:
     if exact:
         pct = F.round((F.col("n") - F.col("c")) * 100.0 / F.col("n"), 2)
     else:
-        pct = F.lit(100) - (F.col("c") * 100 / F.col("n")).cast("bigint")
+        pct = F.expr("100 - 100 * c div n")
     return counts.select("runner_id", pct.alias("successful_delivery_pct"))
 
 
@@ -412,7 +410,7 @@ def runner_scorecard(runners: DataFrame, deliveries_df: DataFrame, valid_ratings
         .agg(
             F.count_if(done).alias("delivered_cnt"),
             F.count_if(~done).alias("cancelled_cnt"),
-            F.round(F.avg(F.when(done, speed(F.col("distance"), F.col("duration")))), SPEED_DECIMALS).alias("avg_speed"),
+            F.avg(F.when(done, speed(F.col("distance"), F.col("duration")))).alias("avg_speed"),
             F.avg("rating").alias("avg_rating"),
         )
     )
@@ -438,25 +436,40 @@ def parse_report(runner_orders: DataFrame) -> DataFrame:
         ("duration", text.duration_readable(F.col("duration"))),
         ("cancellation", F.lit(True)),
     ]
-    cells = orders.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("column_name"),
-                        text.is_missing(F.col(name)).alias("missing"),
-                        ok.alias("ok"),
-                    )
-                    for name, ok in cols
-                ]
-            )
-        ).alias("c")
-    )
-    return cells.groupBy(F.col("c.column_name").alias("column_name")).agg(
-        F.count_if("c.missing").alias("missing_cnt"),
-        F.count_if(~F.col("c.missing") & F.col("c.ok")).alias("ok_cnt"),
-        F.count_if(~F.col("c.missing") & ~F.col("c.ok")).alias("bad_cnt"),
+    missing = {name: text.is_missing(F.col(name)) for name, _ in cols}
+    counts = orders.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("column_name"),
+                    F.count_if(missing[name]).alias("missing_cnt"),
+                    F.count_if(~missing[name] & ok).alias("ok_cnt"),
+                    F.count_if(~missing[name] & ~ok).alias("bad_cnt"),
+                )
+                for name, ok in cols
+            ]
+        ).alias("counts")
     )
+    return counts.select(F.inline("counts"))
+
+
+def cancellations(deliveries_df: DataFrame) -> DataFrame:
+    """``runner_id, cancelled_by, cancelled_cnt``: cancelled orders by the first word of the reason, in lower case."""
+    reason = F.regexp_replace("cancellation", r"^\s+", "")
+    word = F.lower(F.split_part(F.regexp_replace(reason, r"\s", " "), F.lit(" "), F.lit(1)))
+    cancelled = deliveries_df.where(F.col("cancellation").isNotNull())
+    return cancelled.groupBy("runner_id", word.alias("cancelled_by")).agg(F.count(F.lit(1)).alias("cancelled_cnt"))
+
+
+def order_sources(customer_orders: DataFrame, runner_orders: DataFrame, runner_rating: DataFrame) -> DataFrame:
+    """``order_id, in_orders, in_deliveries, in_ratings``: every order that any system knows, and which ones do."""
+    flags = ["in_orders", "in_deliveries", "in_ratings"]
+    known = [
+        table.select("order_id", *[F.lit(flag == own).alias(flag) for flag in flags]).where(F.col("order_id").isNotNull())
+        for own, table in zip(flags, (customer_orders, runner_orders, runner_rating))
+    ]
+    every = known[0].unionByName(known[1]).unionByName(known[2])
+    return every.groupBy("order_id").agg(*[F.bool_or(flag).alias(flag) for flag in flags])
 
 
 def orphan_report(

@@ -41,8 +41,8 @@ def avg_deposits(txns: DataFrame) -> DataFrame:
         F.sum(F.when(dep, F.col("txn_amount"))).alias("amt"),
     )
     return totals.select(
-        F.try_divide(F.col("n"), F.col("c")).cast("bigint").alias("unique_cnt_avg"),
-        F.try_divide(F.col("amt"), F.col("c")).cast("bigint").alias("total_amount_avg"),
+        F.expr("n div nullif(c, 0)").alias("unique_cnt_avg"),
+        F.expr("amt div nullif(c, 0)").alias("total_amount_avg"),
     )
 
 

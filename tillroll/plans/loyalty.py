@@ -60,9 +60,9 @@ def _repeat(cnt: Column) -> Column:
 def total_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """``customer_id, total_spend``: menu price summed over each purchase row."""
     return (
-        _priced(daily_items(purchases), menu)
+        _priced(purchases.where(F.col("customer_id").isNotNull()), menu)
         .groupBy("customer_id")
-        .agg(F.sum(F.col("price") * F.col("cnt")).cast("bigint").alias("total_spend"))
+        .agg(F.sum("price").cast("bigint").alias("total_spend"))
     )
 
 
@@ -105,10 +105,8 @@ def best_seller(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def favourite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """``customer_id, product_id, product_name, cnt_ord``: each customer's top dish(es)."""
-    known = daily_items(purchases).join(menu.select("product_id", "product_name"), "product_id")
-    counts = known.groupBy("customer_id", "product_id", "product_name").agg(
-        F.sum("cnt").alias("cnt_ord")
-    )
+    known = purchases.where(F.col("customer_id").isNotNull()).join(menu.select("product_id", "product_name"), "product_id")
+    counts = known.groupBy("customer_id", "product_id", "product_name").agg(F.count(F.lit(1)).alias("cnt_ord"))
     return keep_group_max(counts, ["customer_id"], "cnt_ord").select(
         "customer_id", "product_id", "product_name", "cnt_ord"
     )
@@ -164,8 +162,8 @@ def points(
     bonus_factor: int = BONUS_FACTOR,
 ) -> DataFrame:
     """``customer_id, total_point``: price x rate per purchase, bonus dish multiplied."""
-    rows = _priced(daily_items(purchases), menu)
-    pts = F.col("price") * F.lit(rate) * _dish_factor(bonus_dish, bonus_factor) * F.col("cnt")
+    rows = _priced(purchases.where(F.col("customer_id").isNotNull()), menu)
+    pts = F.col("price") * F.lit(rate) * _dish_factor(bonus_dish, bonus_factor)
     return rows.groupBy("customer_id").agg(F.sum(pts).cast("bigint").alias("total_point"))
 
 

@@ -34,12 +34,13 @@ def holdout(key: Column, share: float) -> Column:
 
 
 def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: int = CHURN_HORIZON_DAYS) -> DataFrame:
-    """One row per customer with a trial: early-history features and the churn label.
+    """One row per customer: early-history features and the churn label.
 
-    Features use only changes dated up to ``observe_days`` after sign-up (the end
-    of a standard trial). ``label`` is 1.0 when a churn starts within ``horizon``
-    days of sign-up, 0.0 when not, and NULL when the log ends before the horizon
-    and the outcome is not yet known.
+    Sign-up is the first trial's start, or the first change of a customer without
+    a trial. Features use only changes up to ``observe_days`` after it. ``label``
+    says whether a churn starts later than that and within ``horizon`` days of
+    sign-up. It is NULL for customers who had churned before, whose outcome the
+    features show, and while the log ends before the horizon.
     """
     whole = Window.partitionBy("customer_id")
     rows = log.select(
@@ -47,9 +48,11 @@ def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: in
         "plan_id",
         "plan_name",
         "start_date",
-        F.min(F.when(is_plan(TRIAL), F.col("start_date"))).over(whole).alias("signup"),
+        F.coalesce(
+            F.min(F.when(is_plan(TRIAL), F.col("start_date"))).over(whole), F.min("start_date").over(whole)
+        ).alias("signup"),
         F.row_number().over(customer_order()).alias("pos"),
-    ).where(F.col("signup").isNotNull())
+    )
     cutoff = F.date_add("signup", observe_days)
     early = F.col("start_date") <= cutoff
     last_day = log.agg(F.max("start_date")).scalar()
@@ -63,16 +66,17 @@ def churn_features(log: DataFrame, observe_days: int = OBSERVE_DAYS, horizon: in
     )
     scored = per
     known = F.date_add("signup", horizon) <= last_day
-    churned = F.col("days_to_churn").isNotNull() & (F.col("days_to_churn") <= horizon)
+    churned = F.coalesce(F.col("days_to_churn") <= horizon, F.lit(False))
+    active = F.coalesce(F.col("days_to_churn") > observe_days, F.lit(True))
     return scored.select(
         "customer_id",
         "signup",
-        F.month("signup").cast("double").alias("signup_month"),
-        F.dayofweek("signup").cast("double").alias("signup_weekday"),
+        F.coalesce(F.month("signup"), F.lit(0)).cast("double").alias("signup_month"),
+        F.coalesce(F.dayofweek("signup"), F.lit(0)).cast("double").alias("signup_weekday"),
         F.col("changes_early").cast("double").alias("changes_early"),
         F.coalesce("plan_at_cutoff", F.lit(0)).cast("double").alias("plan_at_cutoff"),
         F.coalesce("days_to_first_change", F.lit(observe_days + 1)).cast("double").alias("days_to_first_change"),
-        F.when(churned, 1.0).when(known, 0.0).alias("label"),
+        F.when(known & active, churned.cast("double")).alias("label"),
     )
 
 
@@ -91,7 +95,7 @@ def churn_model(features: DataFrame, holdout_share: float = 0.0) -> PipelineMode
 
 
 def churn_scores(log: DataFrame, holdout_share: float = 0.0) -> DataFrame:
-    """``customer_id, signup, churn_probability, label, holdout`` for every customer with a trial."""
+    """``customer_id, signup, churn_probability, label, holdout`` for every customer."""
     # Fitting passes over the features several times; a reliable checkpoint
     # computes them once and cuts the lineage back to the raw log.
     storage_root(log.sparkSession)

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numeric import as_exact, exact_sum
 from tillroll.plans.delivery import delivered
 
 # Price per product name; other products are unpriced.
@@ -21,10 +18,9 @@ def _price(prices: dict[str, int]) -> Column:
     return F.try_element_at(table, F.col("pizza_name"))
 
 
-def _delivered_products(lines: DataFrame, deliveries_df: DataFrame, pizza_recipes: DataFrame, *extra: Column) -> DataFrame:
-    """Delivered lines counted per order, product and any ``extra`` columns, with names."""
-    per_order = lines.groupBy("order_id", "pizza_id", *extra).agg(F.count(F.lit(1)).alias("n"))
-    done = per_order.join(delivered(deliveries_df), "order_id", "left_semi")
+def _delivered_products(lines: DataFrame, deliveries_df: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
+    """Delivered lines of known products, with the product's name."""
+    done = lines.join(delivered(deliveries_df), "order_id", "left_semi")
     return done.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
 
 
@@ -33,7 +29,7 @@ def revenue(
 ) -> DataFrame:
     """``total_sales``: fixed prices summed over delivered lines of priced products."""
     rows = _delivered_products(lines, deliveries_df, pizza_recipes)
-    return rows.agg(F.sum(_price(prices) * F.col("n")).cast("bigint").alias("total_sales"))
+    return rows.agg(F.sum(_price(prices)).cast("bigint").alias("total_sales"))
 
 
 def revenue_with_extras(
@@ -44,9 +40,8 @@ def revenue_with_extras(
     fee: int = EXTRA_FEE,
 ) -> DataFrame:
     """Priced delivered lines earn price + fee per extras element; unpriced lines earn nothing."""
-    n_extras = F.coalesce(F.size("extras"), F.lit(0)).alias("n_extras")
-    rows = _delivered_products(lines, deliveries_df, pizza_recipes, n_extras)
-    earned = (_price(prices) + F.lit(fee) * F.col("n_extras")) * F.col("n")
+    rows = _delivered_products(lines, deliveries_df, pizza_recipes)
+    earned = _price(prices) + F.lit(fee) * F.coalesce(F.array_size("extras"), F.lit(0))
     return rows.agg(F.sum(earned).cast("bigint").alias("total_sales"))
 
 
@@ -57,14 +52,9 @@ def net_revenue(
     prices: dict[str, int] = PRICES,
     per_km: float = PAY_PER_KM,
 ) -> DataFrame:
-    """Sum over delivered orders of sales less ``distance * per_km``, paid once per order.
-
-    Summed as exact decimals, so the total does not depend on partitioning.
-    """
-    per_product = lines.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
-    named = per_product.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
-    sales = named.groupBy("order_id").agg(F.sum(_price(prices) * F.col("n")).alias("sales"))
+    """Sum over delivered orders of sales less ``distance * per_km``, paid once per order."""
+    named = lines.join(pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id")
+    sales = named.groupBy("order_id").agg(F.sum(_price(prices)).alias("sales"))
     done = deliveries_df.where(F.col("cancellation").isNull()).select("order_id", "distance")
-    pay = as_exact(F.col("distance")) * F.lit(Decimal(str(per_km)))
-    net = sales.join(done, "order_id").select((F.col("sales") - pay).alias("net"))
-    return net.agg(exact_sum(F.col("net")).alias("total_revenue"))
+    net = F.col("sales") - F.col("distance") * F.lit(per_km)
+    return sales.join(done, "order_id").agg(F.sum(net).alias("total_revenue"))

@@ -63,21 +63,21 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path + "/_SUCCESS")
+    fs, jpath = file_system(spark, path + "/_SUCCESS")
     return bool(fs.exists(jpath))
 
 
@@ -85,12 +85,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Overwrite the table at ``path`` with ``df`` and return the stored rows.
 
     With ``partition_by`` the table is laid out in one folder per value, so
-    readers filtering on those columns skip the other folders. Rows are sorted
+    readers filtering on those columns skip the other folders. Rows are gathered
+    by those columns, large ones over several tasks, so each folder gets few files,
+    and sorted
     by the partition columns inside each task first, so a task keeps one file
     open at a time instead of one per value.
     """
     if partition_by:
-        df.sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -104,7 +106,7 @@ def write_routed(df: DataFrame, path: str, route: str) -> None:
 def read_routed(spark: SparkSession, path: str, route: str, value: str, schema: StructType) -> DataFrame:
     """The table that ``write_routed`` stored for ``route = value`` (empty if no row went there)."""
     folder = f"{path}/{route}={value}"
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = file_system(spark, folder)
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.sinks import file_system
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,13 +30,13 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files.
 
-    The folder is watched and only files named like the table are taken, so new
-    part files dropped next to it (``name*.parquet``) arrive as new micro-batches.
+    Of a table that is a folder, each Parquet file is read once, and files added
+    later arrive as new micro-batches. A table that is a single file is read once.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(data_dir, name)
+    files, location = file_system(spark, path)
+    folder = files.exists(location) and files.getFileStatus(location).isDirectory()
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet" if folder else f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    if os.path.isdir(path):
-        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
-    return reader.parquet(data_dir)
+    return reader.parquet(path if folder else data_dir)
