@@ -134,7 +134,9 @@ def calibrated_threshold(scored: DataFrame) -> float:
     if not good or not bad:
         return 0.0
     gain = lambda t: sum(b.good for b in bins if b.bin >= t) / good + sum(b.bad for b in bins if b.bin < t) / bad
-    return BIN * max([b.bin for b in bins], key=lambda t: (gain(t), -abs(t)))
+    spots = sorted(b.bin for b in bins)
+    middles = [(low + 1 + high) / 2 for low, high in zip(spots, spots[1:])] or [0.0]  # halfway between neighbouring scores
+    return BIN * max(middles, key=lambda t: (gain(t), -abs(t)))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
