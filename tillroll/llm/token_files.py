@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END = 1
-#: Words whose ids a task remembers, and words handed to the tokenizer as one text.
-REMEMBERED, TOGETHER = 1 << 19, 256
-PUNCTUATION = ".,|!?;:"
+#: Words whose ids a Python worker remembers, words handed to the tokenizer as one text, and texts split at a time.
+REMEMBERED, TOGETHER, TEXTS = 1 << 21, 256, 200
+PUNCTUATION = ".,|!?;:*&%#$"
 #: Lengths in bytes of the four numbers under each control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -42,20 +41,22 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.type = np.dtype("<u2" if len(self.ends) <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
 
     def _one_by_one(self, words: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((word, tuple(e.ids)) for word, e in zip(words, encoded))
+        self.known.update((word, np.array(e.ids, self.type).tobytes()) for word, e in zip(words, encoded))
 
     def _together(self, words: list[str]) -> None:
         """Words of letters only: each is one run of tokens that closes with a word-end token."""
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
         for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = e.ids
-            ends = (np.flatnonzero(self.ends[ids]) + 1).tolist() if ids else []
+            ids = np.array(e.ids, self.type)
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
             if len(ends) == len(group):
-                self.known.update((word, tuple(ids[a:b])) for word, a, b in zip(group, [0, *ends], ends))
+                data = ids.tobytes()
+                self.known.update((word, data[a:b]) for word, a, b in zip(group, [0, *ends], ends))
             else:
                 self._one_by_one(group)
 
@@ -77,11 +78,14 @@ class WordTokenizer:
         self._one_by_one(sorted(others.difference(self.known)))
         self.known.update({word: self.known[core] + self.known[tail] for word, (core, tail) in split.items()})
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit numbers; a null text has none."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split) if split else set())
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32) for words in split]
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text in the tokenizer's number type, closed by END; a null text has only that."""
+        end = np.array([END], self.type).tobytes()
+        for at in range(0, len(texts), TEXTS):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at : at + TEXTS]]
+            self.learn(set().union(*split))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words)) + end
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -111,15 +115,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        # A worker process keeps a broadcast's value, so later tasks find the words that earlier ones have encoded.
+        shared_words = spark.sparkContext.broadcast({"definition": file.read()})
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
-        narrow = np.uint16 if len(words.ends) <= 1 << 16 else np.uint32
+        kept = shared_words.value
+        words = kept.get("tokenizer") or WordTokenizer(kept["definition"])
+        kept["tokenizer"] = words
         for batch in batches:
-            ids = [np.append(i, np.uint32(END)).astype(narrow) for i in words.encode(batch.column("text").to_pylist())]
-            columns = [batch.column("doc_id"), pa.array([i.itemsize for i in ids], pa.int32()), pa.array([i.tobytes() for i in ids], pa.binary())]
+            ids = pa.array(words.encode(batch.column("text").to_pylist()), pa.binary())
+            columns = [batch.column("doc_id"), pa.array([words.type.itemsize] * len(ids), pa.int32()), ids]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "width", "ids"])
 
     docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, width int, ids binary").write.option(
