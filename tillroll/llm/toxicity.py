@@ -31,7 +31,7 @@ from tillroll.llm.samples import sampled
 WORD = re.compile(r"\w+")
 BLOCK, HALO = 256, 48
 #: Characters of a stem, and words whose stems a task remembers.
-SHORTEST, LONGEST, REMEMBERED = 4, 8, 1 << 20
+SHORTEST, LONGEST, REMEMBERED = 4, 8, 1 << 18
 #: Least z-value at which a stem counts as toxic, and least number and share of toxic documents that hold it.
 SIGNIFICANT, LEAST_DOCS, LEAST_SHARE = 5.0, 4, 0.05
 
