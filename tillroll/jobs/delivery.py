@@ -702,7 +702,8 @@ FROM deliveries WHERE cancellation IS NOT NULL GROUP BY ALL
 
 INGREDIENTS_TOPPING_SWAPS_SQL = f"""
 WITH {LINES_CTE},
-pairs AS (SELECT exclusions, extras, unnest(range(1, least(len(exclusions), len(extras)) + 1)) AS i FROM lines),
+pairs AS (SELECT exclusions, extras, unnest(range(1, least(len(exclusions), len(extras)) + 1)) AS i
+          FROM lines WHERE exclusions IS NOT NULL AND extras IS NOT NULL),
 counts AS (SELECT exclusions[i] AS removed_id, extras[i] AS added_id, COUNT(*) AS swap_cnt FROM pairs GROUP BY ALL)
 SELECT removed_id, added_id, r.topping_name AS removed_name, a.topping_name AS added_name, swap_cnt
 FROM counts LEFT JOIN pizza_toppings r ON r.topping_id = removed_id LEFT JOIN pizza_toppings a ON a.topping_id = added_id
