@@ -18,15 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 END = 1
 #: Words whose ids a Python worker remembers, words handed to the tokenizer as one text, and texts split at a time.
-REMEMBERED, TOGETHER, TEXTS = 1 << 21, 256, 200
-PUNCTUATION = ".,|!?;:*&%#$"
+REMEMBERED, TOGETHER, TEXTS = 1 << 21, 256, 2000
+#: A letter and the punctuation after it.
+PUNCTUATED = r"(\pL)([.,|!?;:*&%#$])"
 #: Lengths in bytes of the four numbers under each control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -38,6 +41,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # special tokens' names in a text are ordinary text
+        # Lower-case ASCII letters need neither the normalizer nor the split pattern.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -48,10 +54,10 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update((word, np.array(e.ids, self.type).tobytes()) for word, e in zip(words, encoded))
 
-    def _together(self, words: list[str]) -> None:
+    def _together(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Words of letters only: each is one run of tokens that closes with a word-end token."""
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        for group, e in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(e.ids, self.type)
             ends = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
             if len(ends) == len(group):
@@ -61,31 +67,37 @@ class WordTokenizer:
                 self._one_by_one(group)
 
     def learn(self, words: set[str]) -> None:
-        """Make sure that all words are known. Letters and closing punctuation are encoded apart, as the tokenizer does."""
+        """Make sure that all words are known."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split, letters, others = {}, set(), set()
-        for word in words.difference(self.known):
-            core = word.rstrip(PUNCTUATION)
-            if core.isalpha():
-                low = core.lower() if core.isascii() else core
-                split[word] = low, word[len(core) :]
-                letters.add(low)
-                others.add(split[word][1])
-            else:
-                others.add(word)
-        self._together(sorted(letters.difference(self.known)))
-        self._one_by_one(sorted(others.difference(self.known)))
-        self.known.update({word: self.known[core] + self.known[tail] for word, (core, tail) in split.items()})
+        new = sorted(words.difference(self.known))
+        self._together([w for w in new if w.isascii() and w.isalpha()], self.plain)
+        self._together([w for w in new if w.isalpha() and not w.isascii()], self.tokenizer)
+        self._one_by_one([w for w in new if not w.isalpha()])
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Ids of each text in the tokenizer's number type, closed by END; a null text has only that.
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text in the tokenizer's number type, closed by END; a null text has only that."""
+        Each distinct word is looked up once per TEXTS texts, and numpy lays out the ids. Spaces cut off the punctuation
+        after a letter, which the tokenizer encodes apart, and A-Z become lower-case, as it makes them.
+        """
         end = np.array([END], self.type).tobytes()
         for at in range(0, len(texts), TEXTS):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at : at + TEXTS]]
-            self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + end
+            lower = pc.ascii_lower(pc.fill_null(texts.slice(at, TEXTS), ""))
+            spaced = pc.replace_substring_regex(pc.replace_substring(lower, "\n", " "), PUNCTUATED, r"\1 \2")
+            split = pc.split_pattern(spaced.cast(pa.large_string()), " ")
+            bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            self.learn(set(distinct))
+            pieces = [*map(self.known.__getitem__, distinct), end]
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.type.itemsize
+            starts = np.cumsum(sizes) - sizes
+            order = np.insert(words.indices.to_numpy(), bounds[1:], len(distinct))
+            after = np.cumsum(sizes[order])
+            source = np.repeat(starts[order] - after + sizes[order], sizes[order]) + np.arange(after[-1])
+            ids = np.frombuffer(b"".join(pieces), self.type)[source]
+            ends = np.append(0, after[bounds[1:] + np.arange(len(bounds) - 1)]) * self.type.itemsize
+            yield pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -124,9 +136,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         words = kept.get("tokenizer") or WordTokenizer(kept["definition"])
         kept["tokenizer"] = words
         for batch in batches:
-            ids = pa.array(words.encode(batch.column("text").to_pylist()), pa.binary())
-            columns = [batch.column("doc_id"), pa.array([words.type.itemsize] * len(ids), pa.int32()), ids]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "width", "ids"])
+            at = 0
+            for ids in words.encode(batch.column("text")):
+                width = pa.array(np.full(len(ids), words.type.itemsize, np.int32))
+                columns = [batch.column("doc_id").slice(at, len(ids)), width, ids.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "width", "ids"])
+                at += len(ids)
 
     docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, width int, ids binary").write.option(
         "compression", "zstd"
