@@ -13,8 +13,8 @@ from tests.conftest import data_root
 # Jobs that write tables or run streams are checked through their plan functions elsewhere.
 WRITES = ("ingest_", "stream_", "catalog_", "subscriptions_current_plan", "loyalty_member_ranking",
           "ledger_balance_table", "billing_payments_table", "ratings_delivery_report", "payments_surrogate_key")
-# Deliberate Python: the frequent-items summary runs per partition in pandas; models fit Spark ML.
-PYTHON_OK = ("approx_top_products", "churn_after_trial_model", "rating_model")
+# Deliberate Python: models fit Spark ML.
+PYTHON_OK = ("churn_after_trial_model", "rating_model")
 
 
 def _jobs():

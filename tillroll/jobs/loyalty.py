@@ -70,7 +70,7 @@ def loyalty_member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with at least 1% of purchases, counted by a mergeable frequent-items summary."""
+    """Products with at least 1% of purchases, counted by a frequent-items sketch."""
     return loyalty.top_products(read_table(spark, data_dir, "purchases"))
 
 

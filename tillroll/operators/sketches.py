@@ -1,62 +1,34 @@
-"""Frequent items with a mergeable Misra-Gries summary.
-
-Each partition keeps at most ``k`` counters while it reads its Arrow batches;
-when a batch pushes the summary past ``k`` items, the (k+1)-th largest counter is
-subtracted from all and the non-positive ones are dropped. Every counter then
-under-counts its item by at most ``rows / (k + 1)``. The partition summaries are
-summed by item in one small shuffle (at most ``k`` rows per partition), which
-keeps the same bound over the whole input (Agarwal et al., "Mergeable
-summaries", PODS 2012).
-"""
+"""Frequent items from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def _summaries(k: int, item: str):
-    """The per-partition summary function.
-
-    Everything it uses is defined inside it, so Spark ships it to the Python
-    workers by value; they need pandas, not this package.
-    """
-
-    def reduce_to_k(summary: pd.Series) -> pd.Series:
-        if len(summary) <= k:
-            return summary
-        cut = summary.nlargest(k + 1).iloc[-1]
-        summary = summary - cut
-        return summary[summary > 0]
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[item].dropna()
-            summary = reduce_to_k(summary.add(values.value_counts(), fill_value=0).astype("int64"))
-        yield pd.DataFrame({"item": summary.index.astype("int64"), "cnt": summary.values.astype("int64")})
 
-    return run
+#: A sketch tracks at least this many items; the error shrinks with the number.
+TRACKED = 10_000
+#: A sketch that tracks m items is off by at most this number of rows in m.
+SPREAD = 3.5
 
 
 def frequent_items(df: DataFrame, item: str, support: float, error: float) -> DataFrame:
-    """Items whose share of non-NULL rows may reach ``support``, with estimated counts.
+    """Items whose share of non-NULL rows reaches ``support``, with estimated counts.
 
     Guarantees, with ``n`` the non-NULL row count: every item with a true count of
     at least ``support * n`` is returned; none below ``(support - error) * n`` is;
-    ``est_cnt`` is at most ``error * n`` below the true count and never above it.
+    ``est_cnt`` is at most ``error * n`` above the true count and never below it.
     Output columns: ``item`` (BIGINT) and ``est_cnt`` (BIGINT).
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(1 / error)
-    schema = StructType([StructField("item", LongType()), StructField("cnt", LongType())])
-    values = df.select(F.col(item).cast("bigint").alias(item))
-    summed = values.mapInPandas(_summaries(k, item), schema).groupBy("item").agg(F.sum("cnt").alias("est_cnt"))
-    # The non-NULL row count comes from a plain count, not from the summaries.
-    total = values.agg(F.count(item)).scalar()
-    return summed.where(F.col("est_cnt") >= F.lit(support - error) * total).select("item", "est_cnt")
+    # No more items than this can have a true count of (support - error) * n.
+    most = math.ceil(1 / (support - error))
+    tracked = max(TRACKED, math.ceil(SPREAD / error), most)
+    values = df.select(F.col(item).cast("bigint").alias("item")).where(F.col("item").isNotNull())
+    top = F.call_function("approx_top_k", F.col("item"), F.lit(most), F.lit(tracked))
+    found = values.agg(top.alias("found"), F.count("*").alias("total"))
+    return found.select("total", F.inline("found").alias("item", "est_cnt")).where(
+        F.col("est_cnt") >= F.lit(support) * F.col("total")
+    ).select("item", "est_cnt")

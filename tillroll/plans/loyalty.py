@@ -230,12 +230,12 @@ def member_ranking(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
 
 
 def top_products(purchases: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """``product_id, est_cnt`` for every product that may hold ``support`` of purchases.
+    """``product_id, est_cnt`` for every product that holds about ``support`` of purchases or more.
 
-    Counts come from a mergeable frequent-items summary, so the shuffle carries at
-    most ``1 / error`` rows per partition however many products exist. Every
-    product with a ``support`` share is found, none below ``support - error`` is
-    returned, and each estimate is at most ``error`` of all purchases low.
+    Counts come from a frequent-items sketch, so the shuffle carries one small
+    sketch per partition however many products exist. Every product with a
+    ``support`` share is found, none below ``support - error`` is returned, and
+    each estimate is at most ``error`` of all purchases high.
     """
     found = frequent_items(purchases.where(F.col("product_id").isNotNull()), "product_id", support, error)
     return found.select(F.col("item").cast("int").alias("product_id"), F.col("est_cnt").cast("bigint"))
