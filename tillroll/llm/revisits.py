@@ -81,21 +81,22 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "record_id", "url", "kind", "etag", "last_modified", "headers", "body",
         canonical_url(F.col("url")).alias("key"), F.unix_timestamp("fetched_at").alias("at"),
     )
-    revisits, responses = known.where("kind = 'revisit'"), known.where("kind = 'response'").dropDuplicates(["record_id"])
+    revisits = known.where("kind = 'revisit'")
+    responses = known.where("kind = 'response'").withColumn("wanted", F.concat(F.lit("response "), "record_id")).dropDuplicates(["wanted"])
     placed = "key is not null and at is not null and record_id is not null"
     references = _latest_earlier(revisits.where(placed).dropDuplicates(["record_id"]), known.where("kind = 'response'").where(placed).select("key", "at", "record_id"))
     asked = revisits.select("record_id", "url", "etag", "last_modified", "headers").join(references, "record_id", "left")
-    # Revisits without a response match nothing; their own hash keeps them from meeting in one task.
-    asked = asked.withColumn("spread", F.when(F.col("refers_to").isNull(), F.xxhash64("record_id")).otherwise(F.lit(0)))
+    # Revisits without a response match nothing; keys of their own keep them from meeting in one task.
+    nothing = F.concat(F.lit("none "), F.xxhash64("record_id", "url"))
+    asked = asked.withColumn("wanted", F.coalesce(F.concat(F.lit("response "), "refers_to"), nothing))
     full = responses.select(
-        F.col("record_id").alias("refers_to"), F.col("etag").alias("full_etag"), F.col("last_modified").alias("full_modified"),
+        "wanted", F.col("etag").alias("full_etag"), F.col("last_modified").alias("full_modified"),
         F.col("headers").alias("full_headers"), "body",
-        F.lit(0).cast("long").alias("spread"),
     )
     tags = F.regexp_replace("etag", "^W/", "") == F.regexp_replace("full_etag", "^W/", "")
     agree = F.coalesce(tags, F.col("last_modified") == F.col("full_modified"), F.lit(True))
     outcome = F.when(F.col("refers_to").isNull(), "missing").when(agree, "resolved").otherwise("changed")
-    return asked.join(full, ["refers_to", "spread"], "left").withColumn("outcome", outcome).select(
+    return asked.join(full, "wanted", "left").withColumn("outcome", outcome).select(
         "record_id", "url", "refers_to", "outcome",
         F.when(F.col("outcome") == "resolved", merged_headers(F.col("full_headers"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
         F.when(F.col("outcome") == "resolved", F.col("body")).alias("body"),
