@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tillroll.llm import byte_bpe, katz, token_files
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
-ODD = ["", " ", None, "'s don't\n\n  x", "ÀÉ İstanbul ΣΟΦΟΣ e\u0301 \u1100\u1161", "a.b,c... 12,5%", "<|endoftext|> x", "\x1c\x85 \u3000y", "日本語、テキスト 😀", "word " * 9000, "a" * 20_000]
+ODD = ["", " ", None, "'s don't\n\n  x", "ÀÉ İstanbul ΣΟΦΟΣ e\u0301 \u1100\u1161", "a.b,c... 12,5%", "İ&# \u0958. é!", "<|endoftext|> x", "\x1c\x85 \u3000y", "日本語、テキスト 😀", "word " * 9000, "a" * 20_000]
 
 
 @pytest.fixture(scope="module")

@@ -28,8 +28,8 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 END = 1
 #: Words whose ids a Python worker remembers, words handed to the tokenizer as one text, and texts split at a time.
 REMEMBERED, TOGETHER, TEXTS = 1 << 21, 256, 2000
-#: A letter and the punctuation after it.
-PUNCTUATED = r"(\pL)([.,|!?;:*&%#$])"
+#: A letter and the punctuation after it. Some other letters turn into a letter and a mark, which joins the punctuation.
+PUNCTUATED = r"([a-zÀ-ÖØ-öø-ÿ])([.,|!?;:*&%#$])"
 #: Lengths in bytes of the four numbers under each control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
