@@ -57,6 +57,15 @@ def test_toxicity_scores_and_spans(spark, toxic_model):
     assert toxicity.score_documents(docs.limit(0), model).count() == 0
 
 
+def test_toxic_words_of_a_rare_language_are_learned():
+    rng = random.Random(6)
+    word = lambda letters: "".join(rng.choices(letters, k=5))
+    common = [" ".join([word("abcdefgh") for _ in range(20)] + ["vilestuff"] * (i < 300)) for i in range(1500)]
+    rare = [" ".join([word("stuvwxyz") for _ in range(20)] + ["foulthing"] * (i < 8)) for i in range(80)]
+    toxic = np.array([i < 300 for i in range(1500)] + [i < 8 for i in range(80)], float)
+    assert {"vilestuff$", "foulthing$"} <= toxicity.toxic_stems(common + rare, toxic)
+
+
 def test_marginals_equal_enumeration_and_ignore_block_limits():
     moves, odds = ((0.9, 0.1), (0.4, 0.6)), np.array([0.2, 5.0, 1.0, 0.1, 9.0])
     stream = np.concatenate([np.ones(toxicity.HALO), odds, np.ones(toxicity.HALO)])

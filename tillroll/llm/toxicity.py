@@ -32,8 +32,9 @@ WORD = re.compile(r"\w+")
 BLOCK, HALO = 256, 48
 #: Characters of a stem, and words whose stems a task remembers.
 SHORTEST, LONGEST, REMEMBERED = 4, 8, 1 << 18
-#: Least z-value at which a stem counts as toxic, and least number and share of toxic documents that hold it.
-SIGNIFICANT, LEAST_DOCS, LEAST_SHARE = 5.0, 4, 0.05
+#: Least z-value at which a stem counts as toxic, and least number of toxic documents that hold it. There is no
+#: least share, so that the words of a rare language or topic are learned too.
+SIGNIFICANT, LEAST_DOCS = 5.0, 4
 
 
 def stems(word: str) -> list[str]:
@@ -128,7 +129,7 @@ def toxic_stems(texts: list[str], toxic: np.ndarray) -> set[str]:
     held = Counter()
     for text in bad:
         held.update({s for w in set(WORD.findall(text.lower())) for s in stems(w)})
-    held = {s: k for s, k in held.items() if k >= max(LEAST_DOCS, LEAST_SHARE * n1)}
+    held = {s: k for s, k in held.items() if k >= LEAST_DOCS}
     clean = Counter()
     for text, label in zip(texts, toxic):
         if not label:
