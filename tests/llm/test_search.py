@@ -80,6 +80,30 @@ def test_benchmark_passages_with_substitutions(spark):
     assert decontamination.leaked_passages(table, tests.limit(0)).count() == decontamination.leaked_passages(table.limit(0), tests).count() == 0
 
 
+def test_parts_of_benchmark_items_are_found_wherever_they_start(spark):
+    rng = random.Random(9)
+    fill = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    items = {1: fill(160), 2: fill(50)}
+    quotes = {1: (1, 12, 62), 2: (1, 37, 77), 3: (2, 9, 44), 4: (1, 147, 160), 5: (2, 20, 32), 6: (1, 0, 160)}
+    docs = [(i, " ".join(fill(7) + items[item][a:b] + fill(70))) for i, (item, a, b) in quotes.items()]
+    found = decontamination.leaked_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"),
+    )
+    want = {(i, item, 1.0, 7, b - a) for i, (item, a, b) in quotes.items() if b - a >= decontamination.LEAST_QUOTE}
+    assert {tuple(r) for r in found.collect()} == want
+
+
+def test_longest_stretch_equals_all_stretches():
+    rng = np.random.default_rng(2)
+    for n in [*range(1, 30)] * 8:
+        same = rng.random(n) < rng.choice([0.3, 0.7, 0.9])
+        good = [b - a for a in range(n) for b in range(a + 1, n + 1) if same[a] and same[b - 1] and 5 * same[a:b].sum() >= 4 * (b - a)]
+        first, end = decontamination.longest_stretch(same, 0.8)
+        assert end - first == (n if 5 * same.sum() >= 4 * n else max(good, default=0))
+        assert 5 * same[first:end].sum() >= 4 * (end - first)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hours: dt.datetime(2024, 1, 1) + dt.timedelta(hours=hours)
     full = lambda i, url, h, tag, body: (i, url, at(h), "response", tag, None, {"ETag": tag or "", "Content-Length": "9"}, body)

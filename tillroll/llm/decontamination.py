@@ -5,11 +5,9 @@ others, so a substituted token spoils only the seeds that mark it. Documents and
 benchmark are hashed with the same masks; documents keep only the hashes that a
 fixed-size Bloom filter of the benchmark's hashes may hold, with the tokens around
 them. A join on the hash removes the filter's false alarms and aligns document and
-passage. Each alignment is then verified token by token: a passage counts as leaked
-if the stated share of its tokens stands in the document at the right distance.
-
-Benchmark items longer than PASSAGE tokens are searched as overlapping passages of
-that length, so that quoting a part of them is found as well.
+item. Each alignment is then verified token by token: the longest stretch counts in which
+the stated share of tokens agrees, wherever it starts in the item, so that quoting a part
+of an item is found as well.
 """
 
 from __future__ import annotations
@@ -27,8 +25,11 @@ from tillroll.sources.sinks import storage_root
 
 #: Positions of a window that count (1) and that may differ (0).
 MASKS = ("111011", "1111001", "10010111")
-#: Tokens in a passage at most, and in an item at least; shorter items are too likely to occur by chance.
-PASSAGE, LEAST_TOKENS = 50, 8
+#: Tokens in an item at least, and in a quoted part of one; shorter ones are too likely to occur by chance.
+#: At a share of 0.8 the masks find every stretch of 8 to 20 tokens, whichever of them differ.
+LEAST_TOKENS, LEAST_QUOTE = 8, 13
+#: Tokens kept on both sides of the seeds found in a document.
+AROUND = 50
 #: Bits of the Bloom filter: 8 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 26
 #: Distinct words whose hashes a task remembers.
@@ -68,21 +69,18 @@ def filter_spots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes & np.uint64(FILTER_BITS - 1), (hashes >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = TokenHashes()
     for batch in batches:
         rows = []
         for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
             tokens = known.of(text)
-            if len(tokens) < LEAST_TOKENS:
-                continue
-            last = max(0, len(tokens) - PASSAGE)
-            for start in [*range(0, last, PASSAGE // 2), last]:
-                part = tokens[start : start + PASSAGE]
-                seeds = [{"hash": int(h), "at": i} for m in MASKS for i, h in enumerate(seed_hashes(part, m).view(np.int64))]
-                rows.append({"item_id": item, "start": start, "passage": part.view(np.int64).tolist(), "seeds": seeds})
+            if len(tokens) >= LEAST_TOKENS:
+                seeds = [{"hash": int(h), "at": i} for m in MASKS for i, h in enumerate(seed_hashes(tokens, m).view(np.int64))]
+                key = xxhash.xxh64_intdigest(tokens.tobytes() + f"{item}".encode()) >> 1
+                rows.append({"item_id": item, "item": key, "wanted": tokens.view(np.int64).tolist(), "seeds": seeds})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-            ("item_id", batch.schema.field("item_id").type), ("start", pa.int32()), ("passage", pa.list_(pa.int64())),
+            ("item_id", batch.schema.field("item_id").type), ("item", pa.int64()), ("wanted", pa.list_(pa.int64())),
             ("seeds", pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))),
         ]))
 
@@ -100,7 +98,7 @@ def benchmark_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _regions(doc_ids: list, texts: list, known: TokenHashes, table: np.ndarray) -> Iterator[dict]:
-    """The parts of each text that may hold a passage: their tokens, and the seeds found with their positions."""
+    """The parts of each text that may hold an item or a part of one: their tokens, and the seeds found with their positions."""
     for doc_id, text in zip(doc_ids, texts):
         tokens = known.of(text)
         hits, hashes = [], []
@@ -116,10 +114,10 @@ def _regions(doc_ids: list, texts: list, known: TokenHashes, table: np.ndarray)
             continue
         order = np.argsort(at, kind="stable")
         at, hashed = at[order], hashed[order].view(np.int64)
-        padded = np.concatenate([np.zeros(PASSAGE, np.uint64), tokens, np.zeros(2 * PASSAGE, np.uint64)]).view(np.int64)
-        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > PASSAGE) + 1):
+        padded = np.concatenate([np.zeros(AROUND, np.uint64), tokens, np.zeros(AROUND, np.uint64)]).view(np.int64)
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > AROUND) + 1):
             first, last = at[part[0]], at[part[-1]]
-            region = padded[first : last + 2 * PASSAGE + 1]
+            region = padded[first : last + 2 * AROUND + 1]
             yield {
                 "doc_id": doc_id, "region": xxhash.xxh64_intdigest(region.tobytes() + f"{doc_id} {first}".encode()) >> 1,
                 "start": int(first), "tokens": region.tolist(),
@@ -127,23 +125,42 @@ def _regions(doc_ids: list, texts: list, known: TokenHashes, table: np.ndarray)
             }
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """Benchmark items found in documents: doc_id, item_id, share and position (in words, from 0).
+def longest_stretch(same: np.ndarray, least_share: float) -> tuple[int, int]:
+    """Start and end of the longest stretch in which at least ``least_share`` of the tokens agree.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per pair, with its best share of
-    matching tokens and where that starts. Null texts and items under LEAST_TOKENS words match nothing;
-    repeated rows change nothing.
+    That is the whole item if enough of it agrees, or else a stretch that begins and ends with agreeing tokens.
+    """
+    if same.sum() >= least_share * len(same) - 1e-9:
+        return 0, len(same)
+    at = np.flatnonzero(same)
+    if not len(at):
+        return 0, 0
+    # A stretch is good enough if this balance doesn't fall from its start to its end.
+    before = np.arange(len(at)) - least_share * at
+    after = before + 1 - least_share
+    first = np.searchsorted(-np.minimum.accumulate(before), -after - 1e-9)
+    best = np.argmax(at - at[first])
+    return int(at[first[best]]), int(at[best]) + 1
+
+
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_quote: int = LEAST_QUOTE) -> DataFrame:
+    """Benchmark items found in documents, whole or in part: doc_id, item_id, share, position and words.
+
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per pair, with the longest stretch of
+    the item in which at least ``least_share`` of the words agree: that share, where the stretch starts in the
+    document (in words, from 0) and its number of words. Parts of an item count from ``least_quote`` words on.
+    Null texts and items under LEAST_TOKENS words match nothing; repeated rows change nothing.
     """
     spark = docs.sparkSession
     storage_root(spark)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    passages = (
+    items = (
         benchmark.select("item_id", "text")
-        .mapInArrow(_passages, f"item_id {item_type}, start int, passage array<long>, seeds array<struct<hash:long,at:int>>")
+        .mapInArrow(_items, f"item_id {item_type}, item long, wanted array<long>, seeds array<struct<hash:long,at:int>>")
         .checkpoint()
     )
-    seeds = passages.select("item_id", F.col("start").alias("from"), F.explode("seeds").alias("s")).select("item_id", "from", "s.hash", F.col("s.at").alias("seed_at"))
+    seeds = items.select("item", F.explode("seeds").alias("s")).select("item", "s.hash", F.col("s.at").alias("seed_at"))
     table = spark.sparkContext.broadcast(benchmark_filter(seeds))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,27 +178,43 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_share: float =
     found = regions.select("region", F.explode("seeds").alias("s")).select("region", "s.hash", "s.at")
     aligned = (
         found.join(seeds, "hash")
-        .select("region", "item_id", "from", (F.col("at") - F.col("seed_at")).alias("shift"))
+        .select("region", "item", (F.col("at") - F.col("seed_at")).alias("shift"))
         .distinct()
         .checkpoint()
     )
-    texts = passages.select("item_id", F.col("start").alias("from"), "passage").distinct()
-    size = F.size("passage")
-    # Regions begin PASSAGE tokens before their first seed, so a slice never starts before the array.
-    there = F.slice("tokens", F.col("shift") + PASSAGE + 1, size)
-    equal = F.size(F.filter(F.zip_with(there, "passage", lambda a, b: a == b), lambda same: same))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            tokens, wanted = batch.column("tokens"), batch.column("wanted")
+            for i, (shift, start) in enumerate(zip(batch.column("shift").to_pylist(), batch.column("start").to_pylist())):
+                there, item = (c[i].values.to_numpy() for c in (tokens, wanted))
+                # Where the item begins among the region's tokens; a long item may begin before them or end after them.
+                offset = shift + AROUND
+                a, b = max(0, -offset), min(len(item), len(there) - offset)
+                same = np.zeros(len(item), bool)
+                same[a:b] = there[a + offset : b + offset] == item[a:b]
+                first, end = longest_stretch(same, least_share)
+                whole = end - first == len(item)
+                rows.append((float(same[first:end].mean()), start + shift + first, end - first) if whole or end - first >= least_quote else (None, None, None))
+            share, position, words = zip(*rows) if rows else ((), (), ())
+            found = pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("item_id"), pa.array(share, pa.float64()), pa.array(position, pa.int32()), pa.array(words, pa.int32()),
+            ], ["doc_id", "item_id", "share", "position", "words"])
+            yield found.filter(found.column("share").is_valid())
+
     return (
         aligned.join(regions.drop("seeds").distinct(), "region")
-        .join(texts, ["item_id", "from"])
-        .select("doc_id", "item_id", (equal / size).alias("share"), (F.col("start") + F.col("shift")).alias("position"))
-        .where(F.col("share") >= least_share)
+        .join(items.drop("seeds").distinct(), "item")
+        .select("doc_id", "item_id", "start", "shift", "tokens", "wanted")
+        .mapInArrow(verify, f"doc_id {id_type}, item_id {item_type}, share double, position int, words int")
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("share", -F.col("position"))).alias("best"))
-        .select("doc_id", "item_id", "best.share", (-F.col("best.col2")).alias("position"))
+        .agg(F.max(F.struct("words", "share", (-F.col("position")).alias("back"))).alias("best"))
+        .select("doc_id", "item_id", "best.share", (-F.col("best.back")).alias("position"), "best.words")
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """The rows of docs, with all their columns, whose texts hold no benchmark item; null ids stay."""
-    leaked = leaked_passages(docs, benchmark, least_share).select("doc_id").distinct()
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_quote: int = LEAST_QUOTE) -> DataFrame:
+    """The rows of docs, with all their columns, whose texts hold no benchmark item or part of one; null ids stay."""
+    leaked = leaked_passages(docs, benchmark, least_share, least_quote).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

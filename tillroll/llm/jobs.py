@@ -74,7 +74,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark items found in documents: doc_id, item_id, share of matching words, position."""
+    """Benchmark items found in documents, whole or in part: doc_id, item_id, share of matching words, position, words."""
     return decontamination.leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
