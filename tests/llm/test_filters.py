@@ -81,6 +81,16 @@ def test_marginals_equal_enumeration_and_ignore_block_limits():
     assert np.allclose(toxicity.marginals(long, moves, 64), toxicity.marginals(long, moves, 1024), atol=1e-9)
 
 
+def test_long_toxic_runs_ignore_block_limits_and_other_texts():
+    moves = ((0.98, 0.02), (0.02, 0.98))
+    odds = np.random.default_rng(1).lognormal(sigma=0.1, size=3000)
+    assert np.allclose(toxicity.marginals(odds, moves, 64), toxicity.marginals(odds, moves, 1024), rtol=0, atol=1e-12)
+    known = toxicity.Longest({"vile$": 3.0}, 0.0)
+    alone, _, _ = toxicity._tagged(["some plain words"], known, moves)
+    beside, _, _ = toxicity._tagged(["vile " * 200, "some plain words", "vile " * 200], known, moves)
+    assert abs(alone[0] - beside[1]) < 1e-12
+
+
 def test_training_on_one_kind_of_label_gives_its_share():
     model = toxicity.train(["a b c"] * 3, np.zeros(3))
     assert model.stems == {} and model.document[1] == 0

@@ -8,10 +8,9 @@ Forward and backward messages give each token's marginal probability; a logistic
 model turns the expected number of toxic tokens into the document's score.
 
 Training uses a bounded random sample of labelled documents. Scoring reads whole
-texts: all texts of a batch form one token stream, cut into blocks that overlap by
-``HALO`` neutral tokens. What a message still carries over so many tokens is below
-double precision for the transitions that ``train`` allows, so block limits don't
-show in the marginals.
+texts: all texts of a batch form one token stream, with neutral tokens between texts, cut
+into blocks that overlap. Gaps and overlaps are as long as messages take to fade below
+double precision, so neither block limits nor other texts show in the marginals.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.samples import sampled
 
 WORD = re.compile(r"\w+")
+#: Least tokens of a block, and of the gap between texts.
 BLOCK, HALO = 256, 48
 #: Characters of a stem, and words whose stems a task remembers.
 SHORTEST, LONGEST, REMEMBERED = 4, 8, 1 << 18
@@ -67,37 +67,48 @@ class ToxicityModel:
     document: tuple[float, float]
 
 
+def fading(moves: tuple[tuple[float, float], tuple[float, float]]) -> int:
+    """Tokens after which an earlier message no longer changes the current one in double precision; HALO at least.
+
+    Whatever the tokens are, each one shrinks the log-ratio of two messages by the factor tanh(spread / 4) or more,
+    and after the first token it is at most ``spread``.
+    """
+    (cc, ct), (tc, tt) = moves
+    spread = max(abs(np.log(cc * tt / (ct * tc))), 1e-16)
+    return max(HALO, 2 + int(np.log(1e-16 / spread) / np.log(np.tanh(spread / 4))))
+
+
 def marginals(odds: np.ndarray, moves: tuple[tuple[float, float], tuple[float, float]], block: int = BLOCK) -> np.ndarray:
     """Probability that each token is toxic, by forward and backward messages over the whole stream.
 
     ``odds`` are emission ratios (toxic to clean) per token; moves[i][j] is the weight of state i before j.
-    Messages are kept as ratios too. Blocks start from a neutral message HALO tokens early.
+    Messages are kept as ratios too. Blocks start from a neutral message, early enough for it to fade.
     """
-    n = len(odds)
+    n, halo = len(odds), fading(moves)
     rows = max(1, -(-n // block))
-    stream = np.ones(rows * block + 2 * HALO)
-    stream[HALO : HALO + n] = odds
-    view = np.lib.stride_tricks.sliding_window_view(stream, block + 2 * HALO)[::block].T
+    stream = np.ones(rows * block + 2 * halo)
+    stream[halo : halo + n] = odds
+    view = np.lib.stride_tricks.sliding_window_view(stream, block + 2 * halo)[::block].T
     steps, width = view.shape
     (cc, ct), (tc, tt) = moves
     forward, message = np.empty((block, width)), np.ones(width)
-    for i in range(steps - HALO):
+    for i in range(steps - halo):
         message = view[i] * (ct + tt * message) / (cc + tc * message)
-        if i >= HALO:
-            forward[i - HALO] = message
+        if i >= halo:
+            forward[i - halo] = message
     message = np.ones(width)
-    for i in range(steps - 1, HALO - 1, -1):
-        if i < steps - HALO:
-            forward[i - HALO] *= message
+    for i in range(steps - 1, halo - 1, -1):
+        if i < steps - halo:
+            forward[i - halo] *= message
         ahead = view[i] * message
         message = (tc + tt * ahead) / (cc + ct * ahead)
     ratio = forward.T.reshape(-1)[:n]
     return ratio / (1 + ratio)
 
 
-def _stream(texts: list[str], odds: Longest) -> tuple[np.ndarray, np.ndarray]:
-    """Emission ratios of all texts, HALO neutral tokens after each, and where each text begins."""
-    gap, parts, starts = [0.0] * HALO, [], [0]
+def _stream(texts: list[str], odds: Longest, halo: int) -> tuple[np.ndarray, np.ndarray]:
+    """Emission ratios of all texts, ``halo`` neutral tokens after each, and where each text begins."""
+    gap, parts, starts = [0.0] * halo, [], [0]
     for text in texts:
         parts.append(np.array([*map(odds.__getitem__, WORD.findall(text.lower())), *gap]))
         starts.append(starts[-1] + len(parts[-1]))
@@ -106,9 +117,10 @@ def _stream(texts: list[str], odds: Longest) -> tuple[np.ndarray, np.ndarray]:
 
 def _tagged(texts: list[str], odds: Longest, moves: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected number of toxic tokens of each text; the marginals of all tokens; where each text begins."""
-    stream, starts = _stream(texts, odds)
-    p = marginals(stream, moves)
-    p[(starts[1:, None] - 1 - np.arange(HALO)).ravel()] = 0
+    halo = fading(moves)
+    stream, starts = _stream(texts, odds, halo)
+    p = marginals(stream, moves, max(BLOCK, 5 * halo))
+    p[(starts[1:, None] - 1 - np.arange(halo)).ravel()] = 0
     return np.add.reduceat(p, starts[:-1]) if texts else p, p, starts
 
 
@@ -158,7 +170,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         tags = np.array([bool(label) and s is not None for s in found], int)
         pairs += np.bincount(2 * tags[:-1] + tags[1:], minlength=4).reshape(2, 2)
     plain[None] += marked.pop(None, 0)
-    # Neither state is kept with certainty, so that a message fades within HALO tokens.
+    # Neither state is kept or left with certainty, so that messages fade.
     moves = np.clip(pairs / pairs.sum(axis=1, keepdims=True), 0.02, 0.98)
     all_marked, all_plain = marked.total() + 1, plain.total() + 1
     odds = {s: float(np.log((marked[s] + 0.5) / all_marked) - np.log((plain[s] + 0.5) / all_plain)) for s in (None, *lexicon)}
@@ -202,6 +214,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     text without toxic words.
     """
     base, slope = model.document
+    halo = fading(model.moves)
 
     @F.pandas_udf("score double, spans array<struct<begin:int,end:int>>")
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -210,7 +223,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             whole = [t or "" for t in texts]
             expected, p, starts = _tagged(whole, odds, model.moves)
             score = 1 / (1 + np.exp(-(base + slope * np.log1p(expected))))
-            spans = [_spans(t, p[a : b - HALO]) if n >= 0.5 else [] for t, a, b, n in zip(whole, starts, starts[1:], expected)]
+            spans = [_spans(t, p[a : b - halo]) if n >= 0.5 else [] for t, a, b, n in zip(whole, starts, starts[1:], expected)]
             yield pd.DataFrame({"score": score, "spans": [[{"begin": a, "end": b} for a, b in s] for s in spans]})
 
     return tag(text)
