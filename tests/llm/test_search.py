@@ -124,6 +124,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert by[10].headers == {"etag": "t2", "content-length": "9", "date": "now"}
 
 
+def test_revisits_see_responses_of_the_same_second(spark):
+    at = lambda micros: dt.datetime(2024, 1, 1, 5, 0, 0, micros)
+    rows = [(1, at(100), "response", "old"), (2, at(500_000), "response", "new"), (3, at(500_001), "revisit", None), (4, at(500_000), "revisit", None), (5, at(100), "revisit", None)]
+    captures = spark.createDataFrame(rows, "record_id long, fetched_at timestamp, kind string, body string").selectExpr(
+        "*", "'http://a.b/x' url", "cast(null as string) etag", "cast(null as string) last_modified", "cast(null as map<string,string>) headers"
+    )
+    assert {r.record_id: r.body for r in revisits.resolve_revisits(captures).collect()} == {3: "new", 4: "old", 5: None}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-40, 40, (700, 20))

@@ -20,7 +20,8 @@ from tillroll.sources.sinks import storage_root
 
 #: Headers of a 304 that describe its own message and never replace those of the stored response.
 FIXED_HEADERS = ["connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "te", "trailer", "transfer-encoding", "upgrade"]
-HOUR = 3600
+#: Microseconds.
+HOUR = 3_600_000_000
 
 
 def canonical_url(url: Column) -> Column:
@@ -46,8 +47,8 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
 
 
 def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
-    """record_id of each revisit with refers_to, the latest response with its key at an earlier second."""
-    # At one second revisits sort first, so they don't see its responses; of several responses the largest id counts.
+    """record_id of each revisit with refers_to, the latest response with its key at an earlier time."""
+    # At one time revisits sort first, so they don't see its responses; of several responses the largest id counts.
     events = revisits.select("key", "at", "record_id", F.lit(0).alias("full")).unionByName(
         responses.select("key", "at", "record_id", F.lit(1).alias("full"))
     ).withColumn("hour", F.floor(F.col("at") / HOUR))
@@ -79,7 +80,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     storage_root(captures.sparkSession)
     known = captures.select(
         "record_id", "url", "kind", "etag", "last_modified", "headers", "body",
-        canonical_url(F.col("url")).alias("key"), F.unix_timestamp("fetched_at").alias("at"),
+        canonical_url(F.col("url")).alias("key"), F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at"),
     )
     revisits = known.where("kind = 'revisit'")
     responses = known.where("kind = 'response'").withColumn("wanted", F.concat(F.lit("response "), "record_id")).dropDuplicates(["wanted"])
