@@ -7,14 +7,15 @@ belongs to.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, katz, language, simhash, token_files, topk, toxicity, url_filter
+from tillroll.llm import alignment, byte_bpe, clustering, decontamination, katz, language, mixing, simhash, token_files, topk, toxicity, url_filter
 from tillroll.llm.samples import remainder
-from tillroll.sources.sinks import new_location
+from tillroll.sources.sinks import new_location, storage_root
 from tillroll.sources.tables import table_path
 
 URL_RULES = [
@@ -27,6 +28,8 @@ URL_RULES = [
 TOXIC = 0.3
 #: The share of rows that ask for their nearest neighbours: ids divisible by this.
 QUERY_STEP = 50
+#: Components of a vector that is clustered, number of clusters, and rounds in which centroids move.
+DIMENSIONS, CLUSTERS, ROUNDS = 64, 40, 5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,15 +81,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def _whole_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vec_id and vector (whole numbers) of all embeddings without null or non-finite components."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    sound = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
+    return sound.select("vec_id", topk.whole_numbers(F.col("embedding")).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every QUERY_STEP-th vector with all others: query_id, rank, vec_id, score.
 
     Vectors that are null or have null or non-finite components take no part.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    sound = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
-    vectors = sound.select("vec_id", topk.whole_numbers(F.col("embedding")).alias("vector"))
-    return topk.top_k(vectors, F.col("vec_id") % QUERY_STEP == 0)
+    return topk.top_k(_whole_vectors(spark, data_dir), F.col("vec_id") % QUERY_STEP == 0)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +116,33 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again: doc_id, n_tokens, ids_sha256, decoded_sha256."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
     return byte_bpe.encoding_digests(byte_bpe.encode_documents(_table(spark, data_dir, "documents"), ranks), ranks)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from each document: doc_id, size, source_size, target, taken, source."""
+    mixed = mixing.mix(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer overlap in each document.
+
+    Columns: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+    """
+    found = alignment.align_texts(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return found.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's nearest of CLUSTERS centroids: vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256."""
+    vectors = _whole_vectors(spark, data_dir)
+    centroids = clustering.fit(vectors, DIMENSIONS, CLUSTERS, ROUNDS, seed=2)
+    storage_root(spark)
+    placed = clustering.assign(vectors, DIMENSIONS, centroids).checkpoint()
+    inertia = {r.cluster: r.inertia for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    of_cluster = lambda values, kind: F.element_at(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster") + 1)
+    return placed.select(
+        "vec_id", "cluster", "distance", of_cluster([inertia.get(i, 0) for i in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"),
+    )
