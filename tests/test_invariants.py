@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import _close, _key, _norm
 from tests.conftest import data_root
 from tillroll.plans import billing, delivery, ingredients, ledger, loyalty, subscriptions
 from tillroll.sources import read_table
@@ -17,7 +18,12 @@ def data_dir():
 
 
 def _same(a, b):
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Equal rows; doubles may differ in the last digits, as sums depend on the order of addition."""
+    assert a.columns == b.columns
+    rows = [sorted((tuple(map(_norm, r)) for r in df.collect()), key=_key) for df in (a, b)]
+    assert len(rows[0]) == len(rows[1])
+    for one, other in zip(*rows):
+        assert all(map(_close, one, other)), (one, other)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

@@ -6,6 +6,7 @@ holding older rows, resumes from the same checkpoint, and compares the final
 table with the batch answer over all rows.
 """
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_root
+from tillroll.jobs import delivery as delivery_jobs
 from tillroll.jobs import streams as stream_jobs
-from tillroll.sources import append_changes, read_table, stream_table
+from tillroll.sources import SCHEMAS, append_changes, read_table, stream_table
 from tillroll.streaming import streams
 
 def _two_waves(spark, scratch, name, late_column):
@@ -69,6 +71,55 @@ def test_delivery_status_repeats_across_restart(spark, scratch):
     assert_same(streams.read_delivery_status(spark, table), _src_dir(scratch), stream_jobs.STREAM_DELIVERY_STATUS_SQL)
 
 
+@pytest.mark.parametrize("first", ["kitchen", "couriers"])
+def test_order_tracker_whichever_stream_runs_ahead(spark, scratch, first):
+    """One stream runs to its end before the other has a row; the rest follows after a restart."""
+    (_, lines, *line_waves), (_, records, *record_waves) = (
+        _two_waves(spark, scratch, name, column) for name, column in (("customer_orders", "order_time"), ("runner_orders", None))
+    )
+    table, src = os.path.join(scratch, "out"), _src_dir(scratch)
+    steps = [(line_waves, lines), (record_waves, records)]
+    steps = steps if first == "kitchen" else steps[::-1]
+    for _, folder in steps:
+        os.makedirs(folder)
+    for folder, wave in [(steps[0][1], w) for w in steps[0][0]] + [(steps[1][1], w) for w in steps[1][0]]:
+        wave.write.mode("append").parquet(folder)
+        sources = [stream_table(spark, src, name, max_files_per_trigger=2) for name in ("customer_orders", "runner_orders")]
+        for query in streams.order_tracker(*sources, table, os.path.join(scratch, "ckpt"), compact_every=2):
+            query.awaitTermination()
+    assert_same(streams.read_order_tracker(spark, table), src, stream_jobs.STREAM_ORDER_TRACKER_SQL)
+
+
+def test_order_tracker_states(spark, scratch):
+    """All rows are made up for the test."""
+    at = dt.datetime(2021, 3, 1, 12)
+    pizzas = [(1, 7, 1, "x", None, at), (1, 7, 1, "x", None, at), (2, 7, 1, None, None, at), (3, 8, 1, None, None, at), (4, 8, 1, None, None, at)]
+    record = lambda order, pickup=None, cancelled=None: (order, 50, pickup, None, None, cancelled)
+    couriers = [record(1, "2021-03-01 12:20:00"), record(1, "2021-03-01 12:20:00"), record(2, "null", "null"), record(3, "2021-03-01 12:30:00", "Customer"), record(9)]
+    for name, rows in (("customer_orders", pizzas), ("runner_orders", couriers)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    got = {r.order_id: (r.pizza_cnt, r.status) for r in stream_jobs.stream_order_tracker(spark, scratch).collect()}
+    assert got == {1: (2, "picked up"), 2: (1, "assigned"), 3: (1, "cancelled"), 4: (1, "waiting"), 9: (0, "assigned")}
+
+
+def test_streams_other_than_balances_keep_no_state(spark, scratch):
+    for name, start in (("runner_rating", streams.latest_rating), ("runner_orders", streams.delivery_status)):
+        stream = stream_table(spark, os.path.join(data_root(), "sf0.001"), name)
+        start(stream, f"{scratch}/{name}", f"{scratch}/{name}-progress").awaitTermination()
+        assert "state" not in os.listdir(f"{scratch}/{name}-progress")
+
+
+def test_padded_review_is_judged_without_its_padding(spark, scratch):
+    """All rows are made up for the test."""
+    at = dt.datetime(2021, 3, 1, 12)
+    reviews = {1: "a" * 100 + "  ", 2: "\t" + "é" * 100, 3: " " * 150, 4: "b" * 101}
+    rows = [(i, i, 5, review, at) for i, review in reviews.items()]
+    spark.createDataFrame(rows, SCHEMAS["runner_rating"]).write.parquet(os.path.join(scratch, "runner_rating.parquet"))
+    assert {r.order_id for r in stream_jobs.stream_latest_rating(spark, scratch).collect()} == {1, 2, 3}
+    got = {r.rating_id: r.review for r in delivery_jobs.ingest_ratings(spark, scratch).collect()}
+    assert got == {1: "a" * 100, 2: "é" * 100, 3: None}
+
+
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     rows = spark.createDataFrame([(1, 10, 1, None)], "customer_id long, balance long, txn_cnt long, last_txn_date date")
     append_changes(rows, scratch, 0)

@@ -249,7 +249,7 @@ def delivery_success_rate_exact(spark: SparkSession, data_dir: str) -> DataFrame
 def ratings_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the rated-order report table and returns it."""
     report = delivery.delivery_report(
-        _lines(spark, data_dir), _deliveries(spark, data_dir), _valid_ratings(spark, data_dir)
+        _lines(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "runner_rating")
     )
     return write_table(report, new_location(spark, "delivery_report"))
 
@@ -257,7 +257,7 @@ def ratings_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per runner: delivered and cancelled counts, mean speed and mean latest rating."""
     return delivery.runner_scorecard(
-        read_table(spark, data_dir, "runners"), _deliveries(spark, data_dir), _valid_ratings(spark, data_dir)
+        read_table(spark, data_dir, "runners"), _deliveries(spark, data_dir), read_table(spark, data_dir, "runner_rating")
     )
 
 
@@ -386,11 +386,11 @@ vr AS (
   SELECT rating_id, order_id, rating,
          CASE WHEN {_ws('review')} <> '' THEN {_ws('review')} END AS review, rating_time
   FROM runner_rating
-  WHERE rating BETWEEN 1 AND 5 AND (review IS NULL OR length(review) <= 100)),
+  WHERE rating BETWEEN 1 AND 5 AND (review IS NULL OR length({_ws('review')}) <= 100)),
 lr AS (
   SELECT order_id, rating FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY rating_time DESC, rating_id DESC) AS rn
-    FROM vr) WHERE rn = 1)"""
+    FROM runner_rating WHERE rating BETWEEN 1 AND 5) WHERE rn = 1)"""
 
 HEADS_CTE = """
 heads AS (SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time,

@@ -59,6 +59,15 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str, table: str | None =
     return streams.read_hourly_orders(spark, f"{where}/table")
 
 
+def stream_order_tracker(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every order followed from kitchen to courier by matching the streams of pizzas and courier records."""
+    where = table or new_location(spark, "order_tracker")
+    sources = [stream_table(spark, data_dir, name) for name in ("customer_orders", "runner_orders")]
+    for query in streams.order_tracker(*sources, f"{where}/table", f"{where}/checkpoint"):
+        _run(query)
+    return streams.read_order_tracker(spark, f"{where}/table")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # A stream's final table equals the batch answer over the whole input.
 
@@ -73,8 +82,9 @@ FROM customer_transactions GROUP BY customer_id
 STREAM_ORDER_LINES_SQL = INGEST_ORDER_LINES_SQL
 
 STREAM_LATEST_RATING_SQL = f"""
-WITH {RATINGS_CTE.replace("SELECT order_id, rating FROM (", "SELECT order_id, rating_id, rating, rating_time FROM (")}
-SELECT * FROM lr
+WITH {RATINGS_CTE}
+SELECT order_id, rating_id, rating, rating_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY rating_time DESC, rating_id DESC) AS rn FROM vr) WHERE rn = 1
 """
 
 STREAM_DELIVERY_STATUS_SQL = f"""
@@ -89,3 +99,12 @@ SELECT date_trunc('hour', order_time) AS window_start, COUNT(*) AS pizza_cnt,
        COUNT(DISTINCT order_id) AS order_cnt
 FROM customer_orders GROUP BY 1
 """
+
+STREAM_ORDER_TRACKER_SQL = f"""
+WITH {DELIVERIES_CTE},
+kitchen AS (SELECT order_id, MIN(order_time) AS order_time, COUNT(*) AS pizza_cnt FROM customer_orders GROUP BY order_id)
+SELECT order_id, order_time, COALESCE(pizza_cnt, 0) AS pizza_cnt, runner_id, pickup_time,
+       CASE WHEN cancellation IS NOT NULL THEN 'cancelled' WHEN pickup_time IS NOT NULL THEN 'picked up'
+            WHEN d.order_id IS NOT NULL THEN 'assigned' ELSE 'waiting' END AS status
+FROM kitchen FULL JOIN deliveries d USING (order_id)
+"""

@@ -160,13 +160,13 @@ def recipe_items(pizza_recipes: DataFrame) -> DataFrame:
 def ratings(runner_rating: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ratings into (valid, quarantine).
 
-    Valid: rating 1 to 5 and a review of at most 100 code points. The review is
-    trimmed and an empty result becomes NULL. Invalid rows carry ``reason``
+    The review is trimmed and an empty result becomes NULL. Valid: rating 1 to 5
+    and a trimmed review of at most 100 code points. Invalid rows carry ``reason``
     'rating' or 'review' (rating is checked first).
     """
     rating_ok = F.col("rating").isNotNull() & F.col("rating").isin(*VALID_RATINGS)
-    review_ok = F.col("review").isNull() | (F.char_length("review") <= MAX_REVIEW_CHARS)
     trimmed = text.strip_ws(F.col("review"))
+    review_ok = F.col("review").isNull() | (F.char_length(trimmed) <= MAX_REVIEW_CHARS)
     valid = runner_rating.where(rating_ok & review_ok).select(
         "rating_id",
         "order_id",
@@ -181,11 +181,11 @@ def ratings(runner_rating: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def latest_ratings(valid_ratings: DataFrame) -> DataFrame:
-    """``order_id, rating_time, rating_id, rating``: the newest valid rating per order,
-    ties on time going to the higher ``rating_id``."""
+def latest_ratings(ratings_df: DataFrame) -> DataFrame:
+    """``order_id, rating_time, rating_id, rating``: the newest rating from 1 to 5 per order,
+    ties on time going to the higher ``rating_id``. The review's length doesn't matter."""
     return latest_per_key(
-        valid_ratings.select("order_id", "rating_time", "rating_id", "rating"),
+        ratings_df.where(F.col("rating").isin(*VALID_RATINGS)).select("order_id", "rating_time", "rating_id", "rating"),
         ["order_id"],
         ["rating_time", "rating_id"],
     )
@@ -382,9 +382,9 @@ def success_rate(deliveries_df: DataFrame, exact: bool = False) -> DataFrame:
     return counts.select("runner_id", pct.alias("successful_delivery_pct"))
 
 
-def delivery_report(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: DataFrame) -> DataFrame:
+def delivery_report(lines: DataFrame, deliveries_df: DataFrame, runner_rating: DataFrame) -> DataFrame:
     """One row per order with a rating, lines and a delivery row (cancelled included)."""
-    rated = latest_ratings(valid_ratings).select("order_id", "rating")
+    rated = latest_ratings(runner_rating).select("order_id", "rating")
     joined = _order_heads(lines).join(deliveries_df, "order_id").join(rated, "order_id")
     return joined.select(
         "customer_id",
@@ -400,9 +400,9 @@ def delivery_report(lines: DataFrame, deliveries_df: DataFrame, valid_ratings: D
     )
 
 
-def runner_scorecard(runners: DataFrame, deliveries_df: DataFrame, valid_ratings: DataFrame) -> DataFrame:
+def runner_scorecard(runners: DataFrame, deliveries_df: DataFrame, runner_rating: DataFrame) -> DataFrame:
     """Per runner (listed or seen delivering): counts, success, speed and rating."""
-    rated = latest_ratings(valid_ratings).select("order_id", "rating")
+    rated = latest_ratings(runner_rating).select("order_id", "rating")
     done = F.col("cancellation").isNull()
     per_runner = (
         deliveries_df.join(rated, "order_id", "left")
