@@ -114,6 +114,21 @@ def ledger_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.balance_growth(ledger.closing_balances(_txns(spark, data_dir)))
 
 
+def ledger_monthly_statement(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the account statements at ``table`` (a new one by default), one folder per month, and returns them."""
+    return write_table(ledger.monthly_statement(_txns(spark, data_dir)), table or new_location(spark, "statements"), partition_by=["month"])
+
+
+def ledger_overdraft_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a customer's account was overdrawn, with its lowest balance."""
+    return ledger.overdraft_periods(_txns(spark, data_dir))
+
+
+def ledger_node_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, customers and money on each node per month, by the allocation that held on the day."""
+    return ledger.node_flows(_txns(spark, data_dir), _nodes(spark, data_dir))
+
+
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per month (HyperLogLog++, 1% relative error)."""
     return ledger.approx_monthly_active(_txns(spark, data_dir))
@@ -245,3 +260,44 @@ per AS (SELECT customer_id, MAX(CASE WHEN (cur - prev) * 100 > 5 * abs(prev) THE
         FROM g GROUP BY customer_id)
 SELECT round(100.0 * SUM(hit) / COUNT(*), 2) AS pct_more_than_5 FROM per
 """
+
+_DAILY = """
+span AS (SELECT customer_id, date_trunc('month', MIN(txn_date)) AS lo, last_day(MAX(txn_date)) AS hi FROM customer_transactions GROUP BY 1),
+days AS (SELECT customer_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+moved AS (SELECT customer_id, txn_date AS d, SUM(COALESCE(txn_amount, 0)) FILTER (txn_type = 'deposit') AS money_in,
+                 SUM(COALESCE(txn_amount, 0)) FILTER (txn_type IS DISTINCT FROM 'deposit') AS money_out
+          FROM customer_transactions GROUP BY 1, 2),
+daily AS (SELECT customer_id, d, COALESCE(money_in, 0) AS money_in, COALESCE(money_out, 0) AS money_out,
+                 SUM(COALESCE(money_in, 0) - COALESCE(money_out, 0)) OVER (PARTITION BY customer_id ORDER BY d) AS balance
+          FROM days LEFT JOIN moved USING (customer_id, d))"""
+
+LEDGER_MONTHLY_STATEMENT_SQL = f"""
+WITH {_DAILY}
+SELECT customer_id, CAST(date_trunc('month', d) AS DATE) AS month,
+       CAST(arg_min(balance - money_in + money_out, d) AS BIGINT) AS opening_balance,
+       CAST(SUM(money_in) AS BIGINT) AS money_in, CAST(SUM(money_out) AS BIGINT) AS money_out,
+       CAST(arg_max(balance, d) AS BIGINT) AS closing_balance, CAST(MIN(balance) AS BIGINT) AS lowest_balance,
+       AVG(balance) AS avg_balance
+FROM daily GROUP BY 1, 2
+"""
+
+LEDGER_OVERDRAFT_PERIODS_SQL = f"""
+WITH {_DAILY},
+below AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY d) AS INTEGER) AS run FROM daily WHERE balance < 0),
+last_txn AS (SELECT customer_id, MAX(txn_date) AS last FROM customer_transactions GROUP BY 1)
+SELECT customer_id, MIN(d) AS first_day, CASE WHEN MAX(d) >= MAX(last) THEN DATE '9999-12-31' ELSE MAX(d) END AS last_day,
+       CAST(MIN(balance) AS BIGINT) AS lowest_balance
+FROM below JOIN last_txn USING (customer_id) GROUP BY customer_id, run
+"""
+
+LEDGER_NODE_FLOWS_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS id FROM customer_transactions),
+placed AS (
+  SELECT t.*, n.region_id, n.node_id,
+         row_number() OVER (PARTITION BY id ORDER BY n.start_date DESC, n.region_id DESC, n.node_id DESC) AS place
+  FROM t LEFT JOIN customer_nodes n ON t.customer_id = n.customer_id AND t.txn_date BETWEEN n.start_date AND n.end_date)
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, region_id, node_id, COUNT(*) AS txn_cnt, COUNT(DISTINCT customer_id) AS cus_cnt,
+       CAST(COALESCE(SUM(txn_amount) FILTER (txn_type = 'deposit'), 0) AS BIGINT) AS deposit_amount,
+       CAST(COALESCE(SUM(txn_amount) FILTER (txn_type IS DISTINCT FROM 'deposit'), 0) AS BIGINT) AS other_amount
+FROM placed WHERE place = 1 GROUP BY 1, 2, 3
+"""

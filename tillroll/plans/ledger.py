@@ -13,10 +13,16 @@ next one, carrying its balance forward.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.intervals import holding_at
+
 GROWTH_THRESHOLD_PCT = 5
+#: The last day of a period that is still open.
+OPEN_END = dt.date(9999, 12, 31)
 
 
 def signed_amount() -> Column:
@@ -99,6 +105,89 @@ def closing_balances(txns: DataFrame) -> DataFrame:
     )
 
 
+def monthly_statement(txns: DataFrame) -> DataFrame:
+    """Opening, closing, lowest and mean daily balance and money in and out per customer and month.
+
+    Columns ``customer_id, month, opening_balance, money_in, money_out, closing_balance, lowest_balance, avg_balance``,
+    for every month from each customer's first to last transaction month. A balance holds from a day with
+    transactions to the day before the next one, so the mean weighs each balance by its days; there is no row
+    per calendar day. A busy account is at most one row per day before the window sees it.
+    """
+    amount = signed_amount()
+    zero = F.lit(0).cast("bigint")
+    days = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(
+        F.sum(F.greatest(amount, zero)).alias("paid_in"), F.sum(F.greatest(-amount, zero)).alias("paid_out")
+    )
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    d = F.col("txn_date")
+    held = days.select(
+        "*",
+        F.sum(F.col("paid_in") - F.col("paid_out")).over(w).alias("balance"),
+        F.coalesce(F.date_sub(F.lead(d).over(w), 1), F.last_day(d)).alias("until"),
+        F.lag(d).over(w).isNull().alias("is_first"),
+    )
+    months = held.select("*", F.explode(F.sequence(F.trunc(d, "month"), "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    since = F.greatest(d, F.col("month"))
+    length = F.datediff(F.least(F.col("until"), F.last_day("month")), since) + 1
+    starts = F.col("month") == F.trunc(d, "month")
+    # Before a customer's first transaction the balance is 0.
+    empty_days = F.col("is_first") & starts & (F.dayofmonth(d) > 1)
+    totals = months.groupBy("customer_id", "month").agg(
+        F.sum(F.when(starts, F.col("paid_in")).otherwise(zero)).alias("money_in"),
+        F.sum(F.when(starts, F.col("paid_out")).otherwise(zero)).alias("money_out"),
+        F.max_by("balance", since).alias("closing_balance"),
+        F.min(F.when(empty_days, F.least(F.col("balance"), zero)).otherwise(F.col("balance"))).alias("lowest_balance"),
+        F.sum(F.col("balance") * length).alias("balance_days"),
+    )
+    return totals.select(
+        "customer_id", "month", (F.col("closing_balance") - F.col("money_in") + F.col("money_out")).alias("opening_balance"),
+        "money_in", "money_out", "closing_balance", "lowest_balance",
+        (F.col("balance_days") / F.dayofmonth(F.last_day("month"))).alias("avg_balance"),
+    )
+
+
+def overdraft_periods(txns: DataFrame) -> DataFrame:
+    """``customer_id, first_day, last_day, lowest_balance`` of every longest run of days with a balance below 0.
+
+    Only balances at the end of a day count. A run still open after the last transaction ends on 9999-12-31.
+    """
+    days = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum(signed_amount()).alias("delta"))
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    balances = days.select("customer_id", "txn_date", F.sum("delta").over(w).alias("balance"), F.lead("txn_date").over(w).alias("next_date"))
+    below = F.col("balance") < 0
+    # A run's number is how many balances of 0 or more came before it.
+    runs = balances.select("*", F.count_if(~below).over(w).alias("run")).where(below)
+    return runs.groupBy("customer_id", "run").agg(
+        F.min("txn_date").alias("first_day"),
+        F.max(F.coalesce(F.date_sub("next_date", 1), F.lit(OPEN_END))).alias("last_day"),
+        F.min("balance").alias("lowest_balance"),
+    ).drop("run")
+
+
+def node_flows(txns: DataFrame, customer_nodes: DataFrame) -> DataFrame:
+    """``month, region_id, node_id, txn_cnt, cus_cnt, deposit_amount, other_amount``: what each node carries per month.
+
+    A transaction belongs to the allocation that covers its day and started last, then has the higher region and
+    node; region and node are NULL if none covers it. Transactions are reduced to one row per customer and day
+    before they are placed.
+    """
+    amount = F.coalesce("txn_amount", F.lit(0)).cast("bigint")
+    deposit = F.col("txn_type").eqNullSafe(F.lit("deposit"))
+    days = txns.groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum(F.when(deposit, amount).otherwise(0)).alias("deposits"),
+        F.sum(F.when(deposit, 0).otherwise(amount)).alias("others"),
+    )
+    held = holding_at(txns, customer_nodes, "customer_id", "txn_date", "start_date", "end_date", ["start_date", "region_id", "node_id"])
+    placed = days.join(held, ["customer_id", "txn_date"], "left").select("*", F.trunc("txn_date", "month").alias("month"), "held.region_id", "held.node_id")
+    keys = ["month", "region_id", "node_id"]
+    per_customer = placed.groupBy(*keys, "customer_id").agg(*[F.sum(c).alias(c) for c in ("txns", "deposits", "others")])
+    return per_customer.groupBy(*keys).agg(
+        F.sum("txns").alias("txn_cnt"), F.count(F.lit(1)).alias("cus_cnt"),
+        F.sum("deposits").alias("deposit_amount"), F.sum("others").alias("other_amount"),
+    )
+
+
 def balance_growth(balances: DataFrame, threshold_pct: int = GROWTH_THRESHOLD_PCT) -> DataFrame:
     """Percent of customers with any month-end balance up by more than
     ``threshold_pct`` percent of the previous month's absolute balance.
