@@ -236,6 +236,16 @@ def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_speed(_deliveries(spark, data_dir))
 
 
+def delivery_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most deliveries under way at one moment of each day, and when."""
+    return delivery.peak_load(_deliveries(spark, data_dir))
+
+
+def runner_payroll_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the table of runners' pay per month at ``table``, a new one by default, and returns it."""
+    return write_table(delivery.payroll(_deliveries(spark, data_dir), pricing.PAY_PER_KM), table or new_location(spark, "payroll"))
+
+
 def delivery_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per runner, 100 minus the truncated percentage of cancelled orders."""
     return delivery.success_rate(_deliveries(spark, data_dir))
@@ -708,3 +718,21 @@ counts AS (SELECT exclusions[i] AS removed_id, extras[i] AS added_id, COUNT(*) A
 SELECT removed_id, added_id, r.topping_name AS removed_name, a.topping_name AS added_name, swap_cnt
 FROM counts LEFT JOIN pizza_toppings r ON r.topping_id = removed_id LEFT JOIN pizza_toppings a ON a.topping_id = added_id
 """
+
+DELIVERY_PEAK_LOAD_SQL = f"""
+WITH {DELIVERIES_CTE},
+d AS (SELECT pickup_time AS s, pickup_time + to_minutes(duration) AS e FROM deliveries
+      WHERE cancellation IS NULL AND pickup_time IS NOT NULL AND duration > 0),
+moments AS (SELECT s AS t FROM d
+            UNION SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 SECOND, INTERVAL 1 DAY)) FROM d),
+load AS (SELECT t, (SELECT COUNT(*) FROM d WHERE s <= t AND t < e) AS cnt FROM moments)
+SELECT CAST(t AS DATE) AS day, MAX(cnt) AS peak_cnt, arg_min(t, (-cnt, t)) AS peak_time FROM load GROUP BY 1
+"""
+
+RUNNER_PAYROLL_TABLE_SQL = f"""
+WITH {DELIVERIES_CTE}
+SELECT runner_id, CAST(date_trunc('month', pickup_time) AS DATE) AS pay_month, COUNT(*) AS delivery_cnt,
+       COUNT(*) FILTER (distance IS NULL) AS no_distance_cnt,
+       COALESCE(SUM(distance), 0) AS total_km, COALESCE(SUM(distance), 0) * CAST(0.3 AS DOUBLE) AS pay
+FROM deliveries WHERE cancellation IS NULL GROUP BY 1, 2
+"""

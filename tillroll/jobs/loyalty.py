@@ -69,6 +69,21 @@ def loyalty_member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, new_location(spark, "member_sales"))
 
 
+def loyalty_dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes bought together on one visit, and how much more often than by chance."""
+    return loyalty.dish_pairs(*read_tables(spark, data_dir, "purchases", "menu"))
+
+
+def loyalty_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who have stayed away longer than ever before, with what they have spent."""
+    return loyalty.winback_list(*read_tables(spark, data_dir, "purchases", "menu"))
+
+
+def loyalty_member_monthly_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member points per calendar month, with a double-points first week."""
+    return loyalty.member_monthly_points(*read_tables(spark, data_dir, "purchases", "members", "menu"))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least 1% of purchases, counted by a frequent-items sketch."""
     return loyalty.top_products(read_table(spark, data_dir, "purchases"))
@@ -173,3 +188,32 @@ SELECT *, CAST(CASE WHEN member = 'Y'
        THEN DENSE_RANK() OVER (PARTITION BY customer_id, member ORDER BY order_date) END AS INTEGER) AS ranking
 FROM s
 """
+
+LOYALTY_DISH_PAIRS_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, order_date, product_id, product_name FROM purchases JOIN menu USING (product_id)
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT (customer_id, order_date)) AS visits FROM v),
+alone AS (SELECT product_id, COUNT(*) AS cnt FROM v GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, a.product_name AS name_a, b.product_name AS name_b, COUNT(*) AS visit_cnt
+          FROM v a JOIN v b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_id < b.product_id GROUP BY ALL)
+SELECT pairs.*, CAST(visit_cnt AS DOUBLE) * visits / (CAST(x.cnt AS DOUBLE) * y.cnt) AS lift
+FROM pairs JOIN alone x ON x.product_id = product_a JOIN alone y ON y.product_id = product_b, n
+"""
+
+LOYALTY_WINBACK_LIST_SQL = f"""
+WITH v AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM v),
+c AS (SELECT customer_id, COUNT(*) AS visit_cnt, MAX(order_date) AS last_visit, CAST(MAX(gap) AS INTEGER) AS longest_gap,
+             CAST((SELECT MAX(order_date) FROM purchases) - MAX(order_date) AS INTEGER) AS days_away FROM g GROUP BY 1),
+spend AS ({LOYALTY_TOTAL_SPEND_SQL})
+SELECT c.*, total_spend FROM c LEFT JOIN spend USING (customer_id) WHERE visit_cnt >= 2 AND days_away > longest_gap
+"""
+
+LOYALTY_MEMBER_MONTHLY_POINTS_SQL = f"""
+WITH {_JOIN_DATES}
+SELECT p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE) AS month,
+       CAST(SUM(m.price * 10 * CASE WHEN p.order_date BETWEEN j.join_date AND j.join_date + 6 OR m.product_name = 'sushi'
+                                    THEN 2 ELSE 1 END) AS BIGINT) AS total_point
+FROM purchases p JOIN j ON p.customer_id = j.customer_id JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
-from tillroll.operators import gap_free_key
+from tillroll.operators import gap_free_key, latest_per_key
 from tillroll.plans import billing, kpis, subscriptions
-from tillroll.sources import merge_by_key, read_table, write_table
-from tillroll.sources.sinks import new_location
+from tillroll.sources import append_changes, merge_by_key, read_appended, read_latest, read_table, write_table
+from tillroll.sources.sinks import last_batch, new_location, with_batch
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +116,49 @@ def payments_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select("payment_id", "customer_id", "payment_order")
 
 
+PERIOD_SCHEMA = StructType(
+    [
+        StructField("period_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("plan_id", IntegerType()),
+        StructField("valid_from", DateType()),
+        StructField("valid_to", DateType()),
+    ]
+)
+
+
+def load_plan_history(changes: DataFrame, table: str, month: dt.date) -> None:
+    """Load the plan changes of one calendar month into the history table at ``table``.
+
+    New periods get keys that go on from the largest one stored, in the order of customer and day. Periods that
+    they replace are written again with their last day; stored rows are never rewritten, and readers take the
+    newest row per key. Months are loaded in order. A month that is stored already is left alone, so a repeated
+    load gives out no key twice.
+    """
+    spark, batch = changes.sparkSession, month.year * 12 + month.month
+    if last_batch(spark, table) >= batch:
+        return
+    stored = read_appended(spark, table, with_batch(PERIOD_SCHEMA))
+    largest = stored.agg(F.max("period_id")).first()[0] or 0
+    in_month = changes.where((F.col("start_date") >= F.lit(month)) & (F.col("start_date") <= F.last_day(F.lit(month))))
+    added = gap_free_key(subscriptions.plan_periods(in_month), ["customer_id", "valid_from"], "period_id", after=largest)
+    first = added.groupBy("customer_id").agg(F.min("valid_from").alias("next_from"))
+    # A customer's open period is the latest of those ever stored as open.
+    opened = stored.where(F.col("valid_to") == F.lit(subscriptions.OPEN_END)).join(first, "customer_id")
+    ended = latest_per_key(opened, ["customer_id"], ["valid_from"]).withColumn("valid_to", F.date_sub("next_from", 1))
+    names = PERIOD_SCHEMA.fieldNames()
+    append_changes(added.select(*names).unionByName(ended.select(*names)), table, batch)
+
+
+def subs_plan_history_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every customer's plans as validity periods with lasting keys, loaded month by month into ``table``, a new one by default."""
+    changes, table = read_table(spark, data_dir, "subscriptions"), table or new_location(spark, "plan_history")
+    months = changes.where("plan_id is not null and start_date is not null").select(F.trunc("start_date", "month").alias("m")).distinct()
+    for row in months.orderBy("m").collect():  # one row per month
+        load_plan_history(changes, table, row.m)
+    return read_latest(spark, table, ["period_id"], PERIOD_SCHEMA)
+
+
 def billing_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly subscription revenue over all history with the change from the previous paying month."""
     return billing.revenue_growth(_log(spark, data_dir))
@@ -132,6 +179,11 @@ def kpi_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.cohort_retention(_log(spark, data_dir))
 
 
+def kpi_cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per signed-up customer of each monthly cohort, added up month by month since sign-up."""
+    return kpis.cohort_lifetime_value(_log(spark, data_dir))
+
+
 def kpi_revenue_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per active and per paying customer."""
     return kpis.revenue_per_customer(_log(spark, data_dir))
@@ -406,3 +458,21 @@ SELECT n.last_plan, COUNT(*) AS cus_cnt, AVG(n.start_date - n.signup) AS day_avg
 FROM n JOIN fc ON n.customer_id = fc.customer_id AND n.pos = fc.pos
 WHERE n.pos > 1 GROUP BY n.last_plan
 """
+
+SUBS_PLAN_HISTORY_TABLE_SQL = """
+WITH d AS (SELECT customer_id, start_date AS valid_from, MAX(plan_id) AS plan_id FROM subscriptions
+           WHERE plan_id IS NOT NULL AND start_date IS NOT NULL GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY date_trunc('month', valid_from), customer_id, valid_from) AS period_id, customer_id, plan_id, valid_from,
+       COALESCE(lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) - 1, DATE '9999-12-31') AS valid_to
+FROM d
+"""
+
+KPI_COHORT_LIFETIME_VALUE_SQL = f"""
+WITH {_ALL_PAYMENTS},
+members AS (SELECT customer_id, date_trunc('month', MIN(start_date)) AS cohort FROM log WHERE plan_name = 'trial' GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS cus_cnt FROM members GROUP BY 1),
+grid AS (SELECT cohort, cus_cnt, CAST(unnest(range(0, date_diff('month', cohort, (SELECT m FROM mx)) + 1)) AS INTEGER) AS month_no FROM sizes)
+SELECT CAST(cohort AS DATE) AS cohort, month_no, cus_cnt, CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(revenue AS DOUBLE) / cus_cnt AS value_per_customer
+FROM (SELECT g.*, COALESCE((SELECT SUM(amount) FROM paid JOIN members USING (customer_id)
+                            WHERE members.cohort = g.cohort AND payment_date < g.cohort + to_months(g.month_no + 1)), 0) AS revenue FROM grid g)
+"""

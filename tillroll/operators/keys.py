@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def gap_free_key(
-    df: DataFrame, order: list[str], key: str, num_partitions: int | None = None
+    df: DataFrame, order: list[str], key: str, num_partitions: int | None = None, after: int = 0
 ) -> DataFrame:
     """Number rows 1, 2, ... without gaps in the order of ``order`` (ascending).
 
+    With ``after``, the largest key stored so far, the numbers go on from there.
+
     A global ``row_number`` would move every row to one partition. Instead the
     rows are range-partitioned and sorted on ``order``; each row gets a
     position inside its partition; the partitions' row counts (one small row
@@ -35,5 +37,5 @@ def gap_free_key(
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(
-        key, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+        key, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1 + after).cast("bigint")
     ).drop("_part", "_pos", "_first", "_offset")

@@ -16,7 +16,7 @@ before they meet the deliveries, so the join shuffles counts, not pizzas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import text
@@ -366,6 +366,46 @@ def delivery_speed(deliveries_df: DataFrame) -> DataFrame:
     )
 
 
+def peak_load(deliveries_df: DataFrame) -> DataFrame:
+    """``day, peak_cnt, peak_time``: the most deliveries under way at one moment of each day, and the first such moment.
+
+    A delivery is under way from its pickup up to, but not including, pickup plus duration. One that goes past
+    midnight is cut there and opens the next day. Pickups and ends are summed per second before any window, so the
+    running count of a day passes over 86,400 rows at most, however many deliveries there are.
+    """
+    start = F.col("pickup_time")
+    under_way = deliveries_df.where(F.col("cancellation").isNull() & start.isNotNull() & (F.col("duration") > 0)).select(
+        start.alias("start"), (start + F.make_dt_interval(mins=F.col("duration"))).alias("end")
+    )
+    second = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t).cast("int")
+    first, last = F.to_date("start"), F.to_date("end")
+    day = F.col("day")
+    events = under_way.select("*", F.explode(F.sequence(first, last)).alias("day")).select(
+        "day",
+        F.inline(F.array(
+            F.struct(F.when(day == first, second("start")).otherwise(0).alias("second"), F.lit(1).alias("change")),
+            F.struct(F.when(day == last, second("end")).alias("second"), F.lit(-1).alias("change")),
+        )),
+    )
+    changes = events.where("second is not null").groupBy("day", "second").agg(F.sum("change").alias("change"))
+    running = changes.select("day", "second", F.sum("change").over(Window.partitionBy("day").orderBy("second")).alias("cnt"))
+    peak = running.groupBy("day").agg(F.max(F.struct("cnt", (-F.col("second")).alias("back"))).alias("p")).where("p.cnt > 0")
+    return peak.select("day", F.col("p.cnt").alias("peak_cnt"), (day.cast("timestamp_ntz") + F.make_dt_interval(secs=-F.col("p.back"))).alias("peak_time"))
+
+
+def payroll(deliveries_df: DataFrame, per_km: float) -> DataFrame:
+    """``runner_id, pay_month, delivery_cnt, no_distance_cnt, total_km, pay``: what runners are owed per month of pickup.
+
+    Deliveries without a pickup time make a month of their own, NULL; those without a distance earn nothing yet.
+    """
+    done = deliveries_df.where(F.col("cancellation").isNull())
+    km = F.coalesce(F.sum("distance"), F.lit(0.0))
+    return done.groupBy("runner_id", F.trunc("pickup_time", "month").alias("pay_month")).agg(
+        F.count(F.lit(1)).alias("delivery_cnt"), F.count_if(F.col("distance").isNull()).alias("no_distance_cnt"),
+        km.alias("total_km"), (km * F.lit(per_km)).alias("pay"),
+    )
+
+
 def success_rate(deliveries_df: DataFrame, exact: bool = False) -> DataFrame:
     """``100 - (100 * cancelled div orders)`` per runner, truncating as integers do.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_index
 from tillroll.plans.billing import all_payments, monthly_revenue
 from tillroll.plans.subscriptions import CHURN, TRIAL, customer_order, is_plan
 
@@ -139,6 +140,26 @@ def cohort_retention(log: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) ->
     )
 
 
+def cohort_lifetime_value(log: DataFrame) -> DataFrame:
+    """``cohort, month_no, cus_cnt, revenue, value_per_customer``: a cohort's payments added up since sign-up.
+
+    Every cohort has a row for each month from its own to the log's last one, months without payments included.
+    ``revenue`` holds all payments up to the end of that month, also any from before the sign-up. Payments are
+    summed per customer and month before they meet the cohorts, and per cohort and month before they are added up.
+    """
+    last_month = log.agg(_month(F.max("start_date"))).scalar()
+    members = log.where(is_plan(TRIAL)).groupBy("customer_id").agg(_month(F.min("start_date")).alias("cohort"))
+    paid = all_payments(log).groupBy("customer_id", _month(F.col("payment_date")).alias("month")).agg(F.sum("amount").alias("amount"))
+    month_no = lambda month: F.greatest(F.lit(0), month_index(month) - month_index(F.col("cohort")))
+    revenue = paid.join(members, "customer_id").groupBy("cohort", month_no(F.col("month")).alias("month_no")).agg(F.sum("amount").alias("amount"))
+    sizes = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("cus_cnt"))
+    grid = sizes.select("*", month_no(last_month).alias("last_no")).select("cohort", "cus_cnt", F.explode(F.sequence(F.lit(0), "last_no")).alias("month_no"))
+    so_far = F.sum("amount").over(Window.partitionBy("cohort").orderBy("month_no"))
+    return grid.join(revenue, ["cohort", "month_no"], "left").select(
+        "cohort", "month_no", "cus_cnt", F.coalesce(so_far, F.lit(0)).cast("decimal(18,2)").alias("revenue")
+    ).withColumn("value_per_customer", F.col("revenue").cast("double") / F.col("cus_cnt"))
+
+
 def revenue_per_customer(log: DataFrame) -> DataFrame:
     """``month, revenue, per_active, per_paying`` for every month of the log's span."""
     revenue = monthly_revenue(all_payments(log))

@@ -183,13 +183,79 @@ def promo_points(
     ``cutoff``. Days 0 to ``promo_days - 1`` after joining earn double on every
     dish; other days double only the bonus dish. Factors never stack.
     """
+    d, j = F.col("order_date"), F.col("join_date")
+    earned = _promo_earnings(purchases, members, menu, rate, bonus_dish, bonus_factor, promo_days)
+    counted = earned.where((d < j) | ((d >= j) & (d <= F.lit(cutoff))))
+    return counted.groupBy("customer_id").agg(F.sum("points").cast("bigint").alias("total_point"))
+
+
+def _promo_earnings(
+    purchases: DataFrame, members: DataFrame, menu: DataFrame, rate: int, bonus_dish: str, bonus_factor: int, promo_days: int
+) -> DataFrame:
+    """``customer_id, join_date, order_date, points`` of members' purchases per day and dish."""
     items = _priced(daily_items(purchases).join(join_dates(members), "customer_id"), menu)
     d, j = F.col("order_date"), F.col("join_date")
-    counted = items.where((d < j) | ((d >= j) & (d <= F.lit(cutoff))))
     in_promo = (d >= j) & (d <= F.date_add(j, promo_days - 1))
     factor = F.when(in_promo, F.lit(bonus_factor)).otherwise(_dish_factor(bonus_dish, bonus_factor))
-    pts = F.col("price") * F.lit(rate) * factor * F.col("cnt")
-    return counted.groupBy("customer_id").agg(F.sum(pts).cast("bigint").alias("total_point"))
+    return items.select("customer_id", "join_date", "order_date", (F.col("price") * F.lit(rate) * factor * F.col("cnt")).alias("points"))
+
+
+def member_monthly_points(
+    purchases: DataFrame,
+    members: DataFrame,
+    menu: DataFrame,
+    rate: int = POINT_RATE,
+    bonus_dish: str = BONUS_DISH,
+    bonus_factor: int = BONUS_FACTOR,
+    promo_days: int = PROMO_DAYS,
+) -> DataFrame:
+    """``customer_id, month, total_point``: members' points per calendar month, with the double-points first week."""
+    earned = _promo_earnings(purchases, members, menu, rate, bonus_dish, bonus_factor, promo_days).where(F.col("order_date").isNotNull())
+    return earned.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("points").cast("bigint").alias("total_point")
+    )
+
+
+def dish_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """``product_a, product_b, name_a, name_b, visit_cnt, lift`` of every two dishes bought on one visit.
+
+    ``lift`` says how much more often than by chance. Visits are first reduced to their distinct dishes, and equal
+    visits to one row with a count; only those few baskets are taken apart into pairs.
+    """
+    known = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).join(
+        menu.select("product_id"), "product_id", "left_semi"
+    )
+    visits = known.groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_id")).alias("dishes"))
+    baskets = visits.groupBy("dishes").agg(F.count(F.lit(1)).alias("n"))
+    both = F.flatten(F.transform("dishes", lambda a: F.transform(
+        F.filter("dishes", lambda b: b >= a), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))
+    )))
+    # A dish paired with itself counts the visits that have it.
+    counts = baskets.select("n", F.inline(both)).groupBy("product_a", "product_b").agg(F.sum("n").alias("visit_cnt"))
+    alone = F.col("product_a") == F.col("product_b")
+    visits_with = lambda side: F.max(F.when(alone, F.col("visit_cnt"))).over(Window.partitionBy(side))
+    pairs = counts.select("*", visits_with("product_a").alias("with_a"), visits_with("product_b").alias("with_b")).where(~alone)
+    all_visits = baskets.agg(F.sum("n").cast("double")).scalar()
+    for side in ("a", "b"):
+        pairs = pairs.join(menu.select(F.col("product_id").alias(f"product_{side}"), F.col("product_name").alias(f"name_{side}")), f"product_{side}")
+    lift = F.col("visit_cnt") * all_visits / (F.col("with_a").cast("double") * F.col("with_b"))
+    return pairs.select("product_a", "product_b", "name_a", "name_b", "visit_cnt", lift.alias("lift"))
+
+
+def winback_list(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Customers who have stayed away longer than ever before.
+
+    Columns ``customer_id, visit_cnt, last_visit, longest_gap, days_away, total_spend``, for customers with two
+    visits or more. Days away count up to the latest purchase of anybody.
+    """
+    today = purchases.agg(F.max("order_date")).scalar()
+    days = purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    gap = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
+    habits = days.select("customer_id", "order_date", gap.alias("gap")).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("visit_cnt"), F.max("order_date").alias("last_visit"), F.max("gap").alias("longest_gap")
+    )
+    away = habits.withColumn("days_away", F.datediff(today, "last_visit")).where("days_away > longest_gap")
+    return away.join(total_spend(purchases, menu), "customer_id", "left")
 
 
 def member_ranking(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ REPORT_YEAR = 2020
 SNAPSHOT_DATE = dt.date(2020, 12, 31)
 TRIAL_DAYS = 7
 BUCKET_DAYS = 30
+#: The last day of a period that is still open.
+OPEN_END = dt.date(9999, 12, 31)
 
 
 def change_log(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -246,3 +248,14 @@ def current_plan(log: DataFrame) -> DataFrame:
         log.select("customer_id", "start_date", "plan_id", "plan_name"), ["customer_id"], ["start_date", "plan_id"]
     )
     return latest.select("customer_id", "plan_id", "plan_name", "start_date")
+
+
+def plan_periods(subscriptions: DataFrame) -> DataFrame:
+    """``customer_id, plan_id, valid_from, valid_to``: each change as the period until the customer's next one.
+
+    Of several changes on one day the highest plan counts. Periods without a next change end on 9999-12-31.
+    """
+    changes = subscriptions.where(F.col("plan_id").isNotNull() & F.col("start_date").isNotNull())
+    days = changes.groupBy("customer_id", F.col("start_date").alias("valid_from")).agg(F.max("plan_id").alias("plan_id"))
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return days.select("customer_id", "plan_id", "valid_from", F.coalesce(F.date_sub(following, 1), F.lit(OPEN_END)).alias("valid_to"))

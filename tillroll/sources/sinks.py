@@ -173,6 +173,12 @@ def _committed(spark: SparkSession, path: str) -> tuple[int, list[int]]:
     return snapshot, sorted(bid for kind, bid in done if kind == "batch" and bid > snapshot)
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The newest committed batch id of an append table, -1 if there is none."""
+    snapshot, batches = _committed(spark, path)
+    return batches[-1] if batches else snapshot
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All committed rows of an append table: the newest snapshot plus later batches."""
     snapshot, batches = _committed(spark, path)
@@ -213,17 +219,18 @@ def append_changes(df: DataFrame, path: str, batch_id: int) -> None:
     append_batch(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), path, batch_id)
 
 
-def _with_batch(schema: StructType) -> StructType:
+def with_batch(schema: StructType) -> StructType:
+    """The columns of a change table's stored rows."""
     return StructType(list(schema.fields) + [StructField("_batch", LongType())])
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
     """The newest row per key of a change table written by ``append_changes``."""
-    changes = read_appended(spark, path, _with_batch(schema))
+    changes = read_appended(spark, path, with_batch(schema))
     return latest_per_key(changes, keys, ["_batch"]).select(*schema.fieldNames())
 
 
 def compact_changes(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> int:
     """Fold a change table to its newest row per key (see ``compact``)."""
-    full = _with_batch(schema)
+    full = with_batch(schema)
     return compact(spark, path, full, lambda rows: latest_per_key(rows, keys, ["_batch"]))
