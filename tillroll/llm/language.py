@@ -9,7 +9,6 @@ and a text whose margin is too narrow is not accepted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
-#: Bytes of a text compressed at a time, and of each sampled text in a dictionary.
-PIECE, EXCERPT = 4000, 1500
-#: Most languages that are learned (the most frequent ones) and sampled documents of each.
-MOST_LANGUAGES, SAMPLED = 200, 96
+#: Bytes of a text compressed at a time.
+PIECE = 4000
+#: Sampled documents of each language, and characters read of each. With very many languages excerpts get shorter,
+#: so that all dictionaries together stay under TOGETHER characters.
+SAMPLED, EXCERPT, TOGETHER = 96, 1500, 1 << 26
 SETTINGS = dict(window_log=18, hash_log=17, chain_log=16, search_log=3, min_match=4, strategy=zstandard.STRATEGY_GREEDY,
                 write_content_size=False, write_checksum=False, write_dict_id=False)
 
@@ -30,19 +29,23 @@ SETTINGS = dict(window_log=18, hash_log=17, chain_log=16, search_log=3, min_matc
 def learn(docs: DataFrame) -> dict[str, bytes]:
     """One dictionary per language from docs (doc_id, text, lang), the most frequent language first.
 
-    Null languages and texts without letters teach nothing. Each language's documents are dealt into
-    SAMPLED groups by hash of doc_id, and an excerpt of one document of each group is read.
+    Every language that occurs is learned. Null languages and texts without letters teach nothing. Each language's
+    documents are dealt into SAMPLED groups by hash of doc_id, and an excerpt of one document of each group is read,
+    from a place in the text that the hash picks.
     """
     usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
     mixed = F.xxhash64("doc_id", F.lit("language"))
-    # At most MOST_LANGUAGES rows, and SAMPLED times as many.
-    chosen = usable.join(F.broadcast(languages), "lang").groupBy("lang", "n", F.pmod(mixed, F.lit(SAMPLED)).alias("slot")).agg(
-        F.min_by("doc_id", mixed).alias("doc_id")
-    )
-    excerpt = F.lower(F.substring("text", 1, EXCERPT)).alias("text")
+    slots = usable.groupBy("lang", F.pmod(mixed, F.lit(SAMPLED)).alias("slot")).agg(F.min_by("doc_id", mixed).alias("doc_id"), F.count("*").alias("n"))
+    slots = slots.toPandas()  # at most SAMPLED rows per language
+    if not len(slots):
+        return {}
+    slots["n"] = slots.groupby("lang")["n"].transform("sum")
+    size = max(1, min(EXCERPT, TOGETHER // len(slots)))
+    chosen = usable.sparkSession.createDataFrame(slots[["lang", "doc_id", "slot", "n"]])
+    start = F.pmod(mixed, F.greatest(F.lit(1), F.length("text") - size + 1)).cast("int") + 1
+    excerpt = F.lower(F.substring(F.col("text"), start, F.lit(size))).alias("text")
     rows = usable.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "n", "slot", excerpt).toPandas()
-    rows = rows.sort_values(["n", "lang", "slot", "text"], ascending=[False, True, True, True])
+    rows = rows.drop_duplicates().sort_values(["n", "lang", "slot", "text"], ascending=[False, True, True, True])
     return {lang: "\n".join(part["text"]).encode("utf-8", "replace") for lang, part in rows.groupby("lang", sort=False)}
 
 
@@ -74,7 +77,7 @@ def language(text: Column, dictionaries: dict[str, bytes], least_margin: float =
         compressors = [compressor(d) for d in dictionaries.values()]
 
         def one(text: str | None) -> tuple[str, float, bool]:
-            if not names or not text or not LETTER.search(text):
+            if not names or not text or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0, False
             sizes = compressed_sizes(text, compressors)
             best, *others = sorted(sizes)
