@@ -72,7 +72,7 @@ def test_benchmark_passages_with_substitutions(spark):
     docs = {1: items[0], 2: fill(30) + items[1], 3: fill(9) + changed + fill(9), 4: fill(5) + spoiled, 5: fill(20_000) + items[3][40:130] + fill(3), 6: fill(50)}
     rows = [(i, ", ".join(w).upper() + ".") for i, w in docs.items()] + [(2, ", ".join(docs[2])), (7, None), (8, ""), (None, " ".join(items[1]))]
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
-    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(50, None), (51, "too short"), (1, " ".join(items[1]))], "item_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(50, None), (51, "too short"), (52, ""), (1, " ".join(items[1]))], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in decontamination.leaked_passages(table, tests).collect()}
     assert set(got) == {(1, 0), (2, 1), (3, 2), (5, 3), (None, 1)}
     assert got[2, 1].position == 30 and got[3, 2].share == 33 / 40
@@ -94,6 +94,44 @@ def test_parts_of_benchmark_items_are_found_wherever_they_start(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_short_items_count_as_whole_sequences(spark):
+    items = spark.createDataFrame([(1, "five little words stand here"), (2, "only four words here"), (3, "these seven words are one short item")], "item_id long, text string")
+    texts = {1: "so five little words stand here.", 2: "so five little words stood here", 3: "only four words here", 4: "These seven words, are one short item", 5: "these seven words are one short thing"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = lambda **options: {(r.doc_id, r.item_id, r.position, r.words) for r in decontamination.leaked_passages(docs, items, **options).collect()}
+    assert found() == {(1, 1, 1, 5), (4, 3, 0, 7)}
+    assert found(least_item=4) == {(1, 1, 1, 5), (4, 3, 0, 7), (3, 2, 0, 4)}
+    assert found(least_item=6) == {(4, 3, 0, 7)}
+
+
+def test_of_equal_stretches_the_first_counts(spark):
+    words = " ".join(f"w{i}" for i in range(9))
+    docs = spark.createDataFrame([(1, f"x {words} y {words}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, words)], "item_id long, text string")
+    assert [(r.position, r.words) for r in decontamination.leaked_passages(docs, items).collect()] == [(1, 9)]
+
+
+def test_revisits_of_one_response_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    pages = spark.range(9000, numPartitions=6).selectExpr(
+        "id record_id", "concat('http://a.b/', if(id % 2 = 0, 0, id % 900)) url", "timestamp_seconds(id) fetched_at",
+        "if(id < 900, 'response', 'revisit') kind", "string(null) etag", "string(null) last_modified", "map('Date', uuid()) headers", "string(id) body",
+    )
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = revisits.resolve_revisits(pages)
+        assert len(got.collect()) == 8100
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan[: plan.index("== Initial Plan ==")]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_longest_stretch_equals_all_stretches():
     rng = np.random.default_rng(2)
     for n in [*range(1, 30)] * 8:

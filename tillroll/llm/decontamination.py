@@ -25,9 +25,11 @@ from tillroll.sources.sinks import storage_root
 
 #: Positions of a window that count (1) and that may differ (0).
 MASKS = ("111011", "1111001", "10010111")
-#: Tokens in an item at least, and in a quoted part of one; shorter ones are too likely to occur by chance.
+#: Tokens from which an item may differ in some of them; shorter items count as exact sequences.
 #: At a share of 0.8 the masks find every stretch of 8 to 20 tokens, whichever of them differ.
-LEAST_TOKENS, LEAST_QUOTE = 8, 13
+TOLERANT = 8
+#: Tokens in an item at least, and in a quoted part of one; shorter ones are too likely to occur by chance.
+LEAST_ITEM, LEAST_QUOTE = 5, 13
 #: Tokens kept on both sides of the seeds found in a document.
 AROUND = 50
 #: Bits of the Bloom filter: 8 MB whatever the benchmark's size.
@@ -69,14 +71,19 @@ def filter_spots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes & np.uint64(FILTER_BITS - 1), (hashes >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)
 
 
+def masks_for(size: int) -> tuple[str, ...]:
+    """The masks for an item of ``size`` tokens: a short one is hashed as a whole."""
+    return MASKS if size >= TOLERANT else ("1" * size,)
+
+
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = TokenHashes()
     for batch in batches:
         rows = []
         for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
             tokens = known.of(text)
-            if len(tokens) >= LEAST_TOKENS:
-                seeds = [{"hash": int(h), "at": i} for m in MASKS for i, h in enumerate(seed_hashes(tokens, m).view(np.int64))]
+            if len(tokens):
+                seeds = [{"hash": int(h), "at": i} for m in masks_for(len(tokens)) for i, h in enumerate(seed_hashes(tokens, m).view(np.int64))]
                 key = xxhash.xxh64_intdigest(tokens.tobytes() + f"{item}".encode()) >> 1
                 rows.append({"item_id": item, "item": key, "wanted": tokens.view(np.int64).tolist(), "seeds": seeds})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
@@ -97,12 +104,12 @@ def benchmark_filter(seeds: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _regions(doc_ids: list, texts: list, known: TokenHashes, table: np.ndarray) -> Iterator[dict]:
+def _regions(doc_ids: list, texts: list, known: TokenHashes, table: np.ndarray, masks: list[str]) -> Iterator[dict]:
     """The parts of each text that may hold an item or a part of one: their tokens, and the seeds found with their positions."""
     for doc_id, text in zip(doc_ids, texts):
         tokens = known.of(text)
         hits, hashes = [], []
-        for mask in MASKS:
+        for mask in masks:
             found = seed_hashes(tokens, mask)
             one, two = filter_spots(found)
             held = (table[one >> np.uint64(6)] >> (one & np.uint64(63))) & (table[two >> np.uint64(6)] >> (two & np.uint64(63))) & np.uint64(1)
@@ -143,13 +150,17 @@ def longest_stretch(same: np.ndarray, least_share: float) -> tuple[int, int]:
     return int(at[first[best]]), int(at[best]) + 1
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_quote: int = LEAST_QUOTE) -> DataFrame:
+def leaked_passages(
+    docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_quote: int = LEAST_QUOTE, least_item: int = LEAST_ITEM
+) -> DataFrame:
     """Benchmark items found in documents, whole or in part: doc_id, item_id, share, position and words.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. One row per pair, with the longest stretch of
     the item in which at least ``least_share`` of the words agree: that share, where the stretch starts in the
     document (in words, from 0) and its number of words. Parts of an item count from ``least_quote`` words on.
-    Null texts and items under LEAST_TOKENS words match nothing; repeated rows change nothing.
+    Of equally long stretches the one with the larger share counts, then the one that starts first in the document.
+    Items count from ``least_item`` words on; under TOLERANT words all of an item's words must stand there as they
+    are. Null texts match nothing; repeated rows change nothing.
     """
     spark = docs.sparkSession
     storage_root(spark)
@@ -158,15 +169,19 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_share: float =
     items = (
         benchmark.select("item_id", "text")
         .mapInArrow(_items, f"item_id {item_type}, item long, wanted array<long>, seeds array<struct<hash:long,at:int>>")
+        .where(F.size("wanted") >= least_item)
         .checkpoint()
     )
+    # Documents are searched for short items of the lengths that occur, fewer than TOLERANT.
+    short = items.where(F.size("wanted") < TOLERANT).select(F.size("wanted").alias("n")).distinct().collect()
+    masks = [*MASKS, *sorted(masks_for(r.n)[0] for r in short)]
     seeds = items.select("item", F.explode("seeds").alias("s")).select("item", "s.hash", F.col("s.at").alias("seed_at"))
     table = spark.sparkContext.broadcast(benchmark_filter(seeds))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TokenHashes()
         for batch in batches:
-            rows = _regions(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), known, table.value)
+            rows = _regions(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), known, table.value, masks)
             yield pa.RecordBatch.from_pylist(list(rows), schema=pa.schema([
                 ("doc_id", batch.schema.field("doc_id").type), ("region", pa.int64()), ("start", pa.int32()), ("tokens", pa.list_(pa.int64())),
                 ("seeds", pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tillroll.operators.joins import join_reduced
 from tillroll.sources.sinks import storage_root
 
 #: Headers of a 304 that describe its own message and never replace those of the stored response.
@@ -97,7 +98,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     tags = F.regexp_replace("etag", "^W/", "") == F.regexp_replace("full_etag", "^W/", "")
     agree = F.coalesce(tags, F.col("last_modified") == F.col("full_modified"), F.lit(True))
     outcome = F.when(F.col("refers_to").isNull(), "missing").when(agree, "resolved").otherwise("changed")
-    return asked.join(full, "wanted", "left").withColumn("outcome", outcome).select(
+    # A page asked for again and again gives one response very many revisits, which have to be spread over tasks.
+    return join_reduced(asked, full, ["wanted"], "left").withColumn("outcome", outcome).select(
         "record_id", "url", "refers_to", "outcome",
         F.when(F.col("outcome") == "resolved", merged_headers(F.col("full_headers"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
         F.when(F.col("outcome") == "resolved", F.col("body")).alias("body"),

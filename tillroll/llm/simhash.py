@@ -112,7 +112,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
     """
     storage_root(docs.sparkSession)
     own = fingerprints(docs, words).checkpoint()
-    distinct = own.groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
+    # Fingerprints are small but become many candidate keys each, so they are spread over all tasks.
+    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = own.groupBy("bits").agg(F.min("doc_id").alias("first")).repartition(slots, "bits").checkpoint()
     reached = roots(links(distinct, distance))
     rooted = distinct.join(reached, distinct.bits == reached.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root")).checkpoint()
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id")).checkpoint()
