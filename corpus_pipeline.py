@@ -3,6 +3,10 @@
 Five stages run in order, each over all that the one before kept, and each result is
 written to shared storage and read again, so a lost executor never repeats an earlier
 stage. The first four drop documents and keep their columns; the last returns token ids.
+
+A null or empty text counts as clean in the toxicity stage and goes in the language stage, as it
+has no letters. The later stages would take it for an empty text: one copy stays, it holds no
+benchmark item, and its ids are empty. Repeated rows are near duplicates of each other.
 """
 
 from __future__ import annotations
