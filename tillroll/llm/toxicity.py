@@ -40,7 +40,7 @@ SHORTEST, LONGEST, REMEMBERED = 4, 8, 1 << 18
 #: least share, so that the words of a rare language or topic are learned too.
 SIGNIFICANT, LEAST_DOCS = 5.0, 4
 #: Tokens that the random field is trained on at most, and tokens of one text among them.
-TOKENS, LONGEST_TEXT = 1 << 21, 1 << 16
+TOKENS, LONGEST_TEXT = 1 << 20, 1 << 16
 #: Precision of the weights' normal prior, and most steps of the training.
 PENALTY, STEPS = 0.1, 60
 
