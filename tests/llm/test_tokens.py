@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -26,40 +27,51 @@ def texts(spark):
     return rows, spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("clash")).repartition(3)
 
 
-def test_language_model_equals_brute_force_and_adds_up(spark, texts, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_brute_force_and_adds_up(spark, texts, monkeypatch, order):
     monkeypatch.setattr(katz, "CHUNK", 500)
     rows, docs = texts
     split = lambda t: (t or "").encode().lower().split() + [None]
     train = [split(t) for i, t in rows if i is not None and i % 3]
     single = Counter(w for t in train for w in t)
-    double = Counter(p for t in train for p in zip([None, *t], t))
+    count = {1: Counter((w,) for w in single.elements())}
+    for n in range(2, order + 1):
+        count[n] = Counter(tuple(t[i : i + n]) for t in ([None, *t] for t in train) for i in range(len(t) - n + 1))
     frequencies = lambda c: np.bincount([min(v, katz.RELIABLE + 2) for v in c.values()], minlength=katz.RELIABLE + 3)
-    one, two = katz.good_turing(frequencies(single), single.total()), katz.good_turing(frequencies(double), double.total())
-    cut = lambda model, n: float(model.discounted(np.array([n]))[0])
-    known = {w: cut(one, n) / (one.tokens + 1) for w, n in single.items()}
-    unknown = 1 - sum(known.values())
-    seen, lower = Counter(), Counter()
-    for (h, w), n in double.items():
-        seen[h] += cut(two, n) / (single[h] + 1)
-        lower[h] += known[w]
-
-    def p(h, w):
-        if double[h, w]:
-            return cut(two, double[h, w]) / (single[h] + 1)
-        return known.get(w, unknown) * (1 - seen[h]) / (1 - lower[h])
-
-    for h in (None, b"cat", b"rare1"):
-        assert sum(p(h, w) for w in [*single, b"never seen"]) == pytest.approx(1)
-    got = katz.score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+    models = {n: katz.good_turing(frequencies(c), c.total()) for n, c in count.items()}
+    cut = lambda gram: float(models[len(gram)].discounted(np.array([count[len(gram)][gram]]))[0])
+    unknown = 1 - sum(cut(g) for g in count[1]) / (single.total() + 1)
+    after = {}
+    for n in range(2, order + 1):
+        for gram in count[n]:
+            after.setdefault(gram[:-1], []).append(gram[-1])
+
+    @lru_cache(None)
+    def weight(history):
+        return (1 - sum(p(history, w) for w in after[history])) / (1 - sum(p(history[1:], w) for w in after[history]))
+
+    def p(history, w):
+        gram = (*history, w)
+        if not history:
+            return cut(gram) / (single.total() + 1) if count[1][gram] else unknown
+        if count[len(gram)][gram]:
+            return cut(gram) / (count[len(history)][history] + 1)
+        return p(history[1:], w) * (weight(history) if count[len(history)][history] else 1)
+
+    for history in [(None,), (b"cat",), (b"rare1",), (None, b"the"), (b"cat", b"sat"), (b"never", b"cat"), (b"the", b"cat", b"sat")]:
+        if len(history) < order:
+            assert sum(p(history, w) for w in [*single, b"never seen"]) == pytest.approx(1)
+    got = katz.score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()
     assert len(got) == len(rows)
     texts_of = dict(rows)
     for r in got:
         words = split(texts_of[r.doc_id])
-        assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in zip([None, *words], words)))
+        before = [None, *words]
+        assert r.score == pytest.approx(sum(math.log10(p(tuple(before[max(0, i + 2 - order) : i + 1]), w)) for i, w in enumerate(words)))
         assert r.base_score == pytest.approx(sum(math.log10((single[w] + 0.5) / (single.total() + 0.5 * (len(single) + 1))) for w in words))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in single for w in words), single.total())
-    assert {(r.score, r.base_score) for r in katz.score_texts(docs, F.lit(False)).collect()} == {(0.0, 0.0)}
-    assert katz.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    assert {(r.score, r.base_score) for r in katz.score_texts(docs, F.lit(False), order).collect()} == {(0.0, 0.0)}
+    assert katz.score_texts(docs.limit(0), F.lit(True), order).count() == 0
 
 
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))

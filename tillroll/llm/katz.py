@@ -1,25 +1,27 @@
 """Score texts with a Katz backoff language model learned from the same collection.
 
-The model has two orders. A pair seen in training has its Good-Turing discounted
-relative frequency; any other pair has the word's own probability, times the backoff
-weight of the word before it. A word is scored the same way: discounted frequency if
-seen, or else the mass that discounting left over. Weights are exact: after any word the
-probabilities of all known words, the end and "any unknown word" add up to one. The end of
-a text is a token, and stands before the first word as well.
-
-Nearly every pair of words in a text is rare, so the tables of counts are as large as the
-corpus and can't be sent to its readers. Instead documents are gathered into chunks of some
+A word is predicted from the ``order - 1`` words before it. An n-gram seen in training has
+its Good-Turing discounted relative frequency; any other takes the probability given one
+word less, times the backoff weight of its history, and so on down to single words. A word
+never seen gets the mass that discounting left over. Weights are exact: after any history
+the probabilities of all known words, the end and "any unknown word" add up to one. The end
+of a text is a token, and stands before the first word as well; no history reaches further.
+
+Nearly every n-gram of a text is rare, so the tables of counts are as large as the corpus
+and can't be sent to its readers. Instead documents are gathered into chunks of some
 millions of tokens, and each chunk asks for what it needs, each distinct n-gram once:
 
 1. ``chunks``: the tokens of each chunk, as numbers into the chunk's own vocabulary.
 2. ``counts``, partitioned by order: every chunk sends its distinct n-grams as sorted
    64-bit hashes with their training counts, dealt by hash range. A range adds them up and
-   answers each chunk in the order of its question. One chunk is told to own an n-gram.
-3. ``sums``: each chunk evaluates its tokens up to the backoff weights. For each word it
-   adds up the probabilities of the pairs it owns; ranges of words combine these.
-4. The backoff weights come back, and each document's score is complete.
-
-A frequent word or pair is one entry per chunk, however often it occurs, so no key makes a
+   answers each chunk in the order of its question. One chunk is told to own an n-gram,
+   and a chunk learns which n-grams no other chunk holds.
+3. ``sums``: each chunk evaluates its tokens up to the backoff weights. A history that no
+   other chunk holds is settled there. For others the chunk adds up the probabilities of
+   the n-grams it owns, and ranges of histories combine these.
+4. Those backoff weights come back, and each document's score is complete.
+
+A frequent n-gram is one entry per chunk, however often it occurs, so no key makes a
 task large. All tables are Parquet on shared storage, so a lost executor repeats one step.
 """
 
@@ -116,73 +118,131 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-class Chunk:
-    """The tokens of a chunk, with the distinct pairs among them in the order of their hashes."""
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte: first bytes first. Small values leave long runs of zeros, which compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def __init__(self, row: dict) -> None:
-        self.words, self.tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
-        self.sizes = np.array(row["sizes"])
-        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.learns = np.repeat(np.array(row["learns"], bool), self.sizes)
-        self.before = np.concatenate([[END], self.tokens[:-1]])  # each text ends with END
-        keys = _mixed(self.words[self.before], self.words[self.tokens])
-        self.pairs, self.first, self.pair = np.unique(keys, return_index=True, return_inverse=True)
-        self.order = np.argsort(self.words, kind="stable")
 
-    def questions(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
-        """For each order: sorted hashes and their counts in the texts to learn from."""
-        words = np.bincount(self.tokens[self.learns], minlength=len(self.words))[self.order]
-        return [(1, self.words[self.order], words), (2, self.pairs, np.bincount(self.pair[self.learns], minlength=len(self.pairs)))]
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def _ranges(keys: np.ndarray, n: int) -> np.ndarray:
-    """Where each of n equal hash ranges starts in sorted keys, and their end."""
-    limits = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as the gaps between them."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def _table(rows: list[dict], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist(rows, schema=schema)
+@dataclass(frozen=True)
+class Grams:
+    """The distinct n-grams of one order in a chunk.
+
+    ``keys`` are their sorted hashes and ``at`` gives the one that ends in each token, where ``fits`` holds.
+    ``history`` and ``shorter`` are those without the last and the first word, among the order below.
+    """
+
+    keys: np.ndarray
+    at: np.ndarray
+    fits: np.ndarray
+    history: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
+class Chunk:
+    """The tokens of a chunk, with the distinct n-grams of each order among them."""
+
+    def __init__(self, row: dict, order: int) -> None:
+        words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
+        self.sizes = np.array(row["sizes"])
+        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.learns = np.repeat(np.array(row["learns"], bool), self.sizes)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        by_hash = np.argsort(words, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[by_hash] = np.arange(len(words))
+        self.grams = [Grams(words[by_hash], rank[tokens], np.ones(len(tokens), bool))]
+        padded, hashes = np.concatenate([np.full(order, END, np.uint64), words[tokens]]), words[tokens]
+        for n in range(2, order + 1):
+            below, fits = self.grams[-1], place >= n - 2
+            hashes = _mixed(padded[order - n + 1 :][: len(tokens)], hashes)
+            keys, first, inverse = np.unique(hashes[fits], return_index=True, return_inverse=True)
+            first, at = np.flatnonzero(fits)[first], np.zeros(len(tokens), np.int64)
+            at[fits] = inverse
+            self.grams.append(Grams(keys, at, fits, self.before(below)[first], below.at[first]))
+
+    @staticmethod
+    def before(grams: Grams) -> np.ndarray:
+        """The n-gram that ends before each token. Each text ends with END, the first of all hashes."""
+        return np.concatenate([[0], grams.at[:-1]])
+
+    def learned(self, grams: Grams) -> np.ndarray:
+        """How often each n-gram occurs in the texts to learn from."""
+        return np.bincount(grams.at[grams.fits & self.learns], minlength=len(grams.keys))
+
+
+def _ranges(keys: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
+    """Number, start and end of those of n equal hash ranges in which sorted keys lie."""
+    limits = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
+    ends = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]]).tolist()
+    return ((part, a, b) for part, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
 
 
 def _count(table: pa.Table) -> pa.Table:
-    """Add up one range's counts and answer each chunk; negative totals tell it that it owns the n-gram."""
-    sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    """Add up one range's counts and answer each chunk with 4 * total, + 2 if no other chunk asked, + 1 if it owns the n-gram."""
+    sent = [_unpacked_keys(k) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(c, np.int64) for c in table["counts"].to_pylist()])
     _, first, at = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
     totals = np.bincount(at, weights=counts).astype(np.int64)
-    answers = totals[at]
-    answers[first] *= -1
+    answers = (4 * totals + 2 * (np.bincount(at) == 1))[at]
+    answers[first] += 1
     rows, ends = [], np.cumsum([0, *map(len, sent)])
     for gram, part, chunk, a, b in zip(*(table[c].to_pylist() for c in ("gram", "part", "chunk")), ends, ends[1:]):
-        own = -answers[a:b][answers[a:b] < 0]
+        own = answers[a:b][answers[a:b] % 2 == 1] // 4
         frequencies = np.bincount(np.minimum(own, RELIABLE + 2), minlength=RELIABLE + 3).tolist()
-        rows.append({"gram": gram, "part": part, "chunk": chunk, "totals": answers[a:b].tobytes(), "frequencies": [*frequencies, int(own.sum())]})
-    return _table(rows, pa.schema([
+        rows.append({"gram": gram, "part": part, "chunk": chunk, "totals": _packed(answers[a:b]), "frequencies": [*frequencies, int(own.sum())]})
+    return pa.Table.from_pylist(rows, schema=pa.schema([
         ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("totals", pa.binary()), ("frequencies", pa.list_(pa.int64())),
     ]))
 
 
+def _log_weights(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Backoff weights from what seen n-grams take of a history's mass, by their own order and by the one below."""
+    return np.log10((1 - seen) / (1 - lower))
+
+
 def _weigh(table: pa.Table) -> pa.Table:
-    """Combine one range's sums over seen pairs and answer each chunk with logarithms of backoff weights."""
-    sent = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    sums = [np.concatenate([np.frombuffer(s, np.float64) for s in table[c].to_pylist()]) for c in ("seen", "lower")]
+    """Combine one range's sums over seen n-grams and answer each chunk with logarithms of backoff weights."""
+    sent = [_unpacked_keys(k) for k in table["keys"].to_pylist()]
+    sums = [np.concatenate([_unpacked(s, np.float64) for s in table[c].to_pylist()]) for c in ("seen", "lower")]
     _, at = np.unique(np.concatenate(sent), return_inverse=True)
-    seen, lower = (np.bincount(at, weights=s) for s in sums)
-    weights = np.log10((1 - seen) / (1 - lower))[at]
+    weights = _log_weights(*(np.bincount(at, weights=s) for s in sums))[at]
     ends = np.cumsum([0, *map(len, sent)])
-    rows = [{"part": p, "chunk": c, "weights": weights[a:b].tobytes()} for p, c, a, b in zip(table["part"].to_pylist(), table["chunk"].to_pylist(), ends, ends[1:])]
-    return _table(rows, pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("weights", pa.binary())]))
+    rows = [
+        {"gram": g, "part": p, "chunk": c, "weights": _packed(weights[a:b])}
+        for g, p, c, a, b in zip(*(table[c].to_pylist() for c in ("gram", "part", "chunk")), ends, ends[1:])
+    ]
+    return pa.Table.from_pylist(rows, schema=pa.schema([("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("weights", pa.binary())]))
+
+
+def _in_order(answers: pa.Table, column: str) -> dict[int, list[bytes]]:
+    """A chunk's answers by order, each list by hash range."""
+    found: dict[int, list[bytes]] = {}
+    for gram, _, data in sorted(zip(*(answers[c].to_pylist() for c in ("gram", "part", column)))):
+        found.setdefault(gram, []).append(data)
+    return found
 
 
-def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
     """Score every row of docs (doc_id, text) with a model of the rows for which ``learns`` holds.
 
-    Words are what white space of ASCII separates, with A-Z as a-z, and each text has one end token. Returns
-    doc_id, learned, n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10 probability
-    by add-half word frequencies) and score (by the backoff model). A null text is empty: only its end is
-    scored. Repeated rows stay and count as often as they occur. Without any text to learn from, every token
-    is unknown and both scores are 0.
+    ``order`` is the length of the longest n-grams, 2 or more. Words are what white space of ASCII separates,
+    with A-Z as a-z, and each text has one end token. Returns doc_id, learned, n_tokens, n_known (tokens seen
+    in training), train_tokens, base_score (log10 probability by add-half word frequencies) and score (by the
+    backoff model). A null text is empty: only its end is scored. Repeated rows stay and count as often as they
+    occur. Without any text to learn from, every token is unknown and both scores are 0.
     """
     spark = docs.sparkSession
     path = new_location(spark, "language-model")
@@ -191,94 +251,112 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
         _chunks, f"chunk long, doc_ids array<{id_type}>, learns array<boolean>, sizes array<int>, words binary, tokens binary"
     ).write.option("compression", "zstd").parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
-    parts = max(chunks.count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A range holds about as many n-grams of one order as two chunks.
+    parts = max(chunks.count() // 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rows = []
-                for gram, keys, counts in Chunk(row).questions():
-                    ends = _ranges(keys, parts)
-                    for part, (a, b) in enumerate(zip(ends, ends[1:])):
-                        if b > a:
-                            rows.append({"gram": gram, "part": part, "chunk": row["chunk"], "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype(np.uint32).tobytes()})
-                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                    ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                ]))
+                chunk = Chunk(row, order)
+                for n, grams in enumerate(chunk.grams, 1):
+                    counts = chunk.learned(grams)
+                    rows = [
+                        {"gram": n, "part": part, "chunk": row["chunk"], "keys": _packed_keys(grams.keys[a:b]), "counts": _packed(counts[a:b])}
+                        for part, a, b in _ranges(grams.keys, parts)
+                    ]
+                    yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+                        ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+                    ]))
 
     questions = chunks.mapInArrow(ask, "gram int, part int, chunk long, keys binary, counts binary")
-    questions.groupBy("gram", "part").applyInArrow(
+    questions.repartition(parts, "gram", "part").groupBy("gram", "part").applyInArrow(
         _count, "gram int, part int, chunk long, totals binary, frequencies array<long>"
     ).write.option("compression", "zstd").partitionBy("gram").parquet(f"{path}/counts")
     counts = spark.read.schema("part int, chunk long, totals binary, frequencies array<long>, gram int").parquet(f"{path}/counts")
     found = {(r.gram, r.pos): r.n for r in counts.select("gram", F.posexplode("frequencies")).groupBy("gram", "pos").agg(F.sum("col").alias("n")).collect()}
-
-    def discounts(gram: int) -> Discounts:
-        *frequencies, tokens = [found.get((gram, i), 0) for i in range(RELIABLE + 4)]
-        return good_turing(np.array(frequencies), tokens)
-
-    single, double = discounts(1), discounts(2)
+    discounts = []
+    for n in range(1, order + 1):
+        *frequencies, tokens = [found.get((n, i), 0) for i in range(RELIABLE + 4)]
+        discounts.append(good_turing(np.array(frequencies), tokens))
+    single = discounts[0]
 
     def evaluate(own: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = own.to_pylist()
-        chunk = Chunk(row)
-        totals = {}
-        for gram in (1, 2):
-            parts_of = sorted((p, t) for g, p, t in zip(*(answers[c].to_pylist() for c in ("gram", "part", "totals"))) if g == gram)
-            totals[gram] = np.concatenate([np.frombuffer(t, np.int64) for _, t in parts_of])
-        counts = np.empty(len(chunk.words), np.int64)
-        counts[chunk.order] = np.abs(totals[1])
-        owned, pairs = totals[2] < 0, np.abs(totals[2])
-        lower = single.discounted(counts) / (single.tokens + 1)
-        lower[counts == 0] = 1 - single.kept / (single.tokens + 1)
-        head, tail = chunk.before[chunk.first], chunk.tokens[chunk.first]
-        higher = double.discounted(pairs) / (counts[head] + 1)
-        n = len(chunk.words)
-        seen = np.bincount(head[owned], weights=higher[owned], minlength=n)
-        below = np.bincount(head[owned], weights=lower[tail[owned]], minlength=n)
-        backs_off = pairs == 0
+        chunk, rows = Chunk(row, order), []
+        sent = _in_order(answers, "totals")
+        told = {n: np.concatenate([np.zeros(0, np.int64), *(_unpacked(t, np.int64) for t in sent.get(n, []))]) for n in range(1, order + 1)}
+        totals = told[1] // 4
+        known = totals[chunk.grams[0].at]
+        base = np.log10((known + 0.5) / (single.tokens + 0.5 * (single.types + 1)))
+        chances = single.discounted(totals) / (single.tokens + 1)
+        chances[totals == 0] = 1 - single.kept / (single.tokens + 1)
         with np.errstate(divide="ignore"):
-            scores = np.where(backs_off, np.log10(lower[tail]), np.log10(higher))
-        base = np.log10((counts + 0.5) / (single.tokens + 0.5 * (single.types + 1)))
-        per_text = lambda values: np.bincount(chunk.document, weights=values, minlength=len(chunk.sizes))
-        later = np.flatnonzero(backs_off[chunk.pair] & (counts[chunk.before] > 0))
-        used = np.zeros(n, bool)
-        used[head[owned]] = used[chunk.before[later]] = True
-        asked = chunk.order[used[chunk.order]]
-        place = np.zeros(n, np.uint32)
-        place[asked] = np.arange(len(asked))
-        rows = [{
-            "part": -1, "chunk": row["chunk"], "doc_ids": row["doc_ids"], "learned": row["learns"], "n_tokens": row["sizes"],
-            "n_known": per_text(counts[chunk.tokens] > 0).astype(np.int64).tolist(), "base": per_text(base[chunk.tokens]).tolist(),
-            "score": per_text(scores[chunk.pair]).tolist(),
-            "keys": chunk.document[later].astype(np.uint32).tobytes(), "seen": place[chunk.before[later]].tobytes(),
-        }]
-        ends = _ranges(chunk.words[asked], parts)
-        for part, (a, b) in enumerate(zip(ends, ends[1:])):
-            if b > a:
+            scores = np.log10(chances)[chunk.grams[0].at]
+        waiting, asked_before = [], 0
+        for n in range(2, order + 1):
+            grams, below = chunk.grams[n - 1], chunk.grams[n - 2]
+            answer, histories, alone = told[n], totals, told[n - 1] & 2 > 0
+            totals = answer // 4
+            higher = discounts[n - 1].discounted(totals) / (histories[grams.history] + 1)
+            owned = (answer & 1 > 0) & (totals > 0)
+            add = lambda values: np.bincount(grams.history[owned], weights=values[owned], minlength=len(below.keys))
+            seen, lower = add(higher), add(chances[grams.shorter])
+            # Where an n-gram is seen, what shorter ones gave no longer counts, weights included.
+            direct = grams.fits.copy()
+            direct[grams.fits] = totals[grams.at[grams.fits]] > 0
+            scores[direct] = np.log10(higher[grams.at[direct]])
+            waiting = [(at[~direct[at]], places[~direct[at]]) for at, places in waiting]
+            history = chunk.before(below)
+            backs_off = np.flatnonzero(grams.fits & ~direct)
+            backs_off = backs_off[histories[history[backs_off]] > 0]
+            here = alone[history[backs_off]]
+            local = history[backs_off[here]]
+            scores[backs_off[here]] += _log_weights(seen[local], lower[local])
+            later = backs_off[~here]
+            used = np.zeros(len(below.keys), bool)
+            used[grams.history[owned]] = used[history[later]] = True
+            asked = np.flatnonzero(used & ~alone)
+            place = np.zeros(len(below.keys), np.int64)
+            place[asked] = np.arange(len(asked)) + asked_before
+            waiting.append((later, place[history[later]]))
+            asked_before += len(asked)
+            for part, a, b in _ranges(below.keys[asked], parts):
                 at = asked[a:b]
-                rows.append({"part": part, "chunk": row["chunk"], "keys": chunk.words[at].tobytes(), "seen": seen[at].tobytes(), "lower": below[at].tobytes()})
-        return _table(rows, pa.schema([
-            ("part", pa.int32()), ("chunk", pa.int64()), ("doc_ids", own.schema.field("doc_ids").type), ("learned", pa.list_(pa.bool_())),
-            ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())),
-            ("keys", pa.binary()), ("seen", pa.binary()), ("lower", pa.binary()),
+                rows.append({
+                    "gram": n, "part": part, "chunk": row["chunk"], "keys": _packed_keys(below.keys[at]),
+                    "seen": _packed(seen[at]), "lower": _packed(lower[at]),
+                })
+            chances = higher
+        per_text = lambda values: np.bincount(chunk.document, weights=values, minlength=len(chunk.sizes))
+        at, places = (np.concatenate(arrays) for arrays in zip(*waiting))
+        rows.append({
+            "gram": 0, "part": 0, "chunk": row["chunk"], "doc_ids": row["doc_ids"], "learned": row["learns"], "n_tokens": row["sizes"],
+            "n_known": per_text(known > 0).astype(np.int64).tolist(), "base": per_text(base).tolist(), "score": per_text(scores).tolist(),
+            "keys": _packed(chunk.document[at]), "seen": _packed(places),
+        })
+        return pa.Table.from_pylist(rows, schema=pa.schema([
+            ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("doc_ids", own.schema.field("doc_ids").type),
+            ("learned", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
+            ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("keys", pa.binary()), ("seen", pa.binary()), ("lower", pa.binary()),
         ]))
 
     chunks.groupBy("chunk").cogroup(counts.drop("frequencies").groupBy("chunk")).applyInArrow(
         evaluate,
-        f"part int, chunk long, doc_ids array<{id_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
+        f"gram int, part int, chunk long, doc_ids array<{id_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
         "base array<double>, score array<double>, keys binary, seen binary, lower binary",
-    ).write.option("compression", "zstd").parquet(f"{path}/sums")
-    sums = spark.read.parquet(f"{path}/sums")
-    weights = sums.where("part >= 0").select("part", "chunk", "keys", "seen", "lower").groupBy("part").applyInArrow(
-        _weigh, "part int, chunk long, weights binary"
-    )
+    ).write.option("compression", "zstd").partitionBy("gram").parquet(f"{path}/sums")
+    sums = spark.read.schema(
+        f"part int, chunk long, doc_ids array<{id_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
+        "base array<double>, score array<double>, keys binary, seen binary, lower binary, gram int"
+    ).parquet(f"{path}/sums")
+    asked = sums.where("gram > 0").select("gram", "part", "chunk", "keys", "seen", "lower")
+    weights = asked.repartition(parts, "gram", "part").groupBy("gram", "part").applyInArrow(_weigh, "gram int, part int, chunk long, weights binary")
 
     def finish(own: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = own.to_pylist()
-        sent = sorted(zip(answers["part"].to_pylist(), answers["weights"].to_pylist()))
-        backoff = np.concatenate([np.zeros(0), *(np.frombuffer(w, np.float64) for _, w in sent)])
-        document, history = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["seen"], np.uint32)
+        sent = _in_order(answers, "weights")
+        backoff = np.concatenate([np.zeros(0), *(_unpacked(w, np.float64) for n in sorted(sent) for w in sent[n])])
+        document, history = _unpacked(row["keys"], np.int64), _unpacked(row["seen"], np.int64)
         score = np.array(row["score"]) + np.bincount(document, weights=backoff[history], minlength=len(row["score"]))
         ids = pa.array(row["doc_ids"], own.schema.field("doc_ids").type.value_type)
         return pa.table({
@@ -287,6 +365,6 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
             "base_score": pa.array(row["base"], pa.float64()), "score": pa.array(score, pa.float64()),
         })
 
-    return sums.where("part < 0").drop("lower").groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(
+    return sums.where("gram = 0").drop("lower").groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(
         finish, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
