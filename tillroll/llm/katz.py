@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.sinks import new_location
 
 #: Tokens from which a chunk is closed. Documents are never split.
-CHUNK = 1 << 21
+CHUNK = 3 << 19
 #: Counts up to this are discounted; larger ones are reliable.
 RELIABLE = 5
 #: The end of a text has number 0 in each chunk; no word hashes to its value.
@@ -157,11 +157,11 @@ class Chunk:
     def __init__(self, row: dict, order: int) -> None:
         words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
         self.sizes = np.array(row["sizes"])
-        self.document = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.document = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.learns = np.repeat(np.array(row["learns"], bool), self.sizes)
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        place = np.arange(len(tokens), dtype=np.int32) - np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
         by_hash = np.argsort(words, kind="stable")
-        rank = np.empty(len(words), np.int64)
+        rank = np.empty(len(words), np.int32)
         rank[by_hash] = np.arange(len(words))
         self.grams = [Grams(words[by_hash], rank[tokens], np.ones(len(tokens), bool))]
         padded, hashes = np.concatenate([np.full(order, END, np.uint64), words[tokens]]), words[tokens]
@@ -169,14 +169,14 @@ class Chunk:
             below, fits = self.grams[-1], place >= n - 2
             hashes = _mixed(padded[order - n + 1 :][: len(tokens)], hashes)
             keys, first, inverse = np.unique(hashes[fits], return_index=True, return_inverse=True)
-            first, at = np.flatnonzero(fits)[first], np.zeros(len(tokens), np.int64)
+            first, at = np.flatnonzero(fits)[first], np.zeros(len(tokens), np.int32)
             at[fits] = inverse
             self.grams.append(Grams(keys, at, fits, self.before(below)[first], below.at[first]))
 
     @staticmethod
     def before(grams: Grams) -> np.ndarray:
         """The n-gram that ends before each token. Each text ends with END, the first of all hashes."""
-        return np.concatenate([[0], grams.at[:-1]])
+        return np.concatenate([np.zeros(1, np.int32), grams.at[:-1]])
 
     def learned(self, grams: Grams) -> np.ndarray:
         """How often each n-gram occurs in the texts to learn from."""
@@ -332,7 +332,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
         rows.append({
             "gram": 0, "part": 0, "chunk": row["chunk"], "doc_ids": row["doc_ids"], "learned": row["learns"], "n_tokens": row["sizes"],
             "n_known": per_text(known > 0).astype(np.int64).tolist(), "base": per_text(base).tolist(), "score": per_text(scores).tolist(),
-            "keys": _packed(chunk.document[at]), "seen": _packed(places),
+            "keys": _packed(chunk.document[at].astype(np.int64)), "seen": _packed(places),
         })
         return pa.Table.from_pylist(rows, schema=pa.schema([
             ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("doc_ids", own.schema.field("doc_ids").type),
