@@ -4,8 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,8 +19,8 @@ from pyspark.sql.types import (
 )
 
 from tillroll.plans import delivery, ingredients, pricing
-from tillroll.sources import SCHEMAS, merge_by_key, read_table, write_table
-from tillroll.sources.sinks import new_location, read_routed, write_routed
+from tillroll.sources import SCHEMAS, append_changes, merge_by_key, read_appended, read_latest, read_table, write_table
+from tillroll.sources.sinks import last_batch, new_location, read_routed, with_batch, write_routed
 
 LINES_SCHEMA = StructType(
     [
@@ -39,6 +42,26 @@ DELIVERIES_SCHEMA = StructType(
         StructField("cancellation", StringType()),
     ]
 )
+TAKINGS_SCHEMA = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("ordered_at", TimestampNTZType()),
+        StructField("sales", LongType()),
+        StructField("cancelled", BooleanType()),
+        StructField("distance", DoubleType()),
+    ]
+)
+DAYS_SCHEMA = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("order_cnt", LongType()),
+        StructField("delivered_cnt", LongType()),
+        StructField("cancelled_cnt", LongType()),
+        StructField("sales", LongType()),
+        StructField("runner_pay", DoubleType()),
+        StructField("left_over", DoubleType()),
+    ]
+)
 
 # The product added to the catalogue by ``catalog_upsert_product``.
 NEW_PRODUCT = (3, "Supreme", "1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12")
@@ -342,6 +365,27 @@ def pricing_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_daily_close(spark: SparkSession, data_dir: str, table: str | None = None, load: int = 0) -> DataFrame:
+    """Takes the orders and courier records of one load into the table of daily figures and returns that table.
+
+    A later load may hold lines or courier records for orders of any day. It gets a ``load`` number of its own;
+    the same number again replaces that load, so a repeated load changes nothing. Loads may come in any order.
+    ``table`` keeps what each load told about each order, and the days: a load writes only days whose orders it
+    touches. Finding them reads one short row per order and load, not the raw lines.
+    """
+    table = table or new_location(spark, "daily-close")
+    orders, days = f"{table}/orders", f"{table}/days"
+    recipes = read_table(spark, data_dir, "pizza_recipes")
+    append_changes(pricing.order_takings(_lines(spark, data_dir), _deliveries(spark, data_dir), recipes), orders, load)
+    told = read_appended(spark, orders, with_batch(TAKINGS_SCHEMA))
+    touched = told.join(told.where(F.col("_batch") == load).select("order_id"), "order_id", "left_semi")
+    touched_days = touched.where("ordered_at is not null").select(F.to_date("ordered_at").alias("day")).distinct()
+    figures = pricing.daily_figures(pricing.merged_takings(told))
+    # A day that lost its only order to an earlier one stays as a row of zeros, which readers skip.
+    append_changes(touched_days.join(figures, "day", "left").fillna(0), days, last_batch(spark, days) + 1)
+    return read_latest(spark, days, ["day"], DAYS_SCHEMA).where("order_cnt > 0")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 
@@ -736,3 +780,18 @@ SELECT runner_id, CAST(date_trunc('month', pickup_time) AS DATE) AS pay_month, C
        COALESCE(SUM(distance), 0) AS total_km, COALESCE(SUM(distance), 0) * CAST(0.3 AS DOUBLE) AS pay
 FROM deliveries WHERE cancellation IS NULL GROUP BY 1, 2
 """
+
+DELIVERY_DAILY_CLOSE_SQL = f"""
+WITH {LINES_CTE}, {DELIVERIES_CTE},
+per_order AS (SELECT l.order_id, CAST(MIN(l.order_time) AS DATE) AS day, COALESCE(SUM({_PRICE}), 0) AS sales
+              FROM lines l LEFT JOIN pizza_recipes r ON l.pizza_id = r.pizza_id GROUP BY l.order_id),
+known AS (SELECT o.*, d.distance, d.order_id IS NOT NULL AND d.cancellation IS NULL AS delivered,
+                 d.cancellation IS NOT NULL AS cancelled
+          FROM per_order o LEFT JOIN deliveries d ON o.order_id = d.order_id),
+per_day AS (SELECT day, COUNT(*) AS order_cnt, COUNT(*) FILTER (delivered) AS delivered_cnt,
+                   COUNT(*) FILTER (cancelled) AS cancelled_cnt,
+                   CAST(COALESCE(SUM(sales) FILTER (delivered), 0) AS BIGINT) AS sales,
+                   COALESCE(SUM(distance * CAST(0.3 AS DOUBLE)) FILTER (delivered), 0) AS runner_pay
+            FROM known GROUP BY day)
+SELECT *, sales - runner_pay AS left_over FROM per_day
+"""
