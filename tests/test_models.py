@@ -84,3 +84,29 @@ def test_registered_models_score_whole_tables(spark):
     assert churn.where("holdout").count() == 0 and churn.count() > 0
     ratings = model_jobs.rating_model(spark, d)
     assert ratings.where("holdout").count() == 0 and ratings.count() > 0
+
+
+def test_ride_times_of_later_deliveries(spark):
+    d = os.path.join(data_root(), SF)
+    rides, start = _deliveries(spark, d).cache(), "pickup_time >= '2021-10-01'"
+    got = models.ride_times(rides)
+    assert got.count() == rides.where(f"cancellation is null and {start}").count()
+    median = rides.where(f"cancellation is null and not ({start})").agg(F.median("duration")).first()[0]
+    timed = rides.join(got, "order_id").where("duration is not null")
+    error, plain = timed.agg(F.avg(F.abs(F.col("duration") - F.col("est_minutes"))), F.avg(F.abs(F.col("duration") - median))).first()
+    assert error <= 0.4 * plain
+    changed = rides.withColumn("duration", F.when(F.expr(start), 999).otherwise(F.col("duration")))
+    apart = models.ride_times(changed).withColumnRenamed("est_minutes", "other").join(got, "order_id")
+    assert apart.where("abs(other - est_minutes) > 1e-6").count() == 0
+
+
+def test_ride_times_by_hand(spark):
+    # Made-up rides: 2 minutes per km plus 5.
+    day, later = dt.datetime(2021, 9, 1), dt.datetime(2021, 10, 1)
+    schema = "order_id long, runner_id long, pickup_time timestamp_ntz, distance double, duration int, cancellation string"
+    past = [(1, 1, day, 1.0, 7, None), (2, 1, day, 3.0, 11, None), (3, 1, day, None, 30, None), (4, 1, day, 9.0, 500, "late")]
+    new = [(10, 1, later, 10.0, None, None), (11, 7, later, None, 3, None), (12, 7, later, -50.0, 3, None), (13, 1, later, 1.0, 3, "gone")]
+    estimates = lambda rows: {r.order_id: r.est_minutes for r in models.ride_times(spark.createDataFrame(rows, schema)).collect()}
+    got = estimates(past + new)
+    assert set(got) == {10, 11, 12} and abs(got[10] - 25) < 1e-9 and got[11] == 16 and got[12] == 0
+    assert set(estimates(new).values()) == {None}

@@ -1,4 +1,4 @@
-"""Model jobs: churn risk after the trial and predicted runner ratings."""
+"""Model jobs: churn risk after the trial, predicted runner ratings and ride times."""
 
 from __future__ import annotations
 
@@ -17,3 +17,8 @@ def churn_after_trial_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rating for every delivered order, learned from rated ones."""
     return models.rating_predictions(_lines(spark, data_dir), _deliveries(spark, data_dir), _valid_ratings(spark, data_dir))
+
+
+def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated minutes of every ride picked up since October 2021, learned from earlier rides."""
+    return models.ride_times(_deliveries(spark, data_dir))

@@ -1,6 +1,6 @@
-"""Two small learned models, trained and applied with Spark ML.
+"""Small learned models, trained and applied with Spark.
 
-Both models build one feature row per entity with DataFrame aggregates, fit a
+The churn and rating models build one feature row per entity with DataFrame aggregates, fit a
 Spark ML estimator (fitting is distributed over the partitions), and score
 every entity in the same pass. By default every labelled row trains the model;
 ``holdout_share`` sets aside a fixed, hash-chosen share of the labelled rows
@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_reduced
 from tillroll.plans import delivery
 from tillroll.plans.subscriptions import CHURN, TRIAL, customer_order, is_plan
 from tillroll.sources.sinks import storage_root
@@ -174,3 +175,32 @@ def rating_predictions(
         "label",
         holdout(F.col("order_id"), holdout_share).alias("holdout"),
     )
+
+
+# ---------------------------------------------------------------- ride time
+
+#: Rides at the line's own pace that each runner is given, so that a few rides say little about a runner.
+PRIOR_RIDES = 20
+
+
+def ride_times(deliveries_df: DataFrame, as_of: str = "2021-10-01") -> DataFrame:
+    """``order_id, est_minutes`` for every order picked up on or after ``as_of``, learned from earlier ones.
+
+    A straight line over the distance, plus what the runner's earlier rides took beyond it. Without a distance
+    (or a line: it takes two different distances) the estimate is the mean duration. Never negative, and NULL
+    only if no earlier delivery has a duration. Everything is learned with plain aggregates.
+    """
+    done = deliveries_df.where("cancellation is null and pickup_time is not null")
+    start = F.lit(as_of).cast("timestamp_ntz")
+    past = done.where((F.col("pickup_time") < start) & F.col("duration").isNotNull())
+    minutes, km = F.col("duration").cast("double"), F.col("distance")
+    line = past.agg(
+        F.regr_slope(minutes, km).alias("slope"), F.regr_intercept(minutes, km).alias("intercept"), F.avg(minutes).alias("mean")
+    ).first()
+    straight = F.lit(line["intercept"]).cast("double") + F.lit(line["slope"]).cast("double") * km
+    pace = past.where(km.isNotNull()).groupBy("runner_id").agg((F.sum(minutes - straight) / (F.count(F.lit(1)) + PRIOR_RIDES)).alias("pace"))
+    coming = done.where(F.col("pickup_time") >= start).select("order_id", "runner_id", "distance")
+    estimate = F.coalesce(straight + F.coalesce("pace", F.lit(0.0)), F.lit(line["mean"]).cast("double"))
+    # Both NULL: greatest would skip the NULL and answer 0.
+    known = F.when(estimate.isNotNull(), F.greatest(estimate, F.lit(0.0)))
+    return join_reduced(coming, pace, ["runner_id"], "left").select("order_id", known.alias("est_minutes"))
