@@ -26,3 +26,18 @@ def test_latest_covering_interval_equals_all_pairs(spark):
     got = holding_at(spark.createDataFrame(points, "who long, day date"), rows, "who", "day", "since", "until", ["since", "node"])
     assert {(r.who, r.day): tuple(r.held) for r in got.collect()} == want
     assert got.count() == len(want)
+
+
+def test_each_row_is_shuffled_once_for_its_lookup(spark):
+    points = spark.range(4000).selectExpr("id % 50 who", "date_add(date'2020-01-01', int(id % 90)) day", "id")
+    rows = spark.range(200).selectExpr("id % 40 who", "date_add(date'2020-01-01', int(id % 70)) since", "date'9999-12-31' until", "int(id) node")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = holding_at(points, rows, "who", "day", "since", "until", ["since", "node"], every_row=True)
+        assert got.count() == 4000 and got.where("held is null").select("id").distinct().count() == got.where("held is null").count() > 0
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only intervals are multiplied and grouped; points go straight into the join.
+    assert plan.count("Generate explode") == 1 and plan.count("Join ") == 1

@@ -2,60 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Days of the blocks into which intervals are cut; each size divides the next.
-BLOCK_DAYS = (1, 8, 64, 512)
+from tillroll.operators.joins import join_reduced
 
 
-def _block(size: int, number: Column) -> Column:
-    return F.struct(F.lit(size).alias("size"), number.alias("number"))
-
-
-def _numbered(size: int, low: Column, high: Column) -> Column:
-    """The blocks of one size from number ``low`` to ``high``, none if that is lower."""
-    numbers = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
-    return F.transform(numbers, lambda n: _block(size, n))
-
-
-def _blocks(first: Column, last: Column) -> Column:
-    """The aligned blocks that make up the days from ``first`` to ``last``, as few as possible.
-
-    Of each size, that is the blocks inside the interval that no larger block inside it covers: some at its
-    start and some at its end.
-    """
-    parts = []
-    for size, larger in zip(BLOCK_DAYS, (*BLOCK_DAYS[1:], None)):
-        inside = (F.ceil(first / size), F.floor((last + 1) / size) - 1)
-        if larger:
-            step = larger // size
-            head_end = F.least(inside[1], F.ceil(first / larger) * step - 1)
-            spans = [(inside[0], head_end), (F.greatest(F.floor((last + 1) / larger) * step, head_end + 1), inside[1])]
-        else:
-            spans = [inside]
-        parts += [_numbered(size, low, high) for low, high in spans]
-    return F.concat(*parts)
-
-
-def holding_at(points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, order: list[str]) -> DataFrame:
+def holding_at(
+    points: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, order: list[str], every_row: bool = False
+) -> DataFrame:
     """``key, at`` of each distinct point that an interval covers, with ``held``, the covering row that sorts last.
 
     ``intervals`` has ``key``, the dates ``start`` and ``end`` (both included) and the columns ``order``, by which
-    the last one wins; ``held`` is a struct of those. Intervals that begin after they end cover nothing.
+    the last one wins; ``held`` is a struct of those. Intervals that begin after they end cover nothing. With
+    ``every_row`` all rows of ``points`` stay, with all their columns, and ``held`` is NULL where nothing covers them.
 
-    A point never meets all intervals of its key. Intervals are cut into aligned blocks of days, and each block
-    keeps only its winner before the join; a point then looks up the one block of each size that it lies in. So
-    the join has one row at most on that side per key and block, and a busy key is spread over its blocks.
+    Intervals are cut at the ends of months, and of those that cover the same days of a month only the winner is
+    kept. So a key has less than 500 of them per month, however many intervals it had, and they fit into one row. Each
+    point is shuffled once, to look up the row of its month, and a busy key is spread over several tasks.
     """
-    day = lambda c: F.unix_date(F.col(c)).cast("bigint")
     latest = points.agg(F.max(at)).scalar()
-    spans = intervals.select(
-        F.col(key).alias("_key"), F.struct(*order).alias("_row"), day(start).alias("_first"), F.least(day(end), F.unix_date(latest)).alias("_last")
+    spans = intervals.where(F.col(key).isNotNull()).select(
+        key, F.struct(*order).alias("_row"), F.col(start).alias("_first"), F.least(F.col(end), latest).alias("_last")
     )
-    cut = spans.where("_first <= _last").select("_key", "_row", F.explode(_blocks(F.col("_first"), F.col("_last"))).alias("_block"))
-    winners = cut.groupBy("_key", "_block").agg(F.max("_row").alias("_row"))
-    own = F.array(*[_block(size, F.floor(day(at) / size)) for size in BLOCK_DAYS])
-    asked = points.select(key, at).distinct().select(key, at, F.explode(own).alias("_block"))
-    found = asked.join(winners, (F.col(key) == F.col("_key")) & (asked["_block"] == winners["_block"]))
-    return found.groupBy(key, at).agg(F.max("_row").alias("held"))
+    months = F.sequence(F.trunc("_first", "month"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))
+    cut = spans.where("_first <= _last").select("*", F.explode(months).alias("_month"))
+    winners = cut.groupBy(
+        key, "_month", F.greatest("_first", "_month").alias("_from"), F.least("_last", F.last_day("_month")).alias("_to")
+    ).agg(F.max("_row").alias("_row"))
+    by_month = winners.groupBy(key, "_month").agg(F.collect_list(F.struct("_from", "_to", "_row")).alias("_spans"))
+    asked = points if every_row else points.select(key, at).distinct()
+    placed = join_reduced(asked.withColumn("_month", F.trunc(at, "month")), by_month, [key, "_month"], "left")
+    covering = F.filter("_spans", lambda s: F.col(at).between(s["_from"], s["_to"]))
+    found = placed.select(*asked.columns, F.array_max(F.transform(covering, lambda s: s["_row"])).alias("held"))
+    return found if every_row else found.where(F.col("held").isNotNull())

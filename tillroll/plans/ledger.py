@@ -168,20 +168,20 @@ def node_flows(txns: DataFrame, customer_nodes: DataFrame) -> DataFrame:
     """``month, region_id, node_id, txn_cnt, cus_cnt, deposit_amount, other_amount``: what each node carries per month.
 
     A transaction belongs to the allocation that covers its day and started last, then has the higher region and
-    node; region and node are NULL if none covers it. Transactions are reduced to one row per customer and day
-    before they are placed.
+    node; region and node are NULL if none covers it. Placed transactions are reduced to one row per customer, node
+    and month before they are shuffled again.
     """
     amount = F.coalesce("txn_amount", F.lit(0)).cast("bigint")
     deposit = F.col("txn_type").eqNullSafe(F.lit("deposit"))
-    days = txns.groupBy("customer_id", "txn_date").agg(
+    moved = txns.select("customer_id", "txn_date", deposit.alias("deposit"), amount.alias("amount"))
+    order = ["start_date", "region_id", "node_id"]
+    placed = holding_at(moved, customer_nodes, "customer_id", "txn_date", "start_date", "end_date", order, every_row=True)
+    keys = ["month", "region_id", "node_id"]
+    per_customer = placed.select("*", F.trunc("txn_date", "month").alias("month"), "held.region_id", "held.node_id").groupBy(*keys, "customer_id").agg(
         F.count(F.lit(1)).alias("txns"),
-        F.sum(F.when(deposit, amount).otherwise(0)).alias("deposits"),
-        F.sum(F.when(deposit, 0).otherwise(amount)).alias("others"),
+        F.sum(F.when(F.col("deposit"), F.col("amount")).otherwise(0)).alias("deposits"),
+        F.sum(F.when(F.col("deposit"), 0).otherwise(F.col("amount"))).alias("others"),
     )
-    held = holding_at(txns, customer_nodes, "customer_id", "txn_date", "start_date", "end_date", ["start_date", "region_id", "node_id"])
-    placed = days.join(held, ["customer_id", "txn_date"], "left").select("*", F.trunc("txn_date", "month").alias("month"), "held.region_id", "held.node_id")
-    keys = ["month", "region_id", "node_id"]
-    per_customer = placed.groupBy(*keys, "customer_id").agg(*[F.sum(c).alias(c) for c in ("txns", "deposits", "others")])
     return per_customer.groupBy(*keys).agg(
         F.sum("txns").alias("txn_cnt"), F.count(F.lit(1)).alias("cus_cnt"),
         F.sum("deposits").alias("deposit_amount"), F.sum("others").alias("other_amount"),
