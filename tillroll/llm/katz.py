@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.sinks import new_location
+from tillroll.sources.sinks import LARGE_ROWS, new_location
 
 #: Tokens from which a chunk is closed. Documents are never split.
 CHUNK = 3 << 19
@@ -45,6 +46,8 @@ CHUNK = 3 << 19
 RELIABLE = 5
 #: The end of a text has number 0 in each chunk; no word hashes to its value.
 END = 0
+#: Probabilities that chunks add up are sent as whole multiples of 1 / UNIT. They take less room than doubles, and add up the same in any order.
+UNIT = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,11 @@ class Discounts:
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * self.factors[np.minimum(counts, RELIABLE + 1)]
 
+    def lost(self, rare: np.ndarray) -> np.ndarray:
+        """What discounting takes off, from how many n-grams occur once, twice and so on up to RELIABLE times."""
+        times = np.arange(1, RELIABLE + 1)
+        return (times * (1 - self.factors[times])) @ rare
+
 
 def good_turing(frequencies: np.ndarray, tokens: int) -> Discounts:
     """Katz's discounts from how many n-grams occur r times, for r up to RELIABLE + 1 and then for all larger r.
@@ -93,7 +101,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([part << 32 | chunk], pa.int64()), pa.array([ids], pa.list_(id_type)), pa.array([learns], pa.list_(pa.bool_())),
             pa.array([[len(t) for t in texts]], pa.list_(pa.int32())), pa.array([hashes.tobytes()], pa.binary()),
-            pa.array([np.concatenate(texts).tobytes()], pa.binary()),
+            pa.array([_packed(np.concatenate(texts))], pa.binary()),
         ], ["chunk", "doc_ids", "learns", "sizes", "words", "tokens"])
 
     for batch in batches:
@@ -119,12 +127,14 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte: first bytes first. Small values leave long runs of zeros, which compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte: first bytes first, compressed. Small values leave long runs of zeros, which take no room."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -152,36 +162,53 @@ class Grams:
 
 
 class Chunk:
-    """The tokens of a chunk, with the distinct n-grams of each order among them."""
+    """The tokens of a chunk. Its n-grams are made order by order, so that no more than two orders are in memory."""
 
     def __init__(self, row: dict, order: int) -> None:
-        words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
+        self.words, self.tokens, self.order = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"], np.uint32), order
         self.sizes = np.array(row["sizes"])
-        self.document = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.learns = np.repeat(np.array(row["learns"], bool), self.sizes)
-        place = np.arange(len(tokens), dtype=np.int32) - np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
-        by_hash = np.argsort(words, kind="stable")
-        rank = np.empty(len(words), np.int32)
-        rank[by_hash] = np.arange(len(words))
-        self.grams = [Grams(words[by_hash], rank[tokens], np.ones(len(tokens), bool))]
-        padded, hashes = np.concatenate([np.full(order, END, np.uint64), words[tokens]]), words[tokens]
-        for n in range(2, order + 1):
-            below, fits = self.grams[-1], place >= n - 2
-            hashes = _mixed(padded[order - n + 1 :][: len(tokens)], hashes)
+        self.by_hash = np.argsort(self.words, kind="stable")
+
+    def document(self) -> np.ndarray:
+        """The number of each token's document."""
+        return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+
+    def hashes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Of each order from 2 on, the hash of the n-gram that ends in each token, and whether the text reaches that far back."""
+        place = np.arange(len(self.tokens), dtype=np.int32) - np.repeat((np.cumsum(self.sizes) - self.sizes).astype(np.int32), self.sizes)
+        hashes = self.words[self.tokens]
+        padded = np.concatenate([np.full(self.order, END, np.uint64), hashes])
+        for n in range(2, self.order + 1):
+            hashes = _mixed(padded[self.order - n + 1 :][: len(hashes)], hashes)
+            yield hashes, place >= n - 2
+
+    def learned(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Of each order, the sorted hashes of the distinct n-grams and how often each occurs in the texts to learn from."""
+        yield self.words[self.by_hash], np.bincount(self.tokens[self.learns], minlength=len(self.words))[self.by_hash]
+        for hashes, fits in self.hashes():
+            keys, own = np.unique(hashes[fits]), np.sort(hashes[fits & self.learns])
+            yield keys, np.diff(np.searchsorted(own, keys), append=len(own))
+
+    def grams(self) -> Iterator[Grams]:
+        """The distinct n-grams of each order."""
+        rank = np.empty(len(self.words), np.int32)
+        rank[self.by_hash] = np.arange(len(self.words))
+        below = Grams(self.words[self.by_hash], rank[self.tokens], np.ones(len(self.tokens), bool))
+        yield below
+        for hashes, fits in self.hashes():
             keys, first, inverse = np.unique(hashes[fits], return_index=True, return_inverse=True)
-            first, at = np.flatnonzero(fits)[first], np.zeros(len(tokens), np.int32)
+            first, at = np.flatnonzero(fits)[first], np.zeros(len(self.tokens), np.int32)
             at[fits] = inverse
-            self.grams.append(Grams(keys, at, fits, self.before(below)[first], below.at[first]))
+            del inverse
+            below = Grams(keys, at, fits, self.before(below)[first], below.at[first])
+            yield below
 
     @staticmethod
     def before(grams: Grams) -> np.ndarray:
         """The n-gram that ends before each token. Each text ends with END, the first of all hashes."""
         return np.concatenate([np.zeros(1, np.int32), grams.at[:-1]])
 
-    def learned(self, grams: Grams) -> np.ndarray:
-        """How often each n-gram occurs in the texts to learn from."""
-        return np.bincount(grams.at[grams.fits & self.learns], minlength=len(grams.keys))
-
 
 def _ranges(keys: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
     """Number, start and end of those of n equal hash ranges in which sorted keys lie."""
@@ -191,16 +218,20 @@ def _ranges(keys: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
 
 
 def _count(table: pa.Table) -> pa.Table:
-    """Add up one range's counts and answer each chunk with 4 * total, + 2 if no other chunk asked, + 1 if it owns the n-gram."""
+    """Add up one range's counts and answer each chunk with 4 * total, + 1 if it owns the n-gram; or with 3 if no other chunk asked.
+
+    What no other chunk holds has the count that the chunk itself has sent.
+    """
     sent = [_unpacked_keys(k) for k in table["keys"].to_pylist()]
     counts = np.concatenate([_unpacked(c, np.int64) for c in table["counts"].to_pylist()])
     _, first, at = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
     totals = np.bincount(at, weights=counts).astype(np.int64)
-    answers = (4 * totals + 2 * (np.bincount(at) == 1))[at]
-    answers[first] += 1
+    answers = np.where(np.bincount(at) == 1, 3, 4 * totals)[at]
+    answers[first] |= 1
+    totals = totals[at]
     rows, ends = [], np.cumsum([0, *map(len, sent)])
     for gram, part, chunk, a, b in zip(*(table[c].to_pylist() for c in ("gram", "part", "chunk")), ends, ends[1:]):
-        own = answers[a:b][answers[a:b] % 2 == 1] // 4
+        own = totals[a:b][answers[a:b] % 2 == 1]
         frequencies = np.bincount(np.minimum(own, RELIABLE + 2), minlength=RELIABLE + 3).tolist()
         rows.append({"gram": gram, "part": part, "chunk": chunk, "totals": _packed(answers[a:b]), "frequencies": [*frequencies, int(own.sum())]})
     return pa.Table.from_pylist(rows, schema=pa.schema([
@@ -208,22 +239,27 @@ def _count(table: pa.Table) -> pa.Table:
     ]))
 
 
-def _log_weights(seen: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Backoff weights from what seen n-grams take of a history's mass, by their own order and by the one below."""
-    return np.log10((1 - seen) / (1 - lower))
+def _log_weights(lost: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Backoff weights times (count of the history + 1): the mass that its seen n-grams leave by their own order and by the one below.
+
+    Each history is followed by a token wherever it occurs, so its n-grams leave what discounting took off them, and 1.
+    """
+    return np.log10((1 + lost) / (1 - lower))
 
 
-def _weigh(table: pa.Table) -> pa.Table:
-    """Combine one range's sums over seen n-grams and answer each chunk with logarithms of backoff weights."""
+def _weigh(table: pa.Table, discounts: list[Discounts]) -> pa.Table:
+    """Combine one range's sums over seen n-grams and answer each chunk with the logarithms of the weights that it wants."""
     sent = [_unpacked_keys(k) for k in table["keys"].to_pylist()]
-    sums = [np.concatenate([_unpacked(s, np.float64) for s in table[c].to_pylist()]) for c in ("seen", "lower")]
     _, at = np.unique(np.concatenate(sent), return_inverse=True)
-    weights = _log_weights(*(np.bincount(at, weights=s) for s in sums))[at]
+    lost = np.concatenate([discounts[table["gram"][0].as_py() - 1].lost(_unpacked(r, np.int32).reshape(RELIABLE, -1)) for r in table["rare"].to_pylist()])
+    lower = np.concatenate([_unpacked(v, np.int64) for v in table["lower"].to_pylist()]) / UNIT
+    weights = _log_weights(np.bincount(at, weights=lost), np.bincount(at, weights=lower))[at]
     ends = np.cumsum([0, *map(len, sent)])
-    rows = [
-        {"gram": g, "part": p, "chunk": c, "weights": _packed(weights[a:b])}
-        for g, p, c, a, b in zip(*(table[c].to_pylist() for c in ("gram", "part", "chunk")), ends, ends[1:])
-    ]
+    rows = []
+    for g, p, c, wanted, a, b in zip(*(table[c].to_pylist() for c in ("gram", "part", "chunk", "wanted")), ends, ends[1:]):
+        chosen = weights[a:b][_unpacked(wanted, np.bool_)]
+        if len(chosen):
+            rows.append({"gram": g, "part": p, "chunk": c, "weights": _packed(chosen)})
     return pa.Table.from_pylist(rows, schema=pa.schema([("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("weights", pa.binary())]))
 
 
@@ -249,20 +285,18 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns")).mapInArrow(
         _chunks, f"chunk long, doc_ids array<{id_type}>, learns array<boolean>, sizes array<int>, words binary, tokens binary"
-    ).write.option("compression", "zstd").parquet(f"{path}/chunks")
+    ).write.options(**LARGE_ROWS).parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
     # A range holds about as many n-grams of one order as two chunks.
     parts = max(chunks.count() // 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row, order)
-                for n, grams in enumerate(chunk.grams, 1):
-                    counts = chunk.learned(grams)
+            for row in chain.from_iterable(batch.slice(i, 1).to_pylist() for i in range(len(batch))):
+                for n, (keys, counts) in enumerate(Chunk(row, order).learned(), 1):
                     rows = [
-                        {"gram": n, "part": part, "chunk": row["chunk"], "keys": _packed_keys(grams.keys[a:b]), "counts": _packed(counts[a:b])}
-                        for part, a, b in _ranges(grams.keys, parts)
+                        {"gram": n, "part": part, "chunk": row["chunk"], "keys": _packed_keys(keys[a:b]), "counts": _packed(counts[a:b])}
+                        for part, a, b in _ranges(keys, parts)
                     ]
                     yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                         ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
@@ -271,7 +305,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
     questions = chunks.mapInArrow(ask, "gram int, part int, chunk long, keys binary, counts binary")
     questions.repartition(parts, "gram", "part").groupBy("gram", "part").applyInArrow(
         _count, "gram int, part int, chunk long, totals binary, frequencies array<long>"
-    ).write.option("compression", "zstd").partitionBy("gram").parquet(f"{path}/counts")
+    ).write.options(**LARGE_ROWS).partitionBy("gram").parquet(f"{path}/counts")
     counts = spark.read.schema("part int, chunk long, totals binary, frequencies array<long>, gram int").parquet(f"{path}/counts")
     found = {(r.gram, r.pos): r.n for r in counts.select("gram", F.posexplode("frequencies")).groupBy("gram", "pos").agg(F.sum("col").alias("n")).collect()}
     discounts = []
@@ -283,24 +317,29 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
     def evaluate(own: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = own.to_pylist()
         chunk, rows = Chunk(row, order), []
+        orders = chunk.grams()
+        grams = next(orders)
         sent = _in_order(answers, "totals")
         told = {n: np.concatenate([np.zeros(0, np.int64), *(_unpacked(t, np.int64) for t in sent.get(n, []))]) for n in range(1, order + 1)}
-        totals = told[1] // 4
-        known = totals[chunk.grams[0].at]
+        answered = lambda grams, answer: np.where(answer == 3, np.bincount(grams.at[grams.fits & chunk.learns], minlength=len(answer)), answer // 4)
+        totals = answered(grams, told[1])
+        known = totals[grams.at]
         base = np.log10((known + 0.5) / (single.tokens + 0.5 * (single.types + 1)))
         chances = single.discounted(totals) / (single.tokens + 1)
         chances[totals == 0] = 1 - single.kept / (single.tokens + 1)
         with np.errstate(divide="ignore"):
-            scores = np.log10(chances)[chunk.grams[0].at]
+            scores = np.log10(chances)[grams.at]
         waiting, asked_before = [], 0
         for n in range(2, order + 1):
-            grams, below = chunk.grams[n - 1], chunk.grams[n - 2]
-            answer, histories, alone = told[n], totals, told[n - 1] & 2 > 0
-            totals = answer // 4
+            below, grams = grams, next(orders)
+            answer, histories, alone = told[n], totals, told.pop(n - 1) == 3
+            totals = answered(grams, answer)
             higher = discounts[n - 1].discounted(totals) / (histories[grams.history] + 1)
             owned = (answer & 1 > 0) & (totals > 0)
-            add = lambda values: np.bincount(grams.history[owned], weights=values[owned], minlength=len(below.keys))
-            seen, lower = add(higher), add(chances[grams.shorter])
+            lower = np.bincount(grams.history[owned], weights=chances[grams.shorter[owned]], minlength=len(below.keys))
+            rare = np.stack([
+                np.bincount(grams.history[owned & (totals == r)], minlength=len(below.keys)).astype(np.int32) for r in range(1, RELIABLE + 1)
+            ])
             # Where an n-gram is seen, what shorter ones gave no longer counts, weights included.
             direct = grams.fits.copy()
             direct[grams.fits] = totals[grams.at[grams.fits]] > 0
@@ -309,54 +348,57 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
             history = chunk.before(below)
             backs_off = np.flatnonzero(grams.fits & ~direct)
             backs_off = backs_off[histories[history[backs_off]] > 0]
+            scores[backs_off] -= np.log10(histories[history[backs_off]] + 1)
             here = alone[history[backs_off]]
             local = history[backs_off[here]]
-            scores[backs_off[here]] += _log_weights(seen[local], lower[local])
+            scores[backs_off[here]] += _log_weights(discounts[n - 1].lost(rare[:, local]), lower[local])
             later = backs_off[~here]
-            used = np.zeros(len(below.keys), bool)
-            used[grams.history[owned]] = used[history[later]] = True
-            asked = np.flatnonzero(used & ~alone)
-            place = np.zeros(len(below.keys), np.int64)
-            place[asked] = np.arange(len(asked)) + asked_before
+            wanted, used = np.zeros((2, len(below.keys)), bool)
+            wanted[history[later]] = True
+            used[grams.history[owned]] = True
+            asked = np.flatnonzero((used | wanted) & ~alone)
+            place = np.cumsum(wanted) - 1 + asked_before
             waiting.append((later, place[history[later]]))
-            asked_before += len(asked)
+            asked_before += int(wanted.sum())
             for part, a, b in _ranges(below.keys[asked], parts):
                 at = asked[a:b]
                 rows.append({
                     "gram": n, "part": part, "chunk": row["chunk"], "keys": _packed_keys(below.keys[at]),
-                    "seen": _packed(seen[at]), "lower": _packed(lower[at]),
+                    "rare": _packed(rare[:, at].ravel()), "lower": _packed(np.rint(lower[at] * UNIT).astype(np.int64)), "wanted": _packed(wanted[at]),
                 })
             chances = higher
-        per_text = lambda values: np.bincount(chunk.document, weights=values, minlength=len(chunk.sizes))
+        document = chunk.document()
+        per_text = lambda values: np.bincount(document, weights=values, minlength=len(chunk.sizes))
         at, places = (np.concatenate(arrays) for arrays in zip(*waiting))
         rows.append({
             "gram": 0, "part": 0, "chunk": row["chunk"], "doc_ids": row["doc_ids"], "learned": row["learns"], "n_tokens": row["sizes"],
             "n_known": per_text(known > 0).astype(np.int64).tolist(), "base": per_text(base).tolist(), "score": per_text(scores).tolist(),
-            "keys": _packed(chunk.document[at].astype(np.int64)), "seen": _packed(places),
+            "keys": _packed(document[at].astype(np.int64)), "rare": _packed(places),
         })
         return pa.Table.from_pylist(rows, schema=pa.schema([
             ("gram", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("doc_ids", own.schema.field("doc_ids").type),
             ("learned", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())),
-            ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("keys", pa.binary()), ("seen", pa.binary()), ("lower", pa.binary()),
+            ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("keys", pa.binary()), ("rare", pa.binary()), ("lower", pa.binary()),
+            ("wanted", pa.binary()),
         ]))
 
     chunks.groupBy("chunk").cogroup(counts.drop("frequencies").groupBy("chunk")).applyInArrow(
         evaluate,
         f"gram int, part int, chunk long, doc_ids array<{id_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
-        "base array<double>, score array<double>, keys binary, seen binary, lower binary",
-    ).write.option("compression", "zstd").partitionBy("gram").parquet(f"{path}/sums")
+        "base array<double>, score array<double>, keys binary, rare binary, lower binary, wanted binary",
+    ).write.options(**LARGE_ROWS).partitionBy("gram").parquet(f"{path}/sums")
     sums = spark.read.schema(
         f"part int, chunk long, doc_ids array<{id_type}>, learned array<boolean>, n_tokens array<long>, n_known array<long>, "
-        "base array<double>, score array<double>, keys binary, seen binary, lower binary, gram int"
+        "base array<double>, score array<double>, keys binary, rare binary, lower binary, wanted binary, gram int"
     ).parquet(f"{path}/sums")
-    asked = sums.where("gram > 0").select("gram", "part", "chunk", "keys", "seen", "lower")
-    weights = asked.repartition(parts, "gram", "part").groupBy("gram", "part").applyInArrow(_weigh, "gram int, part int, chunk long, weights binary")
+    asked = sums.where("gram > 0").select("gram", "part", "chunk", "keys", "rare", "lower", "wanted")
+    weights = asked.repartition(parts, "gram", "part").groupBy("gram", "part").applyInArrow(lambda table: _weigh(table, discounts), "gram int, part int, chunk long, weights binary")
 
     def finish(own: pa.Table, answers: pa.Table) -> pa.Table:
         (row,) = own.to_pylist()
         sent = _in_order(answers, "weights")
         backoff = np.concatenate([np.zeros(0), *(_unpacked(w, np.float64) for n in sorted(sent) for w in sent[n])])
-        document, history = _unpacked(row["keys"], np.int64), _unpacked(row["seen"], np.int64)
+        document, history = _unpacked(row["keys"], np.int64), _unpacked(row["rare"], np.int64)
         score = np.array(row["score"]) + np.bincount(document, weights=backoff[history], minlength=len(row["score"]))
         ids = pa.array(row["doc_ids"], own.schema.field("doc_ids").type.value_type)
         return pa.table({
@@ -365,6 +407,6 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
             "base_score": pa.array(row["base"], pa.float64()), "score": pa.array(score, pa.float64()),
         })
 
-    return sums.where("gram = 0").drop("lower").groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(
+    return sums.where("gram = 0").drop("lower", "wanted").groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(
         finish, f"doc_id {id_type}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

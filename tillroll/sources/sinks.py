@@ -39,6 +39,11 @@ from tillroll.operators.ranking import latest_per_key
 _VERSION = re.compile(r"^version-(\d{12})$")
 
 
+#: Write options for tables whose rows take up to some megabytes each. Parquet otherwise holds at least 100 rows in memory
+#: before it looks at their size, and readers load as many at once.
+LARGE_ROWS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
