@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.sources.sinks import new_location
+from tillroll.sources.sinks import LARGE_ROWS, new_location
 
 #: A space between two characters that aren't white space.
 CUT = re.compile(r" (?<=\S )(?=\S)")
@@ -220,8 +220,8 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> Alignment:
 
     longs = "array<long>"
     kinds = ["long", f"array<{id_type}>", *[longs] * 4, "array<string>", *["binary"] * 4, *[longs] * 3]
-    docs.select("doc_id", "text").mapInArrow(gather, ", ".join(map(" ".join, zip(CHUNK_COLUMNS, kinds)))).write.option(
-        "compression", "zstd"
+    docs.select("doc_id", "text").mapInArrow(gather, ", ".join(map(" ".join, zip(CHUNK_COLUMNS, kinds)))).write.options(
+        **LARGE_ROWS
     ).parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks")
 
